@@ -54,3 +54,56 @@ def receipt_quarantine(lines: DataFrame) -> DataFrame:
     """Lines that cannot be typed receipts: file, line, the raw value and the first failing rule."""
     c = classify_receipts(lines).where(F.col("reason").isNotNull())
     return c.select("file_name", "line_no", "value", "reason")
+
+
+def _receipt_field_sql() -> str:
+    return ",\n           ".join(f"replace(tok[{i + 1}], '\"', '') AS {name}" for i, name in enumerate(RECEIPT_FIELDS))
+
+
+# DuckDB statement over the table receipt_lines that states the receipt rules
+# independently of the Spark expressions above: every line with its fields,
+# typed values and quarantine reason, as the CTE ``classified``.
+CLASSIFIED_RECEIPTS_SQL = f"""
+WITH lines AS (
+    SELECT file_name, line_no, file_time, value, regexp_replace(value, '\\r$', '') AS v
+    FROM receipt_lines
+), tokens AS (
+    SELECT *, CASE WHEN regexp_full_match(v, ',+') THEN []::VARCHAR[]
+                   ELSE string_split(regexp_replace(v, ',+$', ''), ',') END AS tok
+    FROM lines
+), fields AS (
+    SELECT file_name, line_no, file_time, value, len(tok) AS n_tokens,
+           {_receipt_field_sql()}
+    FROM tokens
+), typed AS (
+    SELECT *,
+           CASE WHEN regexp_full_match(f_amt, '[+-]?[0-9]+(\\.[0-9]{{1,2}})?')
+                THEN TRY_CAST(f_amt AS DECIMAL(22, 2)) END AS amount,
+           CASE WHEN regexp_full_match(d_acct, '[0-9]{{8}}')
+                THEN CAST(try_strptime(d_acct, '%Y%m%d') AS DATE) END AS acct_date,
+           CASE WHEN regexp_full_match(i_ofmonth, '[0-9]+') AND TRY_CAST(i_ofmonth AS INTEGER) BETWEEN 1 AND 12
+                THEN TRY_CAST(i_ofmonth AS INTEGER) END AS of_month
+    FROM fields
+), classified AS (
+    SELECT *, CASE WHEN n_tokens < 15 THEN 'too_few_fields'
+                   WHEN amount IS NULL THEN 'bad_amount'
+                   WHEN acct_date IS NULL THEN 'bad_date'
+                   WHEN of_month IS NULL THEN 'bad_month' END AS reason
+    FROM typed
+), clean AS (
+    SELECT * FROM classified WHERE reason IS NULL
+)
+"""
+
+# Reference statements for the line-level receipt operators.
+PARSE_RECEIPTS_SQL = CLASSIFIED_RECEIPTS_SQL + f"""
+SELECT file_name, line_no, {", ".join(RECEIPT_FIELDS)} FROM classified WHERE n_tokens >= 15
+"""
+
+RECEIPT_QUARANTINE_SQL = CLASSIFIED_RECEIPTS_SQL + """
+SELECT file_name, line_no, value, reason FROM classified WHERE reason IS NOT NULL
+"""
+
+RECEIPT_TYPED_SQL = CLASSIFIED_RECEIPTS_SQL + f"""
+SELECT {", ".join(TYPED_COLUMNS)} FROM classified WHERE n_tokens >= 15
+"""

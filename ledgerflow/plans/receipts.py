@@ -11,7 +11,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ledgerflow.operators.receipts import classify_receipts, clean_receipts, receipt_quarantine
+from ledgerflow.operators.receipts import (
+    CLASSIFIED_RECEIPTS_SQL, classify_receipts, clean_receipts, receipt_quarantine,
+)
 from ledgerflow.functions.tokens import drop_final_cr
 from ledgerflow.operators.records import parse_receipts, split_fields
 from ledgerflow.schemas import RECEIPT_FIELDS
@@ -298,3 +300,150 @@ def receipt_file_audit(spark: SparkSession, base: str) -> DataFrame:
 
 def receipt_resend_diff(spark: SparkSession, base: str) -> DataFrame:
     return resend_diff(read_table(spark, base, "receipt_lines"))
+
+
+# DuckDB reference statements over receipt_lines, one per report above.
+TOTALS_BY_SUBJECT_SQL = CLASSIFIED_RECEIPTS_SQL + """
+SELECT s_bdgsbtcode, count(*) AS receipts, CAST(sum(amount) AS DECIMAL(32, 2)) AS total
+FROM clean GROUP BY s_bdgsbtcode
+"""
+
+TOTALS_BY_SUBJECT_PREFIX_SQL = CLASSIFIED_RECEIPTS_SQL + """
+SELECT L AS prefix_len, left(s_bdgsbtcode, L) AS prefix, count(*) AS receipts,
+       CAST(sum(amount) AS DECIMAL(32, 2)) AS total
+FROM clean, (VALUES (3), (5), (7)) AS lens(L)
+WHERE length(s_bdgsbtcode) >= L
+GROUP BY 1, 2
+"""
+
+TOTALS_BY_TREASURY_LEVEL_SQL = CLASSIFIED_RECEIPTS_SQL + """
+SELECT s_payeetrecode, s_bdglevel, count(*) AS receipts, CAST(sum(amount) AS DECIMAL(32, 2)) AS total,
+       count(*) FILTER (WHERE amount < 0) AS refunds
+FROM clean GROUP BY 1, 2
+"""
+
+DAILY_TOTALS_SQL = CLASSIFIED_RECEIPTS_SQL + """
+SELECT acct_date, count(*) AS receipts, CAST(sum(amount) AS DECIMAL(32, 2)) AS total,
+       count(DISTINCT s_bookorgcode) AS entities
+FROM clean GROUP BY acct_date
+"""
+
+CUMULATIVE_BY_TREASURY_SQL = CLASSIFIED_RECEIPTS_SQL + """
+, monthly AS (
+    SELECT s_payeetrecode, CAST(date_trunc('month', acct_date) AS DATE) AS month_start,
+           CAST(sum(amount) AS DECIMAL(32, 2)) AS month_total
+    FROM clean GROUP BY 1, 2
+)
+SELECT s_payeetrecode, month_start, month_total,
+       CAST(sum(month_total) OVER (PARTITION BY s_payeetrecode, year(month_start) ORDER BY month_start)
+            AS DECIMAL(38, 2)) AS ytd_total
+FROM monthly
+"""
+
+MONTH_OVER_MONTH_SQL = CLASSIFIED_RECEIPTS_SQL + """
+, monthly AS (
+    SELECT s_taxorgcode, CAST(date_trunc('month', acct_date) AS DATE) AS month_start,
+           CAST(sum(amount) AS DECIMAL(32, 2)) AS total
+    FROM clean GROUP BY 1, 2
+)
+SELECT m.s_taxorgcode, m.month_start, m.total, p.total AS prev_total,
+       CAST(m.total - p.total AS DECIMAL(33, 2)) AS change
+FROM monthly m LEFT JOIN monthly p
+  ON p.s_taxorgcode = m.s_taxorgcode AND p.month_start = CAST(m.month_start - INTERVAL 1 MONTH AS DATE)
+"""
+
+RANK_TAXORG_SQL = CLASSIFIED_RECEIPTS_SQL + """
+, totals AS (
+    SELECT s_payeetrecode, s_taxorgcode, CAST(sum(amount) AS DECIMAL(32, 2)) AS total
+    FROM clean GROUP BY 1, 2
+)
+SELECT *, CAST(dense_rank() OVER (PARTITION BY s_payeetrecode ORDER BY total DESC) AS INTEGER) AS rank
+FROM totals
+"""
+
+TOP_ENTERPRISES_SQL = CLASSIFIED_RECEIPTS_SQL + """
+, totals AS (
+    SELECT s_entcode, count(*) AS receipts, CAST(sum(amount) AS DECIMAL(32, 2)) AS total
+    FROM clean WHERE s_entcode <> '' GROUP BY 1
+)
+SELECT CAST(row_number() OVER (ORDER BY total DESC, s_entcode) AS INTEGER) AS pos, s_entcode, receipts, total
+FROM totals ORDER BY total DESC, s_entcode LIMIT 10
+"""
+
+REFUNDS_SQL = CLASSIFIED_RECEIPTS_SQL + """
+, agg AS (
+    SELECT s_bookorgcode, count(*) FILTER (WHERE amount < 0) AS refunds,
+           CAST(sum(amount) FILTER (WHERE amount < 0) AS DECIMAL(32, 2)) AS refund_total,
+           CAST(coalesce(sum(amount) FILTER (WHERE amount > 0), 0) AS DECIMAL(32, 2)) AS gross
+    FROM clean GROUP BY 1
+)
+SELECT *, CASE WHEN gross <> 0 THEN -CAST(refund_total AS DOUBLE) / CAST(gross AS DOUBLE) END AS refund_share
+FROM agg WHERE refunds > 0
+"""
+
+ADJUSTMENT_TOTALS_SQL = CLASSIFIED_RECEIPTS_SQL + """
+SELECT CAST(year(acct_date) AS INTEGER) AS acct_year, of_month, s_trimflag, count(*) AS receipts,
+       CAST(sum(amount) AS DECIMAL(32, 2)) AS total
+FROM clean GROUP BY 1, 2, 3
+"""
+
+MONTH_MISMATCH_SQL = CLASSIFIED_RECEIPTS_SQL + """
+SELECT file_name, line_no, s_bookorgcode, acct_date, of_month, s_trimflag,
+       (s_trimflag = '1' AND of_month = month(acct_date - INTERVAL 1 MONTH)) AS adjustment
+FROM clean WHERE of_month <> month(acct_date)
+"""
+
+ROLLUP_SQL = CLASSIFIED_RECEIPTS_SQL + """
+SELECT s_bookorgcode, s_bdglevel, s_bdgkind,
+       CAST(grouping(s_bookorgcode) + grouping(s_bdglevel) + grouping(s_bdgkind) AS INTEGER) AS rolled,
+       count(*) AS receipts, CAST(sum(amount) AS DECIMAL(32, 2)) AS total
+FROM clean GROUP BY ROLLUP (s_bookorgcode, s_bdglevel, s_bdgkind)
+"""
+
+AMOUNT_OUTLIERS_SQL = CLASSIFIED_RECEIPTS_SQL + """
+, stats AS (
+    SELECT s_bookorgcode, count(*) AS n, avg(CAST(amount AS DOUBLE)) AS mean,
+           stddev_pop(CAST(amount AS DOUBLE)) AS sd
+    FROM clean GROUP BY 1 HAVING count(*) >= 30 AND stddev_pop(CAST(amount AS DOUBLE)) > 0
+)
+SELECT c.file_name, c.line_no, c.s_bookorgcode, c.amount, (CAST(c.amount AS DOUBLE) - s.mean) / s.sd AS z
+FROM clean c JOIN stats s USING (s_bookorgcode)
+WHERE abs(CAST(c.amount AS DOUBLE) - s.mean) > 4 * s.sd
+"""
+
+RECEIPT_DEDUP_SQL = CLASSIFIED_RECEIPTS_SQL + f"""
+SELECT {", ".join(RECEIPT_FIELDS)}, count(*) AS copies
+FROM classified WHERE n_tokens >= 15 GROUP BY ALL
+"""
+
+FILE_AUDIT_SQL = CLASSIFIED_RECEIPTS_SQL + """
+, agg AS (
+    SELECT file_name, count(*) AS lines, count(*) FILTER (WHERE reason IS NULL) AS clean_lines,
+           CAST(coalesce(sum(amount) FILTER (WHERE reason IS NULL), 0) AS DECIMAL(32, 2)) AS total_amount,
+           min(acct_date) FILTER (WHERE reason IS NULL) AS first_date,
+           max(acct_date) FILTER (WHERE reason IS NULL) AS last_date,
+           max(file_time) AS file_time
+    FROM classified GROUP BY 1
+)
+SELECT file_name, lines, clean_lines, lines - clean_lines AS quarantined, total_amount, first_date, last_date,
+       file_time, CAST(CAST(file_time AS DATE) - last_date AS INTEGER) AS days_late
+FROM agg
+"""
+
+RESEND_DIFF_SQL = """
+WITH physical AS (
+    SELECT DISTINCT ON (file_name, line_no) file_name, line_no, regexp_replace(value, '\\r$', '') AS value
+    FROM receipt_lines
+), keyed AS (
+    SELECT CASE WHEN suffix(file_name, '_r1.txt') THEN left(file_name, length(file_name) - 7) || '.txt'
+                ELSE file_name END AS orig,
+           suffix(file_name, '_r1.txt') AS resent, value
+    FROM physical
+), counts AS (
+    SELECT orig, value, count(*) FILTER (WHERE resent) AS new_n, count(*) FILTER (WHERE NOT resent) AS old_n
+    FROM keyed WHERE orig IN (SELECT orig FROM keyed WHERE resent) GROUP BY 1, 2
+)
+SELECT orig AS file_name, CASE WHEN new_n > old_n THEN 'added' ELSE 'removed' END AS side, value,
+       abs(new_n - old_n) AS copies
+FROM counts WHERE new_n <> old_n
+"""
