@@ -20,10 +20,15 @@ CODE_FIELDS = [f for f in RECEIPT_FIELDS if f not in ("f_amt", "d_acct", "i_ofmo
 TYPED_COLUMNS = [*CODE_FIELDS, "s_trimflag", "amount", "acct_date", "of_month"]
 
 
+def line_columns(lines: DataFrame) -> list[str]:
+    """The line-identity columns present: file_name, line_no, value, file_time (a text stream has two)."""
+    return [c for c in ("file_name", "line_no", "value", "file_time") if c in lines.columns]
+
+
 def classify_receipts(lines: DataFrame) -> DataFrame:
     """Every receipt line with its 15 fields, typed values and quarantine ``reason``."""
     tok = tokenize_lines(lines)
-    fields = tok.select("file_name", "line_no", "value", "file_time", "n_tokens",
+    fields = tok.select(*line_columns(lines), "n_tokens",
                         *layout_columns(string_layout(RECEIPT_FIELDS)))
     typed = fields.select(
         "*",
@@ -47,7 +52,8 @@ def typed_receipts(lines: DataFrame) -> DataFrame:
 def clean_receipts(lines: DataFrame) -> DataFrame:
     """Lines without a quarantine reason: line identity, the codes and typed values."""
     c = classify_receipts(lines).where(F.col("reason").isNull())
-    return c.select("file_name", "line_no", "file_time", *RECEIPT_FIELDS, "amount", "acct_date", "of_month")
+    keep = [x for x in line_columns(lines) if x != "value"]
+    return c.select(*keep, *RECEIPT_FIELDS, "amount", "acct_date", "of_month")
 
 
 def receipt_quarantine(lines: DataFrame) -> DataFrame:

@@ -447,3 +447,14 @@ SELECT orig AS file_name, CASE WHEN new_n > old_n THEN 'added' ELSE 'removed' EN
        abs(new_n - old_n) AS copies
 FROM counts WHERE new_n <> old_n
 """
+
+
+def hot_entities(clean: DataFrame, min_share: float = 0.045, capacity: int = 1000) -> DataFrame:
+    """Accounting entities holding about ``min_share`` or more of all receipts, with estimated counts."""
+    from ledgerflow.operators.sketches import heavy_hitters
+    hh = heavy_hitters(clean, "s_bookorgcode", min_share, capacity)
+    return hh.select("s_bookorgcode", F.col("estimate").alias("receipts"))
+
+
+def receipt_hot_entities_approx(spark: SparkSession, base: str) -> DataFrame:
+    return hot_entities(_clean(spark, base))
