@@ -99,7 +99,8 @@ def overwrite_partitions(spark: SparkSession, df: DataFrame, table: str, partiti
     """
     target = qualified(table, database)
     cols = [c for c in df.columns if c != partition_column] + [partition_column]
-    ordered = df.select(*cols)
+    # One shuffle by the partition value gives each partition folder few files instead of one per task.
+    ordered = df.select(*cols).repartition(partition_column)
     if not spark.catalog.tableExists(target):
         ordered.write.format("parquet").partitionBy(partition_column).saveAsTable(target)
         return

@@ -133,14 +133,14 @@ def replay_safe_writer(url: str, table: str, ledger_table: str, query_name: str,
             F.col("offset").alias("msg_offset"), "id", "name", "gender", "age")
         staged = jdbc_sink.stage(good, url, jdbc_sink.staging_name(table), properties,
                                  column_types="msg_topic VARCHAR(255)")
-        cols = "msg_topic, msg_partition, msg_offset, id, name, gender, age"
+        cols = ", ".join(f'"{c}"' for c in good.columns)
         try:
             with jdbc_sink.connection(spark, url, properties) as conn:
                 if not _recorded(conn, ledger_table, query_name, batch_id):
                     insert = conn.prepareStatement(f"INSERT INTO {table} ({cols}) SELECT {cols} FROM {staged}")
                     insert.executeUpdate()
                     insert.close()
-                    mark = conn.prepareStatement(f"INSERT INTO {ledger_table} (query_name, batch_id) VALUES (?, ?)")
+                    mark = conn.prepareStatement(f'INSERT INTO {ledger_table} ("query_name", "batch_id") VALUES (?, ?)')
                     mark.setString(1, query_name)
                     mark.setLong(2, batch_id)
                     mark.executeUpdate()
@@ -151,7 +151,7 @@ def replay_safe_writer(url: str, table: str, ledger_table: str, query_name: str,
 
 
 def _recorded(conn, ledger_table: str, query_name: str, batch_id: int) -> bool:
-    check = conn.prepareStatement(f"SELECT COUNT(*) FROM {ledger_table} WHERE query_name = ? AND batch_id = ?")
+    check = conn.prepareStatement(f'SELECT COUNT(*) FROM {ledger_table} WHERE "query_name" = ? AND "batch_id" = ?')
     check.setString(1, query_name)
     check.setLong(2, batch_id)
     rs = check.executeQuery()
