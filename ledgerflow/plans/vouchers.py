@@ -155,3 +155,88 @@ def voucher_treasury_flows(spark: SparkSession, base: str) -> DataFrame:
 
 def voucher_overdue(spark: SparkSession, base: str) -> DataFrame:
     return overdue(_latest(spark, base))
+
+
+def _voucher_sql_fields() -> tuple[str, str]:
+    """DuckDB select list binding token i to field i, and the first-failure reason expression."""
+    patterns = {"bigint": "[+-]?[0-9]+", "int": "[+-]?[0-9]+", "double": "[+-]?[0-9]+(\\.[0-9]+)?"}
+    sql_types = {"bigint": "BIGINT", "int": "INTEGER", "double": "DOUBLE"}
+    fields, failures = [], []
+    for i, (name, type_name) in enumerate(VOUCHER_FIELDS):
+        text = f"replace(tok[{i + 1}], '\"', '')"
+        if type_name == "string":
+            fields.append(f"{text} AS {name}")
+            continue
+        typed = (f"CASE WHEN regexp_full_match({text}, '{patterns[type_name]}') "
+                 f"THEN TRY_CAST({text} AS {sql_types[type_name]}) END")
+        fields.append(f"{typed} AS {name}")
+        failures.append(f"WHEN {typed} IS NULL THEN 'bad_{name}'")
+    reason = "CASE WHEN len(tok) < 42 THEN 'too_few_fields' " + " ".join(failures) + " END"
+    return ",\n           ".join(fields), reason
+
+
+_FIELDS_SQL, _REASON_SQL = _voucher_sql_fields()
+
+# DuckDB statement over voucher_lines stating the voucher rules on its own: every line with
+# its typed fields and reason (CTE ``classified``) and the latest version per group (CTE ``latest``).
+CLASSIFIED_VOUCHERS_SQL = f"""
+WITH lines AS (
+    SELECT file_name, line_no, file_time, value, regexp_replace(value, '\\r$', '') AS v FROM voucher_lines
+), tokens AS (
+    SELECT *, CASE WHEN regexp_full_match(v, ',+') THEN []::VARCHAR[]
+                   ELSE string_split(regexp_replace(v, ',+$', ''), ',') END AS tok
+    FROM lines
+), classified AS (
+    SELECT file_name, line_no, file_time, value, {_REASON_SQL} AS reason,
+           {_FIELDS_SQL}
+    FROM tokens
+), good AS (
+    SELECT * FROM classified WHERE reason IS NULL
+), latest AS (
+    SELECT * FROM (
+        SELECT *, row_number() OVER (PARTITION BY I_VOUSRLNO, I_GRPSEQNO
+                                     ORDER BY I_CHGNUM DESC, TS_SYSUP DESC, file_time DESC,
+                                              file_name DESC, line_no DESC) AS rn
+        FROM good) WHERE rn = 1
+)
+"""
+
+PARSE_VOUCHERS_SQL = CLASSIFIED_VOUCHERS_SQL + f"""
+SELECT {", ".join(PARSE_REPORT_COLUMNS)} FROM good
+"""
+
+VOUCHER_QUARANTINE_SQL = CLASSIFIED_VOUCHERS_SQL + """
+SELECT file_name, line_no, value, reason FROM classified WHERE reason IS NOT NULL
+"""
+
+VOUCHER_UPSERT_SQL = CLASSIFIED_VOUCHERS_SQL + f"""
+SELECT {", ".join(UPSERT_REPORT_COLUMNS)} FROM latest
+"""
+
+VOUCHER_TO_RECEIPT_ROLLUP_SQL = CLASSIFIED_VOUCHERS_SQL + """
+SELECT S_BOOKORGDE, S_PAYEETREDE, S_TAXORGDE, S_BDGSBTDE, C_BDGLEVEL, C_BDGKIND, S_BIZTYPE, D_ACCT, I_OFMONTH,
+       C_TRIMFLAG, count(*) AS groups, sum(F_AMT) AS amount
+FROM latest GROUP BY ALL
+"""
+
+TOTALS_BY_TAX_ITEM_SQL = CLASSIFIED_VOUCHERS_SQL + """
+SELECT S_TAXITEMDE, I_OFMONTH, count(*) AS groups, sum(F_PAYTAXAMT) AS tax_due, sum(F_DEDUCTAMT) AS deducted,
+       sum(F_PAYEDTAXAMT) AS paid
+FROM latest GROUP BY ALL
+"""
+
+TREASURY_FLOWS_SQL = CLASSIFIED_VOUCHERS_SQL + """
+SELECT S_PAYEETREDE AS from_treasury, S_AIMTREDE AS to_treasury, count(*) AS groups, sum(F_AMT) AS amount
+FROM latest WHERE S_PAYEETREDE <> S_AIMTREDE GROUP BY ALL
+"""
+
+OVERDUE_SQL = CLASSIFIED_VOUCHERS_SQL + """
+, dated AS (
+    SELECT S_TAXORGDE, F_AMT,
+           CASE WHEN regexp_full_match(D_VOUCHER, '[0-9]{8}') THEN CAST(try_strptime(D_VOUCHER, '%Y%m%d') AS DATE) END AS paid,
+           CASE WHEN regexp_full_match(D_LIMIT, '[0-9]{8}') THEN CAST(try_strptime(D_LIMIT, '%Y%m%d') AS DATE) END AS due
+    FROM latest
+)
+SELECT S_TAXORGDE, count(*) AS overdue, sum(F_AMT) AS amount, CAST(max(paid - due) AS INTEGER) AS max_days_late
+FROM dated WHERE paid > due GROUP BY S_TAXORGDE
+"""
