@@ -17,16 +17,21 @@ from pyspark.sql import functions as F
 
 def drop_final_cr(value: Column) -> Column:
     """Remove one carriage return that ends the text (a CRLF line terminator)."""
-    return F.regexp_replace(value, r"\r\z", "")
+    return F.when(value.endswith("\r"), value.substr(F.lit(1), F.length(value) - 1)).otherwise(value)
 
 
 def split_tokens(value: Column, delimiter: str) -> Column:
-    """Split ``value`` at every ``delimiter``, dropping trailing empty tokens."""
-    d = re.escape(delimiter)
-    only_delimiters = value.rlike(rf"\A(?:{d})+\z")
-    trimmed = F.regexp_replace(value, rf"(?:{d})+\z", "")
+    """Split ``value`` at every one-character ``delimiter``, dropping trailing empty tokens.
+
+    Trailing delimiters are trimmed with ``rtrim`` (no regular expression);
+    a non-empty text that trims to '' held only delimiters and has no tokens.
+    """
+    if len(delimiter) != 1:
+        raise ValueError("delimiter must be one character")
+    trimmed = F.rtrim(value, F.lit(delimiter))
+    only_delimiters = (trimmed == "") & (value != "")
     return (F.when(only_delimiters, F.array().cast("array<string>"))
-            .otherwise(F.split(trimmed, d, -1)))
+            .otherwise(F.split(trimmed, re.escape(delimiter), -1)))
 
 
 def strip_quotes(token_col: Column) -> Column:

@@ -27,7 +27,21 @@ def read_table(spark: SparkSession, base: str, name: str) -> DataFrame:
     """
     df = spark.read.parquet(table_path(base, name))
     naive = [f.name for f in df.schema.fields if isinstance(f.dataType, T.TimestampNTZType)]
-    return df.withColumns({c: F.col(c).cast("timestamp") for c in naive}) if naive else df
+    df = df.withColumns({c: F.col(c).cast("timestamp") for c in naive}) if naive else df
+    return spread(df)
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a scan that yields fewer partitions than the cluster has cores.
+
+    A small file with a single row group is read by one task; parsing is the
+    expensive step after the scan, so such inputs are redistributed round-robin
+    first. Large inputs already arrive in many splits and are left alone.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
 
 
 def exact_glob(path: str) -> str:
