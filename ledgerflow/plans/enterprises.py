@@ -139,3 +139,82 @@ def receipt_enterprise_type_totals(spark: SparkSession, base: str) -> DataFrame:
 
 def enterprise_tax_profile(spark: SparkSession, base: str) -> DataFrame:
     return tax_profile(_clean(spark, base))
+
+
+# DuckDB statements over the extract tables stating the enterprise rules on their own.
+def _five_field_cte(table: str, names: list[str], cte: str) -> str:
+    fields = ", ".join(f"replace(tok[{i + 1}], '\"', '') AS {n}" for i, n in enumerate(names))
+    return f"""{cte}_tok AS (
+    SELECT file_name, line_no, file_time,
+           CASE WHEN regexp_full_match(v, ',+') THEN []::VARCHAR[]
+                ELSE string_split(regexp_replace(v, ',+$', ''), ',') END AS tok
+    FROM (SELECT *, regexp_replace(value, '\\r$', '') AS v FROM {table})
+), {cte} AS (
+    SELECT file_name, line_no, file_time, {fields} FROM {cte}_tok WHERE len(tok) >= 5
+)"""
+
+
+ENTERPRISE_CTES_SQL = f"""
+WITH {_five_field_cte("enterprise_lines", ENTERPRISE_FIELDS, "ents")},
+{_five_field_cte("account_lines", ACCOUNT_FIELDS, "accts")},
+current_ents AS (
+    SELECT * FROM (
+        SELECT *, row_number() OVER (PARTITION BY s_entcode
+                                     ORDER BY d_update DESC, file_time DESC, file_name DESC, line_no DESC) AS rn,
+               count(*) OVER (PARTITION BY s_entcode) AS listings
+        FROM ents) WHERE rn = 1
+)
+"""
+
+ENTERPRISE_CURRENT_SQL = ENTERPRISE_CTES_SQL + """
+SELECT s_entcode, s_entname, s_enttype, s_taxorgcode, d_update, listings FROM current_ents
+"""
+
+ACCOUNT_SUMMARY_SQL = ENTERPRISE_CTES_SQL + """
+, rows AS (SELECT DISTINCT s_entcode, s_acct, s_bankno, f_balance, d_open FROM accts)
+SELECT r.s_entcode, count(DISTINCT r.s_acct) AS accounts,
+       CAST(sum(CASE WHEN regexp_full_match(r.f_balance, '[+-]?[0-9]+(\\.[0-9]{1,2})?')
+                     THEN TRY_CAST(r.f_balance AS DECIMAL(22, 2)) END) AS DECIMAL(32, 2)) AS total_balance,
+       any_value(c.s_entname) AS ent_name
+FROM rows r LEFT JOIN current_ents c USING (s_entcode)
+GROUP BY r.s_entcode
+"""
+
+
+def _with_receipts(select: str) -> str:
+    """Enterprise CTEs, then the clean-receipt CTEs, then ``select``."""
+    from ledgerflow.operators.receipts import CLASSIFIED_RECEIPTS_SQL
+    receipts_ctes = CLASSIFIED_RECEIPTS_SQL.strip()[len("WITH"):]
+    return ENTERPRISE_CTES_SQL.rstrip() + ",\n" + receipts_ctes + "\n" + select
+
+
+RECEIPT_ENTERPRISE_ENRICH_SQL = _with_receipts("""
+SELECT r.file_name, r.line_no, r.s_entcode, r.amount,
+       CASE WHEN r.s_entcode <> '' THEN c.s_entname END AS ent_name,
+       CASE WHEN r.s_entcode <> '' THEN c.s_enttype END AS ent_type
+FROM clean r LEFT JOIN current_ents c ON c.s_entcode = r.s_entcode AND r.s_entcode <> ''
+""")
+
+RECEIPT_UNKNOWN_ENTERPRISE_SQL = _with_receipts("""
+SELECT s_entcode, count(*) AS receipts, CAST(sum(amount) AS DECIMAL(32, 2)) AS total
+FROM clean WHERE s_entcode <> '' AND s_entcode NOT IN (SELECT s_entcode FROM current_ents)
+GROUP BY s_entcode
+""")
+
+RECEIPT_ENTERPRISE_TYPE_TOTALS_SQL = _with_receipts("""
+SELECT c.s_enttype, count(DISTINCT r.s_entcode) AS enterprises, count(*) AS receipts,
+       CAST(sum(r.amount) AS DECIMAL(32, 2)) AS total
+FROM clean r JOIN current_ents c ON c.s_entcode = r.s_entcode
+GROUP BY c.s_enttype
+""")
+
+ENTERPRISE_TAX_PROFILE_SQL = _with_receipts("""
+SELECT s_entcode,
+       CAST(coalesce(sum(amount) FILTER (WHERE s_bdglevel = '1'), 0) AS DECIMAL(32, 2)) AS level_1,
+       CAST(coalesce(sum(amount) FILTER (WHERE s_bdglevel = '2'), 0) AS DECIMAL(32, 2)) AS level_2,
+       CAST(coalesce(sum(amount) FILTER (WHERE s_bdglevel = '3'), 0) AS DECIMAL(32, 2)) AS level_3,
+       CAST(coalesce(sum(amount) FILTER (WHERE s_bdglevel = '4'), 0) AS DECIMAL(32, 2)) AS level_4,
+       CAST(coalesce(sum(amount) FILTER (WHERE s_bdglevel = '5'), 0) AS DECIMAL(32, 2)) AS level_5,
+       CAST(sum(amount) AS DECIMAL(32, 2)) AS total
+FROM clean WHERE s_entcode <> '' GROUP BY s_entcode
+""")
