@@ -70,10 +70,17 @@ def parquet_batch_writer(target: str) -> Callable[[DataFrame, int], None]:
 
 
 def echo_stream(spark: SparkSession, messages: DataFrame, output: str, checkpoint: str,
-                trigger: str | None = "5 seconds") -> StreamingQuery:
-    """Write '(id,name,gender,age)' for each message with four tokens to a text sink."""
+                trigger: str | None = "5 seconds", fmt: str = "text") -> StreamingQuery:
+    """Write '(id,name,gender,age)' for each message with four tokens to a file sink.
+
+    ``fmt='text'`` gives plain text files; a token holding a line break then
+    spans two text lines, so ``'parquet'`` keeps one row per echoed message.
+    ``fmt='console'`` prints each batch instead.
+    """
     lines = echo_lines(messages.where(F.col("value").isNotNull()))
-    writer = lines.writeStream.format("text").option("path", output).outputMode("append")
+    writer = lines.writeStream.format(fmt).outputMode("append")
+    if fmt != "console":
+        writer = writer.option("path", output)
     return run(start(writer, trigger, checkpoint), trigger is None)
 
 
@@ -286,8 +293,8 @@ def stream_echo(spark: SparkSession, base: str) -> DataFrame:
     """Echo lines of the feed written by a text sink."""
     from ledgerflow.schemas import STUDENT_TOPICS
     out, chk = _folders(spark, "stream-echo")
-    echo_stream(spark, feed_stream(spark, base, STUDENT_TOPICS), out, chk, trigger=None)
-    return spark.read.text(out).withColumnRenamed("value", "line")
+    echo_stream(spark, feed_stream(spark, base, STUDENT_TOPICS), out, chk, trigger=None, fmt="parquet")
+    return spark.read.parquet(out)
 
 
 def topic_source(spark: SparkSession, base: str) -> DataFrame:
