@@ -57,6 +57,30 @@ def enterprise_versions(enterprises: DataFrame) -> DataFrame:
                            nxt.isNull().alias("current"))
 
 
+def merge_history(spark: SparkSession, lines: DataFrame, database: str | None = None,
+                  listings_table: str = "enterprise_listings", history_table: str = "enterprise_history") -> DataFrame:
+    """Merge enterprise extract lines into the stored listings and dated history tables.
+
+    The good lines are appended to the listings table; the versions of every
+    enterprise code they touch are rebuilt from all its listings (closing the
+    previous open version when a changed listing arrives, splitting a version
+    when a listing lands between two others) and swapped into the history
+    table. Codes not in the batch keep their rows, so merging batches in any
+    order gives the same history.
+    """
+    from ledgerflow.sinks.catalog import qualified, replace_table
+    listings = qualified(listings_table, database)
+    history = qualified(history_table, database)
+    new = parse_enterprises(lines).select("s_entcode", *STATE, "d_update", "file_time", "file_name", "line_no")
+    new.write.format("parquet").mode("append").saveAsTable(listings)
+    touched = new.select("s_entcode").distinct()
+    rebuilt = enterprise_versions(spark.table(listings).join(touched, "s_entcode", "left_semi"))
+    if spark.catalog.tableExists(history):
+        kept = spark.table(history).join(touched, "s_entcode", "left_anti")
+        rebuilt = kept.unionByName(rebuilt)
+    return replace_table(spark, rebuilt, history_table, database)
+
+
 def account_summary(accounts: DataFrame, current: DataFrame) -> DataFrame:
     """Per enterprise: distinct accounts, their total balance and the current name."""
     rows = accounts.select(*ACCOUNT_FIELDS).distinct()

@@ -197,3 +197,15 @@ def test_replace_table_keeps_old_on_failure(spark):
 def test_preview_cuts_long_cells(spark):
     df = spark.createDataFrame([("x" * 25, "short")], "a string, b string")
     assert tuple(preview(df).first()) == ("x" * 17 + "...", "short")
+
+
+def test_history_merge_in_any_order_matches_batch(spark, sf001):
+    lines = read_table(spark, sf001, "enterprise_lines")
+    cut = F.col("file_time") < F.lit("2023-09-01").cast("timestamp")
+    expected = Counter(tuple(r) for r in enterprises.enterprise_history(spark, sf001).collect())
+    for batches in ([lines.where(cut), lines.where(~cut)], [lines.where(~cut), lines.where(cut)]):
+        db = run_database(spark, "hist")
+        for batch in batches:
+            merged = enterprises.merge_history(spark, batch, db)
+        cols = ["s_entcode", "s_entname", "s_enttype", "s_taxorgcode", "valid_from", "valid_to", "current"]
+        assert Counter(tuple(r) for r in merged.select(*cols).collect()) == expected
