@@ -31,16 +31,24 @@ def read_table(spark: SparkSession, base: str, name: str) -> DataFrame:
     return spread(df)
 
 
+SPREAD_LIMIT_BYTES = 1 << 30
+SPREAD_CHUNK_BYTES = 256 << 10
+
+
 def spread(df: DataFrame) -> DataFrame:
-    """Spread a scan that yields fewer partitions than the cluster has cores.
+    """Spread a small scan that yields fewer partitions than the cluster has cores.
 
-    A small file with a single row group is read by one task; parsing is the
-    expensive step after the scan, so such inputs are redistributed round-robin
-    first. Large inputs already arrive in many splits and are left alone.
+    A small file with a single row group is read by one task, and parsing
+    after the scan is the expensive step, so an input under 1 GiB is first
+    redistributed round-robin in chunks of about 256 KiB, up to one per core.
+    Larger inputs arrive in many splits already and are never shuffled here.
     """
     cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
+    size = int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+    current = df.rdd.getNumPartitions()
+    wanted = min(cores, max(1, size // SPREAD_CHUNK_BYTES))
+    if size < SPREAD_LIMIT_BYTES and current < wanted:
+        return df.repartition(wanted)
     return df
 
 
