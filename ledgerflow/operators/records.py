@@ -149,15 +149,13 @@ def cast_columns(df: DataFrame, targets: dict[str, str], strict: bool = False,
     With ``strict`` the job fails at the first bad value, naming it.
     """
     out = df
-    checks = []
     for name, type_name in targets.items():
         converted = typed_token(F.col(name), type_name)
-        bad = converted.isNull() & F.col(name).isNotNull() | F.col(name).isNull()
+        bad = converted.isNull()
         if strict:
             converted = F.when(bad, F.raise_error(F.concat(
                 F.lit(f"cannot convert {name} to {type_name}: "), F.coalesce(F.col(name), F.lit("NULL"))))
             ).otherwise(converted)
-        checks.append(~bad)
         out = out.withColumn(f"__ok_{name}", ~bad).withColumn(name, converted)
     ok = F.lit(True)
     for name in targets:

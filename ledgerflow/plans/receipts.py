@@ -11,11 +11,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from ledgerflow.functions.tokens import drop_final_cr
 from ledgerflow.operators.receipts import (
-    CLASSIFIED_RECEIPTS_SQL, classify_receipts, clean_receipts, receipt_quarantine,
+    CLASSIFIED_RECEIPTS_SQL, classify_receipts, clean_receipts, receipt_quarantine, typed_receipts,
 )
-from ledgerflow.functions.tokens import drop_final_cr
 from ledgerflow.operators.records import parse_receipts, split_fields
+from ledgerflow.operators.sketches import heavy_hitters
 from ledgerflow.schemas import RECEIPT_FIELDS
 from ledgerflow.sources.extracts import read_table
 
@@ -217,7 +218,6 @@ def receipt_parse(spark: SparkSession, base: str) -> DataFrame:
 
 def receipt_typed(spark: SparkSession, base: str) -> DataFrame:
     """Loaded receipts with amount, accounting date and month typed."""
-    from ledgerflow.operators.receipts import typed_receipts
     return typed_receipts(read_table(spark, base, "receipt_lines"))
 
 
@@ -451,7 +451,6 @@ FROM counts WHERE new_n <> old_n
 
 def hot_entities(clean: DataFrame, min_share: float = 0.045, capacity: int = 1000) -> DataFrame:
     """Accounting entities holding about ``min_share`` or more of all receipts, with estimated counts."""
-    from ledgerflow.operators.sketches import heavy_hitters
     hh = heavy_hitters(clean, "s_bookorgcode", min_share, capacity)
     return hh.select("s_bookorgcode", F.col("estimate").alias("receipts"))
 

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from ledgerflow.functions.checks import yyyymmdd_date
 from ledgerflow.operators.receipts import clean_receipts
-from ledgerflow.operators.records import parse_layout
+from ledgerflow.operators.records import classify_layout, parse_layout
 from ledgerflow.operators.versions import latest_by_key
 from ledgerflow.schemas import VOUCHER_FIELDS
 from ledgerflow.session import run_database
@@ -123,7 +123,6 @@ def voucher_parse(spark: SparkSession, base: str) -> DataFrame:
 
 def voucher_quarantine(spark: SparkSession, base: str) -> DataFrame:
     """Voucher lines failing the typed layout, with the first failing field."""
-    from ledgerflow.operators.records import classify_layout
     c = classify_layout(read_table(spark, base, "voucher_lines"), VOUCHER_FIELDS)
     return c.where(F.col("reason").isNotNull()).select("file_name", "line_no", "value", "reason")
 
