@@ -113,3 +113,7 @@ SELECT file_name, line_no, value, reason FROM classified WHERE reason IS NOT NUL
 RECEIPT_TYPED_SQL = CLASSIFIED_RECEIPTS_SQL + f"""
 SELECT {", ".join(TYPED_COLUMNS)} FROM classified WHERE n_tokens >= 15
 """
+
+SPLIT_FIELDS_SQL = CLASSIFIED_RECEIPTS_SQL + """
+SELECT file_name, line_no, tok AS tokens FROM tokens
+"""

@@ -9,6 +9,7 @@ from ledgerflow.plans import receipts as plans
 from tests.oracle import assert_same
 
 CASES = [
+    (plans.receipt_split_fields, ops.SPLIT_FIELDS_SQL),
     (plans.receipt_parse, ops.PARSE_RECEIPTS_SQL),
     (plans.receipt_quarantine_lines, ops.RECEIPT_QUARANTINE_SQL),
     (plans.receipt_typed, ops.RECEIPT_TYPED_SQL),
