@@ -21,11 +21,22 @@ RECOMMENDED_CONF = {
 
 
 def build_session(app_name: str = "ledgerflow", master: str | None = None,
-                  shuffle_partitions: int | None = None, extra: dict | None = None) -> SparkSession:
-    """Build (or reuse) a session with the settings the jobs expect."""
+                  shuffle_partitions: int | None = None, extra: dict | None = None,
+                  catalog_dir: str | None = None) -> SparkSession:
+    """Build (or reuse) a session with the settings the jobs expect.
+
+    ``catalog_dir`` keeps tables in a persistent Hive catalog (warehouse and
+    metastore under that folder), so a later run resolves them by name. A
+    cluster normally points ``hive.metastore.uris`` at its shared metastore instead.
+    """
     builder = SparkSession.builder.appName(app_name)
     if master:
         builder = builder.master(master)
+    if catalog_dir:
+        builder = (builder.config("spark.sql.warehouse.dir", f"{catalog_dir}/warehouse")
+                   .config("javax.jdo.option.ConnectionURL",
+                           f"jdbc:derby:;databaseName={catalog_dir}/metastore;create=true")
+                   .enableHiveSupport())
     conf = dict(RECOMMENDED_CONF)
     if shuffle_partitions:
         conf["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
