@@ -43,9 +43,12 @@ def spread(df: DataFrame) -> DataFrame:
     redistributed round-robin in chunks of about 256 KiB, up to one per core.
     Larger inputs arrive in many splits already and are never shuffled here.
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    size = int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
-    current = df.rdd.getNumPartitions()
+    try:
+        cores = df.sparkSession.sparkContext.defaultParallelism
+        size = int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+        current = df.rdd.getNumPartitions()
+    except AttributeError:  # a Spark Connect session exposes no plan statistics
+        return df
     wanted = min(cores, max(1, size // SPREAD_CHUNK_BYTES))
     if size < SPREAD_LIMIT_BYTES and current < wanted:
         return df.repartition(wanted)
