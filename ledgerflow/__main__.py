@@ -14,6 +14,7 @@ from ledgerflow.session import build_session
 
 
 def run_job(args: argparse.Namespace) -> None:
+    """Run one job of (spark, base) and write or show its result."""
     module_name, func_name = args.job.split(":")
     job = getattr(importlib.import_module(f"ledgerflow.{module_name}"), func_name)
     spark = build_session(f"ledgerflow {func_name}", shuffle_partitions=args.shuffle_partitions)
@@ -25,6 +26,7 @@ def run_job(args: argparse.Namespace) -> None:
 
 
 def stream_students(args: argparse.Namespace) -> None:
+    """Load the student feed from Kafka into the database until stopped."""
     from ledgerflow.sources.topics import kafka_topics
     from ledgerflow.streaming.students import student_stream_load
     spark = build_session("ledgerflow student feed")
@@ -36,6 +38,7 @@ def stream_students(args: argparse.Namespace) -> None:
 
 
 def main() -> None:
+    """Parse the command line and run the chosen command."""
     parser = argparse.ArgumentParser(prog="ledgerflow")
     sub = parser.add_subparsers(dest="command", required=True)
     job = sub.add_parser("job", help="run a job of (spark, base) and write or show its result")

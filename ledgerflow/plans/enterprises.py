@@ -103,12 +103,14 @@ def enrich_receipts(clean: DataFrame, current: DataFrame) -> DataFrame:
 
 
 def unknown_enterprises(clean: DataFrame, current: DataFrame) -> DataFrame:
+    """Receipt enterprise codes with no enterprise listing, with their totals."""
     paying = clean.where(F.col("s_entcode") != "")
     unknown = paying.join(current.select("s_entcode"), "s_entcode", "left_anti")
     return unknown.groupBy("s_entcode").agg(F.count("*").alias("receipts"), F.sum("amount").cast(TOTAL).alias("total"))
 
 
 def enterprise_type_totals(clean: DataFrame, current: DataFrame) -> DataFrame:
+    """Receipt totals per enterprise type of the matched current listing."""
     matched = clean.drop("s_enttype").join(current.select("s_entcode", "s_enttype"), "s_entcode")
     return matched.groupBy("s_enttype").agg(
         F.countDistinct("s_entcode").alias("enterprises"), F.count("*").alias("receipts"),
@@ -138,30 +140,37 @@ def _clean(spark: SparkSession, base: str) -> DataFrame:
 
 
 def enterprise_current(spark: SparkSession, base: str) -> DataFrame:
+    """The latest listing of each enterprise."""
     return _current(spark, base)
 
 
 def enterprise_history(spark: SparkSession, base: str) -> DataFrame:
+    """Dated versions of each enterprise's listed state."""
     return enterprise_versions(_enterprises(spark, base))
 
 
 def enterprise_account_summary(spark: SparkSession, base: str) -> DataFrame:
+    """Accounts, total balance and current name per enterprise."""
     return account_summary(parse_accounts(read_table(spark, base, "account_lines")), _current(spark, base))
 
 
 def receipt_enterprise_enrich(spark: SparkSession, base: str) -> DataFrame:
+    """Clean receipts with their enterprise's current name and type."""
     return enrich_receipts(_clean(spark, base), _current(spark, base))
 
 
 def receipt_unknown_enterprise(spark: SparkSession, base: str) -> DataFrame:
+    """Enterprise codes on receipts that no listing knows, with their totals."""
     return unknown_enterprises(_clean(spark, base), _current(spark, base))
 
 
 def receipt_enterprise_type_totals(spark: SparkSession, base: str) -> DataFrame:
+    """Receipt totals per enterprise type from the enterprise extract."""
     return enterprise_type_totals(_clean(spark, base), _current(spark, base))
 
 
 def enterprise_tax_profile(spark: SparkSession, base: str) -> DataFrame:
+    """Receipt totals per enterprise pivoted over budget levels 1 to 5."""
     return tax_profile(_clean(spark, base))
 
 

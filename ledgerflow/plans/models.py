@@ -100,6 +100,7 @@ def _clean(spark: SparkSession, base: str) -> DataFrame:
 
 
 def enterprise_clusters(spark: SparkSession, base: str) -> DataFrame:
+    """Clusters of enterprises by tax profile, with their current names."""
     clusters = cluster_payers(payer_profiles(_clean(spark, base)))
     names = current_enterprises(parse_enterprises(read_table(spark, base, "enterprise_lines")))
     return clusters.join(names.select("s_entcode", F.col("s_entname").alias("ent_name"),
@@ -107,8 +108,10 @@ def enterprise_clusters(spark: SparkSession, base: str) -> DataFrame:
 
 
 def receipt_month_forecast(spark: SparkSession, base: str) -> DataFrame:
+    """Next month's receipt total per receiving treasury."""
     return monthly_forecast(_clean(spark, base))
 
 
 def receipt_amount_anomaly_model(spark: SparkSession, base: str) -> DataFrame:
+    """Daily totals of recent days scored against each entity's weekday baseline."""
     return daily_anomalies(_clean(spark, base))

@@ -34,6 +34,7 @@ def _sum_amount(alias: str = "total") -> F.Column:
 # Reports as functions of clean receipts ------------------------------------
 
 def totals_by_subject(clean: DataFrame) -> DataFrame:
+    """Receipt count and total per budget subject code (compared as text)."""
     return clean.groupBy("s_bdgsbtcode").agg(F.count("*").alias("receipts"), _sum_amount())
 
 
@@ -49,12 +50,14 @@ def totals_by_subject_prefix(clean: DataFrame, lengths: tuple[int, ...] = (3, 5,
 
 
 def totals_by_treasury_level(clean: DataFrame) -> DataFrame:
+    """Receipts, total and refund count per receiving treasury and budget level."""
     return clean.groupBy("s_payeetrecode", "s_bdglevel").agg(
         F.count("*").alias("receipts"), _sum_amount(),
         F.count_if(F.col("amount") < 0).alias("refunds"))
 
 
 def daily_totals(clean: DataFrame) -> DataFrame:
+    """Receipts, total and distinct accounting entities per accounting date."""
     return clean.groupBy("acct_date").agg(
         F.count("*").alias("receipts"), _sum_amount(),
         F.countDistinct("s_bookorgcode").alias("entities"))
@@ -80,6 +83,7 @@ def month_over_month(clean: DataFrame) -> DataFrame:
 
 
 def rank_taxorg(clean: DataFrame) -> DataFrame:
+    """Dense rank of collecting authorities by total within each receiving treasury."""
     totals = clean.groupBy("s_payeetrecode", "s_taxorgcode").agg(_sum_amount())
     w = Window.partitionBy("s_payeetrecode").orderBy(F.col("total").desc())
     return totals.withColumn("rank", F.dense_rank().over(w))
@@ -95,6 +99,7 @@ def top_enterprises(clean: DataFrame, k: int = 10) -> DataFrame:
 
 
 def refunds(clean: DataFrame) -> DataFrame:
+    """Per accounting entity with refunds: their count, sum and share of gross receipts."""
     neg = F.col("amount") < 0
     agg = clean.groupBy("s_bookorgcode").agg(
         F.count_if(neg).alias("refunds"),
@@ -106,6 +111,7 @@ def refunds(clean: DataFrame) -> DataFrame:
 
 
 def adjustment_totals(clean: DataFrame) -> DataFrame:
+    """Receipts and total per year, month field and adjustment-period flag."""
     return clean.groupBy(F.year("acct_date").alias("acct_year"), "of_month", "s_trimflag").agg(
         F.count("*").alias("receipts"), _sum_amount())
 
@@ -227,78 +233,97 @@ def receipt_quarantine_lines(spark: SparkSession, base: str) -> DataFrame:
 
 
 def receipt_totals_by_subject(spark: SparkSession, base: str) -> DataFrame:
+    """Receipt totals and counts per budget subject code."""
     return totals_by_subject(_clean(spark, base))
 
 
 def receipt_totals_by_subject_prefix(spark: SparkSession, base: str) -> DataFrame:
+    """Receipt totals up the subject hierarchy: class, section and item prefixes."""
     return totals_by_subject_prefix(_clean(spark, base))
 
 
 def receipt_totals_by_treasury_level(spark: SparkSession, base: str) -> DataFrame:
+    """Receipt totals per receiving treasury and budget level."""
     return totals_by_treasury_level(_clean(spark, base))
 
 
 def receipt_daily_totals(spark: SparkSession, base: str) -> DataFrame:
+    """Daily receipt totals with the number of distinct accounting entities."""
     return daily_totals(_clean(spark, base))
 
 
 def receipt_cumulative_by_treasury(spark: SparkSession, base: str) -> DataFrame:
+    """Monthly totals per treasury with the running total since January."""
     return cumulative_by_treasury(_clean(spark, base))
 
 
 def receipt_month_over_month(spark: SparkSession, base: str) -> DataFrame:
+    """Per authority and month, the total against the previous calendar month."""
     return month_over_month(_clean(spark, base))
 
 
 def receipt_rank_taxorg(spark: SparkSession, base: str) -> DataFrame:
+    """Collecting authorities ranked by total within each receiving treasury."""
     return rank_taxorg(_clean(spark, base))
 
 
 def receipt_top_enterprises(spark: SparkSession, base: str) -> DataFrame:
+    """The ten enterprises with the largest total receipts."""
     return top_enterprises(_clean(spark, base))
 
 
 def receipt_refunds(spark: SparkSession, base: str) -> DataFrame:
+    """Refunds per accounting entity and their share of gross receipts."""
     return refunds(_clean(spark, base))
 
 
 def receipt_adjustment_totals(spark: SparkSession, base: str) -> DataFrame:
+    """Receipt totals per year, month field and adjustment-period flag."""
     return adjustment_totals(_clean(spark, base))
 
 
 def receipt_month_mismatch(spark: SparkSession, base: str) -> DataFrame:
+    """Clean receipts whose month field is not their accounting month."""
     return month_mismatch(_clean(spark, base))
 
 
 def receipt_rollup(spark: SparkSession, base: str) -> DataFrame:
+    """Totals over entity, level and kind with subtotals and a grand total."""
     return rollup(_clean(spark, base))
 
 
 def receipt_distinct_enterprises_approx(spark: SparkSession, base: str) -> DataFrame:
+    """Estimated distinct paying enterprises per receiving treasury."""
     return distinct_enterprises_approx(_clean(spark, base))
 
 
 def receipt_amount_quantiles(spark: SparkSession, base: str) -> DataFrame:
+    """Approximate median, p90 and p99 of amounts per budget level."""
     return amount_quantiles(_clean(spark, base))
 
 
 def receipt_stratified_sample(spark: SparkSession, base: str) -> DataFrame:
+    """About 1% of clean receipts from every receiving treasury, for auditing."""
     return stratified_sample(_clean(spark, base))
 
 
 def receipt_amount_outliers(spark: SparkSession, base: str) -> DataFrame:
+    """Receipts far from their accounting entity's usual amounts."""
     return amount_outliers(_clean(spark, base))
 
 
 def receipt_dedup(spark: SparkSession, base: str) -> DataFrame:
+    """Identical receipt rows collapsed, with how often each occurred."""
     return receipt_dedup_counts(read_table(spark, base, "receipt_lines"))
 
 
 def receipt_file_audit(spark: SparkSession, base: str) -> DataFrame:
+    """Per delivered file: lines, loaded lines, amount, date range and delay."""
     return file_audit(read_table(spark, base, "receipt_lines"))
 
 
 def receipt_resend_diff(spark: SparkSession, base: str) -> DataFrame:
+    """Lines added and removed by each re-delivered receipt file."""
     return resend_diff(read_table(spark, base, "receipt_lines"))
 
 
@@ -456,4 +481,5 @@ def hot_entities(clean: DataFrame, min_share: float = 0.045, capacity: int = 100
 
 
 def receipt_hot_entities_approx(spark: SparkSession, base: str) -> DataFrame:
+    """Accounting entities holding a large share of receipts, in one bounded-memory pass."""
     return hot_entities(_clean(spark, base))

@@ -56,6 +56,7 @@ def merge_vouchers(spark: SparkSession, lines: DataFrame, table: str = LATEST_TA
 
 
 def to_receipt_rollup(latest: DataFrame) -> DataFrame:
+    """Latest voucher amounts summed in the receipt collection layout."""
     keys = ["S_BOOKORGDE", "S_PAYEETREDE", "S_TAXORGDE", "S_BDGSBTDE", "C_BDGLEVEL", "C_BDGKIND",
             "S_BIZTYPE", "D_ACCT", "I_OFMONTH", "C_TRIMFLAG"]
     return latest.groupBy(*keys).agg(F.count("*").alias("groups"), F.sum("F_AMT").alias("amount"))
@@ -75,12 +76,14 @@ def reconcile_with_receipts(clean: DataFrame, latest: DataFrame) -> DataFrame:
 
 
 def totals_by_tax_item(latest: DataFrame) -> DataFrame:
+    """Tax due, deductions and tax paid per tax item and month."""
     return latest.groupBy("S_TAXITEMDE", "I_OFMONTH").agg(
         F.count("*").alias("groups"), F.sum("F_PAYTAXAMT").alias("tax_due"),
         F.sum("F_DEDUCTAMT").alias("deducted"), F.sum("F_PAYEDTAXAMT").alias("paid"))
 
 
 def treasury_flows(latest: DataFrame) -> DataFrame:
+    """Amounts of vouchers whose destination treasury differs from the receiving one."""
     moved = latest.where(F.col("S_PAYEETREDE") != F.col("S_AIMTREDE"))
     return moved.groupBy(F.col("S_PAYEETREDE").alias("from_treasury"), F.col("S_AIMTREDE").alias("to_treasury")).agg(
         F.count("*").alias("groups"), F.sum("F_AMT").alias("amount"))
@@ -136,23 +139,28 @@ def voucher_upsert(spark: SparkSession, base: str) -> DataFrame:
 
 
 def voucher_to_receipt_rollup(spark: SparkSession, base: str) -> DataFrame:
+    """Latest voucher versions summarised in the receipt collection layout."""
     return to_receipt_rollup(_latest(spark, base))
 
 
 def receipt_voucher_reconcile(spark: SparkSession, base: str) -> DataFrame:
+    """Receipt totals against voucher totals per entity, treasury, authority and date."""
     clean = clean_receipts(read_table(spark, base, "receipt_lines"))
     return reconcile_with_receipts(clean, _latest(spark, base))
 
 
 def voucher_totals_by_tax_item(spark: SparkSession, base: str) -> DataFrame:
+    """Tax due, deductions and tax paid per tax item and month of the latest vouchers."""
     return totals_by_tax_item(_latest(spark, base))
 
 
 def voucher_treasury_flows(spark: SparkSession, base: str) -> DataFrame:
+    """Amounts flowing between different receiving and destination treasuries."""
     return treasury_flows(_latest(spark, base))
 
 
 def voucher_overdue(spark: SparkSession, base: str) -> DataFrame:
+    """Vouchers paid after their deadline, per collecting authority."""
     return overdue(_latest(spark, base))
 
 

@@ -18,10 +18,12 @@ def qualified(table: str, database: str | None) -> str:
 
 
 def table_exists(spark: SparkSession, table: str, database: str | None = None) -> bool:
+    """Whether the catalog has the table."""
     return spark.catalog.tableExists(table, database)
 
 
 def drop_table(spark: SparkSession, name: str) -> None:
+    """Drop the table if it exists."""
     spark.sql("DROP TABLE IF EXISTS IDENTIFIER(:t)", args={"t": name})
 
 

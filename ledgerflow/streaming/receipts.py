@@ -49,8 +49,10 @@ def daily_totals_stream(spark: SparkSession, folder: str, output: str, checkpoin
 
 
 def read_receipt_table(spark: SparkSession, table_path: str) -> DataFrame:
+    """Rows appended by the receipt file stream."""
     return spark.read.parquet(table_path).select("file_name", *RECEIPT_FIELDS)
 
 
 def read_daily_totals(spark: SparkSession, output: str) -> DataFrame:
+    """Current daily totals kept by the daily-totals stream."""
     return current_values(spark, output, ["acct_date"])

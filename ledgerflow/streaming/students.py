@@ -32,12 +32,14 @@ def start(writer, trigger: str | None, checkpoint: str) -> StreamingQuery:
 
 
 def run(query: StreamingQuery, bounded: bool) -> StreamingQuery:
+    """Wait for a run-to-end query to finish; return a running one at once."""
     if bounded:
         query.awaitTermination()
     return query
 
 
 def good_students(messages: DataFrame) -> DataFrame:
+    """Good messages as typed rows with their message coordinates and time."""
     return parse_students(messages, keep=PARSED_KEYS)
 
 
@@ -170,6 +172,7 @@ def _recorded(conn, ledger_table: str, query_name: str, batch_id: int) -> bool:
 
 def batch_recorded(spark: SparkSession, url: str, ledger_table: str, query_name: str, batch_id: int,
                    properties: dict | None = None) -> bool:
+    """Whether the ledger already holds this query's batch."""
     with jdbc_sink.connection(spark, url, properties) as conn:
         return _recorded(conn, ledger_table, query_name, batch_id)
 
@@ -216,6 +219,7 @@ def current_values(spark: SparkSession, target: str, keys: list[str]) -> DataFra
 
 def aggregate_stream(aggregated: DataFrame, target: str, checkpoint: str,
                      trigger: str | None = "5 seconds", mode: str = "update") -> StreamingQuery:
+    """Write a streaming aggregate's updated rows per batch through ``update_writer``."""
     writer = aggregated.writeStream.outputMode(mode).foreachBatch(update_writer(target))
     return run(start(writer, trigger, checkpoint), trigger is None)
 
@@ -238,6 +242,7 @@ def window_id_counts(messages: DataFrame, minutes: int = 10) -> DataFrame:
 
 
 def windows_from_id_counts(current: DataFrame) -> DataFrame:
+    """Per window: messages and distinct ids from the (window, id) counts."""
     return current.groupBy(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end")).agg(
         F.sum("messages").alias("messages"), F.count("*").alias("students"))
 
@@ -306,6 +311,7 @@ def topic_source(spark: SparkSession, base: str) -> DataFrame:
 
 
 def student_stream_gender_counts(spark: SparkSession, base: str) -> DataFrame:
+    """Running count of good messages per gender, kept as streaming state."""
     from ledgerflow.schemas import STUDENT_TOPICS
     out, chk = _folders(spark, "gender-counts")
     aggregate_stream(gender_counts(feed_stream(spark, base, STUDENT_TOPICS)), out, chk, trigger=None)
@@ -313,6 +319,7 @@ def student_stream_gender_counts(spark: SparkSession, base: str) -> DataFrame:
 
 
 def student_stream_dedup(spark: SparkSession, base: str) -> DataFrame:
+    """Each student id once, at its earliest message, with seen ids kept as state."""
     from ledgerflow.schemas import STUDENT_TOPICS
     out, chk = _folders(spark, "stream-dedup")
     aggregate_stream(first_message_per_id(feed_stream(spark, base, STUDENT_TOPICS)), out, chk, trigger=None)
@@ -322,6 +329,7 @@ def student_stream_dedup(spark: SparkSession, base: str) -> DataFrame:
 
 
 def student_stream_window_counts(spark: SparkSession, base: str) -> DataFrame:
+    """Messages and distinct ids per 10-minute window, late messages included."""
     from ledgerflow.schemas import STUDENT_TOPICS
     out, chk = _folders(spark, "window-counts")
     aggregate_stream(window_id_counts(feed_stream(spark, base, STUDENT_TOPICS)), out, chk, trigger=None)
@@ -329,6 +337,7 @@ def student_stream_window_counts(spark: SparkSession, base: str) -> DataFrame:
 
 
 def student_stream_distinct_approx(spark: SparkSession, base: str) -> DataFrame:
+    """Messages and estimated distinct ids per day, with sketches as state."""
     from ledgerflow.schemas import STUDENT_TOPICS
     out, chk = _folders(spark, "distinct-approx")
     aggregate_stream(daily_distinct(feed_stream(spark, base, STUDENT_TOPICS)), out, chk, trigger=None)
