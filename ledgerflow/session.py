@@ -9,12 +9,16 @@ import uuid
 from pyspark.sql import SparkSession
 
 # Settings every job in this package is planned for: adaptive execution
-# re-plans joins from runtime sizes (a broadcast only when the shuffled side
-# is measured small) and splits skewed shuffle partitions.
+# re-plans joins from runtime sizes and splits skewed shuffle partitions.
+# Broadcasts are decided only from the measured size of a finished shuffle
+# stage (the static, file-size estimate is switched off, since compressed
+# files say little about the size of an aggregated side).
 RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.autoBroadcastJoinThreshold": "32MB",
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
 }
