@@ -247,3 +247,29 @@ OVERDUE_SQL = CLASSIFIED_VOUCHERS_SQL + """
 SELECT S_TAXORGDE, count(*) AS overdue, sum(F_AMT) AS amount, CAST(max(paid - due) AS INTEGER) AS max_days_late
 FROM dated WHERE paid > due GROUP BY S_TAXORGDE
 """
+
+
+def _receipts_and_vouchers_sql(select: str) -> str:
+    """Clean-receipt CTEs, voucher CTEs (renamed apart) and ``select``."""
+    import re
+    from ledgerflow.operators.receipts import CLASSIFIED_RECEIPTS_SQL
+    voucher_ctes = CLASSIFIED_VOUCHERS_SQL.strip()[len("WITH"):]
+    voucher_ctes = re.sub(r"\b(lines|tokens|classified|good)\b", r"v_\1", voucher_ctes)
+    return CLASSIFIED_RECEIPTS_SQL.rstrip() + ",\n" + voucher_ctes + "\n" + select
+
+
+# DuckDB reference statement for the receipt-voucher reconciliation.
+RECONCILE_SQL = _receipts_and_vouchers_sql("""
+, r AS (
+    SELECT s_bookorgcode AS bookorg, s_payeetrecode AS treasury, s_taxorgcode AS taxorg, d_acct,
+           sum(CAST(amount AS DOUBLE)) AS receipt_total
+    FROM clean GROUP BY ALL
+), v AS (
+    SELECT S_BOOKORGDE AS bookorg, S_PAYEETREDE AS treasury, S_TAXORGDE AS taxorg, D_ACCT AS d_acct,
+           sum(F_AMT) AS voucher_total
+    FROM latest GROUP BY ALL
+)
+SELECT bookorg, treasury, taxorg, d_acct, receipt_total, voucher_total,
+       coalesce(receipt_total, 0) - coalesce(voucher_total, 0) AS diff
+FROM r FULL OUTER JOIN v USING (bookorg, treasury, taxorg, d_acct)
+""")
