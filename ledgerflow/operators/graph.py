@@ -50,11 +50,14 @@ def connected_components(edges: DataFrame, max_rounds: int = 100) -> DataFrame:
     minimum in that order. Runs until a round changes nothing.
     """
     current = _undirected(edges).checkpoint()
+    size = current.count()
     for _ in range(max_rounds):
         nxt = _small_star(_large_star(current)).checkpoint()
-        changed = nxt.exceptAll(current).limit(1).count() + current.exceptAll(nxt).limit(1).count()
-        current = nxt
-        if changed == 0:
+        nxt_size = nxt.count()
+        # Both are sets: equal sizes plus one inclusion means nothing changed.
+        unchanged = nxt_size == size and nxt.exceptAll(current).limit(1).count() == 0
+        current, size = nxt, nxt_size
+        if unchanged:
             break
     else:
         raise RuntimeError("connected components did not converge")
