@@ -101,7 +101,7 @@ WITH lines AS (
 )
 """
 
-# Reference statements for the line-level receipt operators.
+# DuckDB statements for the line-level receipt operators.
 PARSE_RECEIPTS_SQL = CLASSIFIED_RECEIPTS_SQL + f"""
 SELECT file_name, line_no, {", ".join(RECEIPT_FIELDS)} FROM classified WHERE n_tokens >= 15
 """

@@ -327,7 +327,7 @@ def receipt_resend_diff(spark: SparkSession, base: str) -> DataFrame:
     return resend_diff(read_table(spark, base, "receipt_lines"))
 
 
-# DuckDB reference statements over receipt_lines, one per report above.
+# DuckDB statements over receipt_lines, one per report above.
 TOTALS_BY_SUBJECT_SQL = CLASSIFIED_RECEIPTS_SQL + """
 SELECT s_bdgsbtcode, count(*) AS receipts, CAST(sum(amount) AS DECIMAL(32, 2)) AS total
 FROM clean GROUP BY s_bdgsbtcode

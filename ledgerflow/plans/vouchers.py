@@ -258,7 +258,7 @@ def _receipts_and_vouchers_sql(select: str) -> str:
     return CLASSIFIED_RECEIPTS_SQL.rstrip() + ",\n" + voucher_ctes + "\n" + select
 
 
-# DuckDB reference statement for the receipt-voucher reconciliation.
+# DuckDB statement for the receipt-voucher reconciliation.
 RECONCILE_SQL = _receipts_and_vouchers_sql("""
 , r AS (
     SELECT s_bookorgcode AS bookorg, s_payeetrecode AS treasury, s_taxorgcode AS taxorg, d_acct,

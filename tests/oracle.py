@@ -1,4 +1,4 @@
-"""Comparing a Spark result with a DuckDB reference statement as multisets of rows."""
+"""Comparing a Spark result with a DuckDB statement as multisets of rows."""
 
 from __future__ import annotations
 

@@ -19,6 +19,6 @@ CASES = [
 
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
-def test_enterprise_job_matches_reference(spark, data_root, job, sql, folder):
+def test_enterprise_job_matches_duckdb(spark, data_root, job, sql, folder):
     base = f"{data_root}/{folder}"
     assert_same(job(spark, base), base, sql)

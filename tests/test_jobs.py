@@ -1,4 +1,4 @@
-"""Jobs without a reference statement, checked against brute-force versions and their error bounds."""
+"""Jobs without a DuckDB statement, checked against brute-force versions and their error bounds."""
 
 from __future__ import annotations
 

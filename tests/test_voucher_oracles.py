@@ -20,7 +20,7 @@ CASES = [
 
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
-def test_voucher_job_matches_reference(spark, data_root, job, sql, folder):
+def test_voucher_job_matches_duckdb(spark, data_root, job, sql, folder):
     base = f"{data_root}/{folder}"
     assert_same(job(spark, base), base, sql)
 
@@ -32,13 +32,13 @@ CROSS_CASES = [
 
 @pytest.mark.parametrize("job,sql", CROSS_CASES, ids=[c[0].__name__ for c in CROSS_CASES])
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
-def test_cross_table_job_matches_reference(spark, data_root, job, sql, folder):
+def test_cross_table_job_matches_duckdb(spark, data_root, job, sql, folder):
     base = f"{data_root}/{folder}"
     assert_same(job(spark, base), base, sql)
 
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
-def test_shared_accounts_match_reference(spark, data_root, folder):
+def test_shared_accounts_match_duckdb(spark, data_root, folder):
     from ledgerflow.plans import accounts
     base = f"{data_root}/{folder}"
     assert_same(accounts.shared_accounts_report(spark, base), base, accounts.SHARED_ACCOUNTS_SQL)
