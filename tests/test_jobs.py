@@ -209,3 +209,25 @@ def test_history_merge_in_any_order_matches_batch(spark, sf001):
             merged = enterprises.merge_history(spark, batch, db)
         cols = ["s_entcode", "s_entname", "s_enttype", "s_taxorgcode", "valid_from", "valid_to", "current"]
         assert Counter(tuple(r) for r in merged.select(*cols).collect()) == expected
+
+
+def test_all_extracts_load_accounts_for_every_line(spark, sf001):
+    from ledgerflow.plans import loads
+    rows = {r["table"]: r for r in loads.all_extracts_load(spark, sf001).collect()}
+    sources = {"tp_taxreceipt_collect": "receipt_lines", "HTV_HANDBOOK_DETAIL": "voucher_lines",
+               "td_entinfo": "enterprise_lines", "tp_entacctinfo": "account_lines"}
+    assert set(rows) == set(sources)
+    for table, source in sources.items():
+        r = rows[table]
+        assert r["lines_read"] == read_table(spark, sf001, source).count()
+        assert r["lines_read"] == r["rows_loaded"] + r["lines_quarantined"]
+    assert rows["HTV_HANDBOOK_DETAIL"]["rows_loaded"] == vouchers.voucher_parse(spark, sf001).count()
+
+
+def test_enterprise_extracts_load_keeps_repeats(spark, sf001):
+    from ledgerflow.plans import loads
+    out = loads.enterprise_extracts_load(spark, sf001)
+    ents = enterprises.parse_enterprises(read_table(spark, sf001, "enterprise_lines"))
+    got = Counter(tuple(r)[1:] for r in out.where(F.col("table") == "td_entinfo").collect())
+    exp = Counter(tuple(r) for r in ents.select("s_entcode", "s_entname", "s_enttype", "s_taxorgcode", "d_update").collect())
+    assert got == exp
