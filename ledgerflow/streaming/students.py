@@ -352,3 +352,40 @@ def student_stream_window_watermark(spark: SparkSession, base: str) -> DataFrame
     aggregate_stream(watermarked_window_counts(feed_stream(spark, base, STUDENT_TOPICS)), out, chk,
                      trigger=None, mode="append")
     return spark.read.parquet(out).drop("_batch", "batch")
+
+
+def _duck_sql() -> str:
+    from ledgerflow.plans.students import CLASSIFIED_MESSAGES_SQL
+    return CLASSIFIED_MESSAGES_SQL
+
+
+# DuckDB statements for the final results of the stream jobs above.
+STREAM_MICROBATCH_SQL = _duck_sql() + """
+SELECT topic, "partition", "offset", id, name, gender, age FROM good
+"""
+
+TOPIC_SOURCE_SQL = """
+SELECT * FROM student_messages WHERE topic IN ('student-feed', 'student-feed-retry')
+"""
+
+STREAM_ECHO_SQL = _duck_sql() + """
+SELECT '(' || tok[1] || ',' || tok[2] || ',' || tok[3] || ',' || tok[4] || ')' AS line
+FROM classified WHERE text IS NOT NULL AND len(tok) >= 4
+"""
+
+GENDER_COUNTS_SQL = _duck_sql() + """
+SELECT gender, count(*) AS messages FROM good GROUP BY gender
+"""
+
+STREAM_DEDUP_SQL = _duck_sql() + """
+SELECT id, name, gender, age, "timestamp" AS first_seen FROM (
+    SELECT *, row_number() OVER (PARTITION BY id ORDER BY "timestamp", topic, "partition", "offset") AS rn
+    FROM good) WHERE rn = 1
+"""
+
+WINDOW_COUNTS_SQL = _duck_sql() + """
+SELECT time_bucket(INTERVAL 10 MINUTE, "timestamp") AS window_start,
+       time_bucket(INTERVAL 10 MINUTE, "timestamp") + INTERVAL 10 MINUTE AS window_end,
+       count(*) AS messages, count(DISTINCT id) AS students
+FROM good GROUP BY 1, 2
+"""
