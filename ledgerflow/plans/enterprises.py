@@ -251,3 +251,18 @@ SELECT s_entcode,
        CAST(sum(amount) AS DECIMAL(32, 2)) AS total
 FROM clean WHERE s_entcode <> '' GROUP BY s_entcode
 """)
+
+ENTERPRISE_HISTORY_SQL = ENTERPRISE_CTES_SQL + """
+, ordered AS (
+    SELECT *, lag(struct_pack(s_entname, s_enttype, s_taxorgcode)) OVER (
+                  PARTITION BY s_entcode ORDER BY d_update, file_time, file_name, line_no) AS prev
+    FROM ents
+), starts AS (
+    SELECT * FROM ordered
+    WHERE prev IS NULL OR prev <> struct_pack(s_entname, s_enttype, s_taxorgcode)
+)
+SELECT s_entcode, s_entname, s_enttype, s_taxorgcode, d_update AS valid_from,
+       lead(d_update) OVER w AS valid_to, lead(d_update) OVER w IS NULL AS current
+FROM starts
+WINDOW w AS (PARTITION BY s_entcode ORDER BY d_update, file_time, file_name, line_no)
+"""

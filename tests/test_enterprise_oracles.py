@@ -14,6 +14,7 @@ CASES = [
     (plans.receipt_unknown_enterprise, plans.RECEIPT_UNKNOWN_ENTERPRISE_SQL),
     (plans.receipt_enterprise_type_totals, plans.RECEIPT_ENTERPRISE_TYPE_TOTALS_SQL),
     (plans.enterprise_tax_profile, plans.ENTERPRISE_TAX_PROFILE_SQL),
+    (plans.enterprise_history, plans.ENTERPRISE_HISTORY_SQL),
 ]
 
 
