@@ -483,3 +483,39 @@ def hot_entities(clean: DataFrame, min_share: float = 0.045, capacity: int = 100
 def receipt_hot_entities_approx(spark: SparkSession, base: str) -> DataFrame:
     """Accounting entities holding a large share of receipts, in one bounded-memory pass."""
     return hot_entities(_clean(spark, base))
+
+
+def late_files(clean: DataFrame, min_days: int = 30) -> DataFrame:
+    """Per receiving treasury, its receipts in files that arrived more than ``min_days`` after their last date.
+
+    A file's lateness is measured from the last accounting date among all its
+    clean receipts to the date it arrived; each treasury's share of a late file
+    is reported with its receipt count and amount.
+    """
+    per_file = clean.groupBy("file_name").agg(F.max("acct_date").alias("last_date"),
+                                              F.max("file_time").alias("file_time"))
+    per_file = per_file.withColumn("days_late", F.datediff(F.to_date("file_time"), F.col("last_date")))
+    late = per_file.where(F.col("days_late") > min_days)
+    shares = clean.join(late.select("file_name"), "file_name", "left_semi").groupBy("s_payeetrecode", "file_name").agg(
+        F.count("*").alias("receipts"), _sum_amount("amount"))
+    return shares.join(late, "file_name").select("s_payeetrecode", "file_name", "receipts", "amount", "last_date",
+                                                 "file_time", "days_late")
+
+
+def receipt_late_files(spark: SparkSession, base: str) -> DataFrame:
+    """Receipts per treasury carried by files delivered more than 30 days after their last accounting date."""
+    return late_files(_clean(spark, base))
+
+
+LATE_FILES_SQL = CLASSIFIED_RECEIPTS_SQL + """
+, per_file AS (
+    SELECT file_name, max(acct_date) AS last_date, max(file_time) AS file_time,
+           CAST(CAST(max(file_time) AS DATE) - max(acct_date) AS INTEGER) AS days_late
+    FROM clean GROUP BY file_name
+)
+SELECT c.s_payeetrecode, c.file_name, count(*) AS receipts, CAST(sum(c.amount) AS DECIMAL(32, 2)) AS amount,
+       f.last_date, f.file_time, f.days_late
+FROM clean c JOIN per_file f USING (file_name)
+WHERE f.days_late > 30
+GROUP BY c.s_payeetrecode, c.file_name, f.last_date, f.file_time, f.days_late
+"""

@@ -273,3 +273,25 @@ SELECT bookorg, treasury, taxorg, d_acct, receipt_total, voucher_total,
        coalesce(receipt_total, 0) - coalesce(voucher_total, 0) AS diff
 FROM r FULL OUTER JOIN v USING (bookorg, treasury, taxorg, d_acct)
 """)
+
+
+def receipt_gaps(clean: DataFrame, latest: DataFrame) -> DataFrame:
+    """Latest voucher groups whose (entity, treasury, authority, date) has no clean receipt at all."""
+    keys = clean.select(F.col("s_bookorgcode").alias("S_BOOKORGDE"), F.col("s_payeetrecode").alias("S_PAYEETREDE"),
+                        F.col("s_taxorgcode").alias("S_TAXORGDE"), F.col("d_acct").alias("D_ACCT"))
+    missing = latest.join(keys, ["S_BOOKORGDE", "S_PAYEETREDE", "S_TAXORGDE", "D_ACCT"], "left_anti")
+    return missing.select("I_VOUSRLNO", "I_GRPSEQNO", "S_BOOKORGDE", "S_PAYEETREDE", "S_TAXORGDE", "D_ACCT", "F_AMT")
+
+
+def voucher_receipt_gaps(spark: SparkSession, base: str) -> DataFrame:
+    """Voucher groups with no receipt under the same entity, treasury, authority and date."""
+    clean = clean_receipts(read_table(spark, base, "receipt_lines"))
+    return receipt_gaps(clean, _latest(spark, base))
+
+
+VOUCHER_RECEIPT_GAPS_SQL = _receipts_and_vouchers_sql("""
+SELECT I_VOUSRLNO, I_GRPSEQNO, S_BOOKORGDE, S_PAYEETREDE, S_TAXORGDE, D_ACCT, F_AMT
+FROM latest v
+WHERE NOT EXISTS (SELECT 1 FROM clean c WHERE c.s_bookorgcode = v.S_BOOKORGDE AND c.s_payeetrecode = v.S_PAYEETREDE
+                  AND c.s_taxorgcode = v.S_TAXORGDE AND c.d_acct = v.D_ACCT)
+""")

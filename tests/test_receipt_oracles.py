@@ -29,6 +29,7 @@ CASES = [
     (plans.receipt_dedup, plans.RECEIPT_DEDUP_SQL),
     (plans.receipt_file_audit, plans.FILE_AUDIT_SQL),
     (plans.receipt_resend_diff, plans.RESEND_DIFF_SQL),
+    (plans.receipt_late_files, plans.LATE_FILES_SQL),
 ]
 
 

@@ -27,6 +27,7 @@ def test_voucher_job_matches_duckdb(spark, data_root, job, sql, folder):
 
 CROSS_CASES = [
     (plans.receipt_voucher_reconcile, plans.RECONCILE_SQL),
+    (plans.voucher_receipt_gaps, plans.VOUCHER_RECEIPT_GAPS_SQL),
 ]
 
 
