@@ -97,13 +97,22 @@ def raw_stream(spark: SparkSession, messages: DataFrame, output: str, checkpoint
 
 def database_writer(url: str, table: str, properties: dict | None = None, echo_path: str | None = None,
                     quarantine_path: str | None = None, batch_size: int = 1000,
-                    max_connections: int = 8) -> Callable[[DataFrame, int], None]:
-    """Per batch: echo tokens, quarantine bad messages, append good rows with batched INSERTs."""
+                    max_connections: int = 8, on_bad: str = "quarantine") -> Callable[[DataFrame, int], None]:
+    """Per batch: echo tokens, quarantine bad messages, append good rows with batched INSERTs.
+
+    With ``on_bad='fail'`` a batch holding a bad message stops the stream,
+    naming the message, before anything of that batch is written.
+    """
     def write(batch: DataFrame, batch_id: int) -> None:
         if echo_path:
             echo_lines(batch.where(F.col("value").isNotNull())).write.mode("overwrite").text(
                 f"{echo_path}/batch={batch_id}")
         classified = classify_messages(batch)
+        if on_bad == "fail":
+            bad = classified.where(F.col("reason").isNotNull()).select("topic", "partition", "offset", "reason").first()
+            if bad is not None:
+                raise ValueError(f"bad student message {bad['topic']}/{bad['partition']}/{bad['offset']}: "
+                                 f"{bad['reason']}")
         if quarantine_path:
             (classified.where(F.col("reason").isNotNull())
              .select("topic", "partition", "offset", F.col("text").alias("value"), "reason")
@@ -115,10 +124,11 @@ def database_writer(url: str, table: str, properties: dict | None = None, echo_p
 
 def student_stream_load(spark: SparkSession, messages: DataFrame, url: str, table: str, checkpoint: str,
                         properties: dict | None = None, echo_path: str | None = None,
-                        quarantine_path: str | None = None, trigger: str | None = "5 seconds") -> StreamingQuery:
+                        quarantine_path: str | None = None, trigger: str | None = "5 seconds",
+                        on_bad: str = "quarantine") -> StreamingQuery:
     """Feed → typed rows → database table, every ``trigger`` until stopped (at-least-once)."""
     writer = messages.writeStream.foreachBatch(
-        database_writer(url, table, properties, echo_path, quarantine_path))
+        database_writer(url, table, properties, echo_path, quarantine_path, on_bad=on_bad))
     return run(start(writer, trigger, checkpoint), trigger is None)
 
 

@@ -17,7 +17,8 @@ from ledgerflow.plans.loads import load_receipts
 from ledgerflow.sources.extracts import read_table
 spark = build_session("load", master="local[2]", catalog_dir={catalog!r})
 spark.sql("CREATE DATABASE IF NOT EXISTS ledger")
-print("LOADED", load_receipts(spark, read_table(spark, {base!r}, "receipt_lines"), "ledger").count())
+lines = read_table(spark, {base!r}, "receipt_lines")
+print("LOADED", load_receipts(spark, lines, "ledger", on_bad="quarantine").count())
 """
 
 READ = """
