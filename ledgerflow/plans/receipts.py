@@ -190,18 +190,20 @@ def resend_diff(lines: DataFrame, resend_suffix: str = "_r1.txt") -> DataFrame:
     """Lines added and removed by each re-delivered file compared with its original.
 
     Physical lines (file_name, line_no) count once; values are compared as
-    multisets after dropping a final carriage return.
+    multisets after dropping a final carriage return. Only re-sent files and
+    their originals are shuffled: the (small) set of original names is found
+    first and every other line is dropped before any grouping.
     """
-    physical = lines.dropDuplicates(["file_name", "line_no"]).select(
-        "file_name", drop_final_cr(F.col("value")).alias("value"))
     is_resend = F.col("file_name").endswith(resend_suffix)
     original_name = F.when(is_resend, F.concat(
         F.expr(f"left(file_name, length(file_name) - {len(resend_suffix)})"), F.lit(".txt"))
     ).otherwise(F.col("file_name"))
-    keyed = physical.select(original_name.alias("orig"), is_resend.alias("resent"), "value")
+    keyed = lines.select("file_name", "line_no", "value", original_name.alias("orig"), is_resend.alias("resent"))
     resent_names = keyed.where("resent").select("orig").distinct()
     relevant = keyed.join(resent_names, "orig", "left_semi")
-    counts = relevant.groupBy("orig", "value").agg(
+    physical = relevant.dropDuplicates(["file_name", "line_no"]).select(
+        "orig", "resent", drop_final_cr(F.col("value")).alias("value"))
+    counts = physical.groupBy("orig", "value").agg(
         F.count_if("resent").alias("_new"), F.count_if(~F.col("resent")).alias("_old"))
     diff = counts.where(F.col("_new") != F.col("_old"))
     return diff.select(
