@@ -231,3 +231,22 @@ def test_enterprise_extracts_load_keeps_repeats(spark, sf001):
     got = Counter(tuple(r)[1:] for r in out.where(F.col("table") == "td_entinfo").collect())
     exp = Counter(tuple(r) for r in ents.select("s_entcode", "s_entname", "s_enttype", "s_taxorgcode", "d_update").collect())
     assert got == exp
+
+
+def test_day_reload_touches_only_its_days(spark):
+    # Made-up receipt lines: the first load carries two days, the second only the later one.
+    line = '"1","2","3","4","5","6",,,"7",,,{amt},{day},1,"0"'
+    schema = "file_name string, line_no int, value string, file_time timestamp"
+    first = spark.createDataFrame([
+        ("a.txt", 1, line.format(amt="+1.00", day="20230105"), None),
+        ("a.txt", 2, line.format(amt="+2.00", day="20230106"), None)], schema).withColumn(
+        "file_time", F.lit("2023-01-07 00:00:00").cast("timestamp"))
+    second = spark.createDataFrame([
+        ("b.txt", 1, line.format(amt="+9.00", day="20230106"), None),
+        ("b.txt", 2, "short,line", None)], schema).withColumn(
+        "file_time", F.lit("2023-01-08 00:00:00").cast("timestamp"))
+    from ledgerflow.plans import loads
+    db = run_database(spark, "days")
+    loads.reload_receipt_days(spark, first, database=db)
+    table = loads.reload_receipt_days(spark, second, database=db)
+    assert sorted((r["d_acct"], r["f_amt"]) for r in table.collect()) == [("20230105", "+1.00"), ("20230106", "+9.00")]
