@@ -8,4 +8,4 @@ with DataFrame and Structured Streaming operators so that Catalyst plans the
 work and it scales with the cluster.
 """
 
-__all__ = ["schemas"]
+__version__ = "0.1.0"

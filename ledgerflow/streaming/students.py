@@ -132,6 +132,7 @@ def student_stream_load(spark: SparkSession, messages: DataFrame, url: str, tabl
     return run(start(writer, trigger, checkpoint), trigger is None)
 
 
+# Columns of the table that records which batches a replay-safe load has written.
 BATCH_LEDGER_COLUMNS = [("query_name", "VARCHAR(128)"), ("batch_id", "BIGINT")]
 
 
