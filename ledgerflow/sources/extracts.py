@@ -71,6 +71,17 @@ def text_scan(spark: SparkSession, path: str) -> DataFrame:
     return df.select(F.col("_metadata.file_name").alias("file_name"), F.col("value"))
 
 
+def extract_files(spark: SparkSession, path: str) -> DataFrame:
+    """Delivered text files as a line table: file_name, line_no, value, file_time.
+
+    Text splits carry no line numbers, so line_no is NULL here (failures name
+    the file and the line's text instead); file_time is the file's modification time.
+    """
+    df = spark.read.format("text").load(path)
+    return df.select(F.col("_metadata.file_name").alias("file_name"), F.lit(None).cast("int").alias("line_no"),
+                     F.col("value"), F.col("_metadata.file_modification_time").alias("file_time"))
+
+
 def text_stream(spark: SparkSession, folder: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """New text files arriving in ``folder`` as a stream of (file_name, value) lines."""
     reader = spark.readStream.format("text")
