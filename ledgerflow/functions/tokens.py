@@ -42,3 +42,10 @@ def strip_quotes(token_col: Column) -> Column:
 def token(tokens: Column, index: int) -> Column:
     """Token ``index`` (from 0), or NULL when the line is too short."""
     return F.get(tokens, index)
+
+
+def token_count(value: Column, delimiter: str) -> Column:
+    """Number of tokens ``split_tokens`` gives, counted without building the array."""
+    trimmed = F.rtrim(value, F.lit(delimiter))
+    delimiters = F.length(trimmed) - F.length(F.replace(trimmed, F.lit(delimiter), F.lit("")))
+    return F.when((trimmed == "") & (value != ""), F.lit(0)).otherwise(delimiters + 1)
