@@ -15,6 +15,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ledgerflow.session import checkpoint_root
+
 TOTAL_MARKER = "__total__"
 
 
@@ -42,12 +44,13 @@ def heavy_hitters(df: DataFrame, column: str, min_share: float, capacity: int =
     below the true count, so with capacity 1000 every value at or above the
     share plus 0.1% is reported and nothing below the share minus 0.1% is.
     """
+    checkpoint_root(df.sparkSession)
     summaries = df.select(F.col(column).cast("string").alias(column)).mapInPandas(
         _misra_gries(column, capacity), "item string, cnt long, total boolean")
-    merged = summaries.groupBy("item", "total").agg(F.sum("cnt").alias("cnt"))
-    n = merged.where("total").select(F.lit(0).alias("_k"), F.col("cnt").alias("n"))
-    items = merged.where(~F.col("total")).withColumn("_k", F.lit(0))
-    # ``n`` is exactly one row, so broadcasting it is bounded.
-    joined = items.join(F.broadcast(n), "_k")
-    return (joined.where(F.col("cnt") >= F.col("n") * F.lit(min_share))
-            .select(F.col("item").alias(column), F.col("cnt").alias("estimate"), "n"))
+    # The merged summaries hold at most (tasks x capacity) rows; they are written to the
+    # checkpoint folder once so that the row total and the items come from the same pass.
+    merged = summaries.groupBy("item", "total").agg(F.sum("cnt").alias("cnt")).checkpoint()
+    n = merged.where("total").agg(F.sum("cnt")).first()[0] or 0
+    items = merged.where(~F.col("total"))
+    return (items.where(F.col("cnt") >= F.lit(n * min_share))
+            .select(F.col("item").alias(column), F.col("cnt").alias("estimate"), F.lit(n).alias("n")))

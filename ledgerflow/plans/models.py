@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from ledgerflow.operators.receipts import clean_receipts
 from ledgerflow.plans.enterprises import current_enterprises, parse_enterprises, tax_profile
+from ledgerflow.session import checkpoint_root
 from ledgerflow.sources.extracts import read_table
 
 PROFILE_FEATURES = ["level_1", "level_2", "level_3", "level_4", "level_5", "refund_share", "receipts"]
@@ -79,13 +80,14 @@ def daily_anomalies(clean: DataFrame, holdout_days: int = 60, min_days: int = 8)
     """
     daily = clean.groupBy("s_bookorgcode", "acct_date").agg(
         F.sum("amount").cast("double").alias("daily_total"), F.count("*").alias("receipts"))
-    daily = daily.withColumn("weekday", F.dayofweek("acct_date"))
-    last = daily.agg(F.max("acct_date").alias("_last")).withColumn("_k", F.lit(0))
-    # ``last`` is exactly one row, so broadcasting it is bounded.
-    dated = daily.withColumn("_k", F.lit(0)).join(F.broadcast(last), "_k")
-    cutoff = F.date_sub(F.col("_last"), holdout_days)
-    train = dated.where(F.col("acct_date") <= cutoff)
-    score = dated.where(F.col("acct_date") > cutoff)
+    # Daily totals (entities x days, far fewer than receipts) are written to the checkpoint
+    # folder once: the cut-off date and both halves are read from that copy.
+    checkpoint_root(clean.sparkSession)
+    daily = daily.withColumn("weekday", F.dayofweek("acct_date")).checkpoint()
+    last = daily.agg(F.max("acct_date")).first()[0]
+    cutoff = F.date_sub(F.lit(last).cast("date"), holdout_days)
+    train = daily.where(F.col("acct_date") <= cutoff)
+    score = daily.where(F.col("acct_date") > cutoff)
     base = train.groupBy("s_bookorgcode", "weekday").agg(
         F.count("*").alias("train_days"), F.avg("daily_total").alias("mean"),
         F.stddev_samp("daily_total").alias("sd")).where(F.col("train_days") >= min_days)
