@@ -1,12 +1,12 @@
 """Connected components of a large graph with DataFrame joins.
 
-Uses the alternating large-star / small-star rounds of Kiveris et al.,
-"Connected Components in MapReduce and Beyond" (SoCC 2014): every round is
-an aggregation and a join, the number of rounds grows with the logarithm of
-the component size rather than its diameter, and a long chain converges as
-surely as a star. Each round's edges are checkpointed to the shared
-checkpoint folder so lineage stays short and a lost executor recomputes one
-round only.
+Local contraction (Łącki, Mirrokni and Włodarczyk, "Connected Components at Scale
+via Local Contractions"): in every round each node merges into the neighbour, or
+itself, that comes first in a fresh random order. The number of nodes that still
+have links at least halves on average, so a chain of any length ends after a
+logarithmic number of rounds and a star after one. The rounds go on until no link
+is left. Each is written to the shared folder, which keeps lineage short and
+lets adaptive execution split the joins on a hot node.
 """
 
 from __future__ import annotations
@@ -14,54 +14,36 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ledgerflow.session import stored
 
-def _undirected(edges: DataFrame) -> DataFrame:
-    """Edges as (u, v) with u < v, self-loops and repeats removed."""
-    return (edges.select(F.least("src", "dst").alias("src"), F.greatest("src", "dst").alias("dst"))
-            .where(F.col("src") != F.col("dst")).distinct())
 
-
-def _both_ways(edges: DataFrame) -> DataFrame:
-    return edges.select(F.col("src").alias("u"), F.col("dst").alias("v")).unionByName(
-        edges.select(F.col("dst").alias("u"), F.col("src").alias("v")))
-
-
-def _large_star(edges: DataFrame) -> DataFrame:
-    """Link every larger neighbour of u to the smallest node of u's closed neighbourhood."""
-    nb = _both_ways(edges)
-    m = nb.groupBy("u").agg(F.least(F.min("v"), F.col("u")).alias("m"))
-    larger = nb.where(F.col("v") > F.col("u")).join(m, "u")
-    return _undirected(larger.select(F.col("v").alias("src"), F.col("m").alias("dst")))
-
-
-def _small_star(edges: DataFrame) -> DataFrame:
-    """Link u and its smaller neighbours to the smallest of them."""
-    nb = _both_ways(edges).where(F.col("v") < F.col("u"))
-    m = nb.groupBy("u").agg(F.min("v").alias("m"))
-    linked = nb.join(m, "u").select(F.col("v").alias("src"), F.col("m").alias("dst"))
-    own = m.select(F.col("u").alias("src"), F.col("m").alias("dst"))
-    return _undirected(linked.unionByName(own))
-
-
-def connected_components(edges: DataFrame, max_rounds: int = 100) -> DataFrame:
+def connected_components(edges: DataFrame) -> DataFrame:
     """Label every node of ``edges`` (columns src, dst) with the smallest node of its component.
 
-    Returns (node, component). Node values must be orderable; the label is the
-    minimum in that order. Runs until a round changes nothing.
+    Returns (node, component). Node values must be orderable; links to null are
+    ignored, and a node whose only link is to itself is its own component.
     """
-    current = _undirected(edges).checkpoint()
-    size = current.count()
-    for _ in range(max_rounds):
-        nxt = _small_star(_large_star(current)).checkpoint()
-        nxt_size = nxt.count()
-        # Both are sets: equal sizes plus one inclusion means nothing changed.
-        unchanged = nxt_size == size and nxt.exceptAll(current).limit(1).count() == 0
-        current, size = nxt, nxt_size
-        if unchanged:
-            break
-    else:
-        raise RuntimeError("connected components did not converge")
-    # At convergence every component is a star around its minimum node.
-    centers = current.select(F.col("src").alias("node"), F.col("src").alias("component"))
-    leaves = current.select(F.col("dst").alias("node"), F.col("src").alias("component"))
-    return leaves.unionByName(centers).groupBy("node").agg(F.min("component").alias("component"))
+    edges = edges.select("src", "dst").where("src is not null and dst is not null")
+    nodes = stored(edges.select(F.explode(F.array("src", "dst")).alias("node")).distinct())
+    least = nodes.select("node", F.col("node").alias("component"))  # smallest original node in each merged node
+    links = stored(edges.unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
+                   .where("src != dst").distinct())
+    rounds = []
+    while not links.isEmpty():
+        def first(node: str):
+            return F.struct(F.xxhash64(F.col(node), F.lit(len(rounds))).alias("place"), F.col(node).alias("node"))
+        merged = stored(links.groupBy("src").agg(F.min(first("dst")).alias("near")).select(
+            F.col("src").alias("node"), F.least("near", first("src"))["node"].alias("into")))
+        rounds.append((merged, least))
+        least = stored(merged.join(least, "node").groupBy("into").agg(F.min("component").alias("component"))
+                       .withColumnRenamed("into", "node"))
+        source = merged.select(F.col("node").alias("src"), F.col("into").alias("a"))
+        target = merged.select(F.col("node").alias("dst"), F.col("into").alias("b"))
+        links = stored(links.join(source, "src").join(target, "dst").where("a != b")
+                       .select(F.col("a").alias("src"), F.col("b").alias("dst")).distinct())
+    labels = least
+    for merged, own in reversed(rounds):  # hand the final labels back to the nodes that were merged
+        found = merged.join(labels.withColumnRenamed("node", "into"), "into").select("node", "component")
+        labels = stored(own.withColumnRenamed("component", "_own").join(found, "node", "left")
+                        .select("node", F.coalesce("component", "_own").alias("component")))
+    return labels

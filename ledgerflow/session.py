@@ -2,11 +2,10 @@
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job in this package is planned for: adaptive execution
 # re-plans joins from runtime sizes and splits skewed shuffle partitions.
@@ -53,28 +52,37 @@ def build_session(app_name: str = "ledgerflow", master: str | None = None,
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder the cluster names in ``spark.checkpoint.dir``.
 
-    When the setting is absent (a local test session) a private folder is
-    created and registered so that ``DataFrame.checkpoint`` works too.
+    Only a local session may go without that setting: it gets a private folder.
+    On a cluster the executors would not see each other's files there.
     """
+    context = spark.sparkContext
     root = spark.conf.get("spark.checkpoint.dir", None)
+    current = context._jsc.sc().getCheckpointDir()
+    if not root and current.isDefined():
+        root = current.get()
     if not root:
-        jdir = spark.sparkContext._jsc.sc().getCheckpointDir()
-        if jdir.isDefined():
-            root = jdir.get()
-    if not root:
+        if not context.master.startswith("local") or context.master.startswith("local-cluster"):
+            raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
         root = tempfile.mkdtemp(prefix="ledgerflow-")
-        spark.conf.set("spark.checkpoint.dir", root)
-    if not spark.sparkContext._jsc.sc().getCheckpointDir().isDefined():
-        spark.sparkContext.setCheckpointDir(root)
+    if not current.isDefined():
+        context.setCheckpointDir(root)
     return root.rstrip("/")
 
 
 def run_folder(spark: SparkSession, name: str) -> str:
-    """A new folder under the checkpoint root for one run of one job."""
-    path = f"{checkpoint_root(spark)}/ledgerflow/{name}-{uuid.uuid4().hex[:12]}"
-    if "://" not in path or path.startswith("file:"):
-        os.makedirs(path.replace("file:", "", 1), exist_ok=True)
-    return path
+    """The path of a new folder under the checkpoint root for one run of one job; its writer creates it."""
+    return f"{checkpoint_root(spark)}/ledgerflow/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def stored(df: DataFrame) -> DataFrame:
+    """``df`` computed once into a table in the shared folder, and read from there afterwards.
+
+    Unlike ``checkpoint()``, which computes its input a second time, and keeps the columns prunable.
+    """
+    spark = df.sparkSession
+    path = run_folder(spark, "stored")
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
 
 
 def run_database(spark: SparkSession, prefix: str = "ledger") -> str:
