@@ -8,16 +8,18 @@ which they must meet. Pairs that meet and have close signatures are confirmed on
 their full shingle sets.
 
 Large groups of near copies are never expanded into all pairs. Equal sets are
-merged first. A first pass confirms the nearest neighbours of every document and
-joins them into components; a second pass compares only what is still in different
-components. Keys with many documents are cut into blocks, and pairs of blocks are
-compared in separate tasks.
+merged first. Documents that meet and have close signatures form loose groups; then
+each document's full shingle set goes once to its loose group, where the exact
+similarities decide. Tasks return only enough links to join what belongs together.
+Groups with many documents are cut into blocks, and pairs of blocks are compared in
+separate tasks.
 """
 
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Iterator
+import math
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -30,12 +32,10 @@ from ledgerflow.operators.graph import connected_components
 from ledgerflow.session import stored
 
 WORDS, SIMILARITY = 5, 80  # shingle length; least similarity in per cent
-CHUNKS, WIDTH = 8, 5
-# Signatures under 16 differences always meet (one error a chunk). Most others meet as well, so pairs
-# up to this distance are confirmed: at 80% similarity, one pair in 100,000 lies beyond it.
-MAX_DISTANCE = 20
-NEAREST = 3
-BLOCK = 2048  # documents of one key compared in one piece
+CHUNKS, WIDTH, ERRORS = 8, 5, 1
+BLOCK = 2048  # documents of a group compared in one piece
+BLOCK_SHINGLES = 4_000_000  # and shingles
+_COLUMNS = 4096  # shingles compared at once
 
 _MULTIPLIERS = np.random.default_rng(7).integers(0, 2 ** 31, CHUNKS * WIDTH, dtype=np.uint32) * np.uint32(2) + np.uint32(1)
 _MIX = np.uint64(0x9E3779B97F4A7C15)
@@ -100,87 +100,113 @@ def _chunk_keys() -> Column:
     return F.array(*keys)
 
 
-def meeting_rows(signatures: DataFrame) -> DataFrame:
-    """Rows (key, side_a, side_b, block, node, signature) of every key that two or more nodes share.
+def max_distance(similarity: int) -> int:
+    """Signature distance that only one in 100,000 linked pairs exceeds: 4.5 standard deviations above the mean.
 
-    A key with more than ``BLOCK`` nodes is cut into blocks, and each pair of
-    blocks becomes a group of its own, so no group is larger than about two blocks.
+    Signatures up to ``CHUNKS * (ERRORS + 1) - 1`` apart always meet, and nearly all others up to this distance do.
     """
+    places, differ = CHUNKS * WIDTH, 1 - similarity / 100
+    return math.ceil(places * differ + 4.5 * math.sqrt(places * differ * (1 - differ)))
+
+
+def in_blocks(rows: DataFrame, group: str, blocks: Column) -> DataFrame:
+    """``rows`` with group columns (``group``, side_a, side_b) so that every pair of blocks of a group is one group."""
+    rows = rows.withColumn("blocks", blocks).withColumn("block", F.pmod(F.xxhash64("node"), F.col("blocks")))
+    rows = rows.withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
+    return (rows.withColumns({"side_a": F.least("block", "other"), "side_b": F.greatest("block", "other")})
+            .repartition(group, "side_a", "side_b").sortWithinPartitions(group, "side_a", "side_b", "node"))
+
+
+def _groups(batches: Iterator[pd.DataFrame], keys: list[str]) -> Iterator[pd.DataFrame]:
+    """The groups of two or more rows in batches that are sorted by ``keys``."""
+    rest: list[pd.DataFrame] = []
+    for batch in batches:
+        if not len(batch):
+            continue
+        values = batch[keys].to_numpy()
+        bounds = [0, *(np.flatnonzero((values[1:] != values[:-1]).any(axis=1)) + 1), len(batch)]
+        if rest and (rest[-1][keys].iloc[-1].to_numpy() != values[0]).any():
+            yield pd.concat(rest)
+            rest = []
+        for start, end in zip(bounds[:-2], bounds[1:-1]):
+            part = batch.iloc[start:end]
+            if rest:
+                part, rest = pd.concat([*rest, part]), []
+            if len(part) > 1:
+                yield part
+        rest.append(batch.iloc[bounds[-2]:])
+    if rest:
+        yield pd.concat(rest)
+
+
+def _joined(nodes: np.ndarray, near: np.ndarray) -> Iterator[tuple[int, int]]:
+    """Links (first, other) that join the nodes which ``near``, a symmetric matrix of truth values, connects."""
+    left = near.any(axis=1)
+    for seed in range(len(nodes)):
+        if left[seed]:
+            left[seed], edge = False, np.array([seed])
+            while len(edge):
+                edge = np.flatnonzero(near[edge].any(axis=0) & left)
+                left[edge] = False
+                yield from ((int(nodes[seed]), int(nodes[i])) for i in edge)
+
+
+def _sides(group: pd.DataFrame) -> np.ndarray:
+    """Which pairs of rows belong to this group: all within one block, or those between its two blocks."""
+    if group["side_a"].iat[0] == group["side_b"].iat[0]:
+        return ~np.eye(len(group), dtype=bool)
+    block = group["block"].to_numpy()
+    return block[:, None] != block[None, :]
+
+
+def _close_signatures(group: pd.DataFrame, most: int) -> np.ndarray:
+    codes = np.frombuffer(b"".join(group["signature"]), np.uint8).reshape(len(group), -1)
+    near = np.zeros((len(group),) * 2, bool)
+    step = max(1, 4_000_000 // codes.size)
+    for start in range(0, len(group), step):
+        near[start:start + step] = (codes[start:start + step, None] != codes[None]).sum(axis=2, dtype=np.uint8) <= most
+    return near & _sides(group)
+
+
+def _similar_sets(group: pd.DataFrame, similarity: int) -> np.ndarray:
+    sets = [np.frombuffer(s, np.uint64) for s in group["shingles"]]
+    sizes = np.array([len(s) for s in sets])
+    _, column, uses = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
+    row, shared = np.repeat(np.arange(len(sets)), sizes), uses[column] > 1
+    place = np.cumsum(uses > 1) - 1  # only shingles that two sets have can count
+    row, column = row[shared], place[column[shared]]
+    order = np.argsort(column, kind="stable")
+    row, column = row[order], column[order]
+    common = np.zeros((len(sets),) * 2, np.float32)
+    for start in range(0, int(place[-1]) + 1, _COLUMNS):
+        part = slice(*np.searchsorted(column, (start, start + _COLUMNS)))
+        has = np.zeros((len(sets), min(_COLUMNS, int(place[-1]) + 1 - start)), np.float32)
+        has[row[part], column[part] - start] = 1
+        common += has @ has.T
+    return (common * 100 >= (sizes[:, None] + sizes[None] - common) * similarity) & _sides(group)
+
+
+def _links(rows: DataFrame, group: str, compare: Callable[[pd.DataFrame, int], np.ndarray], bound: int) -> DataFrame:
+    """Links (src, dst) that join the nodes of each group which ``compare`` finds near."""
+    def search(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        found: list[tuple[int, int]] = []
+        for part in _groups(batches, [group, "side_a", "side_b"]):
+            if len(part) > 1:
+                found += _joined(part["node"].to_numpy(), compare(part, bound))
+            if len(found) > 50_000:
+                yield pd.DataFrame(found, columns=["src", "dst"]).drop_duplicates()
+                found = []
+        yield pd.DataFrame(found, columns=["src", "dst"]).drop_duplicates()
+    return rows.mapInPandas(search, "src long, dst long")
+
+
+def loose_groups(signatures: DataFrame, similarity: int) -> DataFrame:
+    """(node, component) of the nodes that meet others with a close signature."""
     keyed = signatures.select("node", "signature", F.explode(_chunk_keys()).alias("key"))
     sizes = stored(keyed.groupBy("key").agg(F.count("*").alias("group_size")).filter("group_size > 1"))
-    n_rows = signatures.count() * CHUNKS * WIDTH
-    rows = join_facts(keyed, sizes, "key", n_rows).withColumn("blocks", F.expr(f"(group_size - 1) div {BLOCK} + 1"))
-    rows = rows.withColumn("block", F.pmod(F.xxhash64("node"), F.col("blocks")))
-    rows = rows.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-    return stored(rows.select("key", F.least("block", "other").alias("side_a"), F.greatest("block", "other").alias("side_b"),
-                              "block", "node", "signature"))
-
-
-def _group_pairs(group: pd.DataFrame, nearest: bool) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Pairs of one group with close signatures: each node's nearest one, or all between different components."""
-    codes = np.frombuffer(b"".join(group["signature"]), np.uint8).reshape(len(group), -1)
-    block, label = group["block"].to_numpy(), group["component"].to_numpy()
-    left = np.flatnonzero(block == group["side_a"].iat[0])
-    right = left if group["side_a"].iat[0] == group["side_b"].iat[0] else np.flatnonzero(block == group["side_b"].iat[0])
-    found = []
-    step = max(1, 2_000_000 // max(1, len(right) * codes.shape[1]))
-    for start in range(0, len(left), step):
-        rows = left[start:start + step]
-        distance = (codes[rows][:, None, :] != codes[right][None, :, :]).sum(axis=2, dtype=np.uint8)
-        distance[label[rows][:, None] == label[right][None, :]] = 255
-        if nearest and len(right):
-            best = distance.argmin(axis=1)
-            a, b = np.arange(len(rows)), best
-            keep = distance[a, b] <= MAX_DISTANCE
-            a, b = a[keep], b[keep]
-        else:
-            a, b = np.nonzero(distance <= MAX_DISTANCE)
-        found.append((rows[a], right[b], distance[a, b]))
-    a, b, distance = (np.concatenate(x) for x in zip(*found)) if found else (np.empty(0, int),) * 3
-    return a, b, distance
-
-
-def close_pairs(rows: DataFrame, nearest: bool) -> DataFrame:
-    """Pairs (a, b, distance) of nodes that share a key, have close signatures and differ in ``component``."""
-    def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        group_key, rest = ["key", "side_a", "side_b"], None
-
-        def pairs(frame: pd.DataFrame) -> Iterator[pd.DataFrame]:
-            node = frame["node"].to_numpy()
-            change = np.flatnonzero((frame[group_key].to_numpy()[1:] != frame[group_key].to_numpy()[:-1]).any(axis=1)) + 1
-            bounds = np.concatenate(([0], change, [len(frame)]))
-            out = [[], [], []]
-            for start, end in zip(bounds[:-1], bounds[1:]):
-                if end - start > 1:
-                    a, b, distance = _group_pairs(frame.iloc[start:end], nearest)
-                    for values, more in zip(out, (node[start + a], node[start + b], distance)):
-                        values.append(more)
-            if out[0]:
-                a, b, distance = map(np.concatenate, out)
-                yield pd.DataFrame({"a": a, "b": b, "distance": distance.astype("int32")}).drop_duplicates()
-
-        for batch in batches:
-            frame = batch if rest is None else pd.concat([rest, batch], ignore_index=True)
-            last = (frame[group_key] == frame[group_key].iloc[-1]).all(axis=1).to_numpy()
-            cut = len(frame) - int(last[::-1].argmin() or len(frame)) if not last.all() else 0
-            rest = frame.iloc[cut:].reset_index(drop=True)
-            if cut:
-                yield from pairs(frame.iloc[:cut])
-        if rest is not None:
-            yield from pairs(rest)
-
-    sorted_rows = (rows.repartition("key", "side_a", "side_b")
-                   .sortWithinPartitions("key", "side_a", "side_b", "node"))
-    return sorted_rows.mapInPandas(compare, "a long, b long, distance int")
-
-
-def confirm(pairs: DataFrame, sets: DataFrame, similarity: int) -> DataFrame:
-    """The pairs whose shingle sets share at least ``similarity`` per cent of their union, as (src, dst)."""
-    both = (pairs.join(sets.select(F.col("node").alias("a"), F.col("shingles").alias("set_a")), "a")
-            .join(sets.select(F.col("node").alias("b"), F.col("shingles").alias("set_b")), "b"))
-    shared = F.size(F.array_intersect("set_a", "set_b"))
-    union = F.size("set_a") + F.size("set_b") - shared
-    return both.filter(shared * 100 >= union * similarity).select(F.col("a").alias("src"), F.col("b").alias("dst"))
+    met = join_facts(keyed, sizes, "key", signatures.count() * CHUNKS * WIDTH)
+    rows = in_blocks(met, "key", F.expr(f"(group_size - 1) div {BLOCK} + 1"))
+    return connected_components(stored(_links(rows, "key", _close_signatures, max_distance(similarity)).distinct()))
 
 
 def near_copies(docs: DataFrame, words: int = WORDS, similarity: int = SIMILARITY) -> DataFrame:
@@ -192,32 +218,22 @@ def near_copies(docs: DataFrame, words: int = WORDS, similarity: int = SIMILARIT
     Rows repeated with their id get equal results; a row without an id stays and
     has no component. Reads ``doc_id`` and ``text``; an empty table gives none.
     """
-    @F.pandas_udf("array<long>")
+    @F.pandas_udf("binary")
     def shingles(texts: pd.Series) -> pd.Series:
-        return pd.Series([shingle_set(value, words).view(np.int64) for value in texts])
+        return pd.Series([shingle_set(value, words).tobytes() for value in texts], dtype=object)
 
     facts = stored(docs.select("doc_id", shingle_facts(F.col("text"), words).alias("f")).select("doc_id", "f.*"))
     classes = stored(facts.filter("doc_id is not null and same_set is not null").groupBy("same_set").agg(
-        F.min("doc_id").alias("node"), F.count("*").alias("group_size"), F.first("signature").alias("signature")))
-    rows = meeting_rows(classes.select("node", "signature"))
-    nearest = (close_pairs(rows.withColumn("component", F.col("node")), nearest=True)
-               .select("a", F.struct("distance", "b").alias("near")).groupBy("a")
-               .agg(F.slice(F.array_sort(F.collect_set("near")), 1, NEAREST).alias("near"))
-               .select("a", F.explode("near.b").alias("b"))
-               .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
-    nearest = stored(nearest)
-    met = nearest.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
-    sets = stored(docs.select("doc_id", "text").join(met, "doc_id", "left_semi").dropDuplicates(["doc_id"])
-                  .select(F.col("doc_id").alias("node"), shingles("text").alias("shingles")))
-    links = stored(confirm(nearest, sets, similarity))
+        F.min("doc_id").alias("node"), F.count("*").alias("group_size"), F.first("signature").alias("signature"),
+        F.first("n_shingles").alias("n_shingles")))
+    loose = loose_groups(classes.select("node", "signature"), similarity)
+    sizes = classes.join(loose, "node").groupBy("component").agg(
+        F.expr(f"greatest((count(*) - 1) div {BLOCK}, sum(n_shingles) div {BLOCK_SHINGLES}) + 1").alias("blocks"))
+    members = stored(loose.join(sizes, "component"))
+    sets = (docs.select(F.col("doc_id").alias("node"), "text").join(members, "node").dropDuplicates(["node"])
+            .select("component", "node", "blocks", shingles("text").alias("shingles")))
+    links = stored(_links(in_blocks(sets, "component", F.col("blocks")), "component", _similar_sets, similarity))
     labels = connected_components(links)
-    labelled = rows.join(labels, "node", "left").withColumn("component", F.coalesce("component", "node"))
-    rest = stored(close_pairs(labelled, nearest=False)
-                  .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
-                  .join(nearest, ["a", "b"], "left_anti"))
-    more = stored(confirm(rest, sets, similarity))
-    if not more.isEmpty():
-        labels = connected_components(labels.select(F.col("node").alias("src"), F.col("component").alias("dst")).unionByName(more))
     merged = stored(classes.join(labels, "node", "left").select(
         "same_set", "group_size", F.coalesce("component", "node").alias("component_id")))
     linked = facts.filter("doc_id is not null and same_set is not null").select("doc_id", "n_shingles", "same_set")
