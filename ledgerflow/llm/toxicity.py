@@ -27,7 +27,9 @@ SAMPLE_DOCUMENTS = 3000  # labelled documents the network may be trained on
 WINDOW, STRIDE = 24, 16  # words
 HIDDEN, FEATURES = 6, 5
 THRESHOLD = 0.3
-STEPS, BATCH, RATE = 500, 64, 0.01
+PRIOR = 4  # added to the variance of a count: what a few texts say weighs little
+DECAY = 0.02  # of the weights, for each unit of the learning rate
+STEPS, BATCH, RATE = 500, 128, 0.01
 _AT_ONCE = 8192  # windows scored together
 
 
@@ -53,7 +55,7 @@ class Network:
         toxic, n = counts.get(key, (0, 0))
         if own is not None:
             toxic, n = toxic - own, n - 1
-        z = (toxic - n * self.share) / math.sqrt(n * self.share * (1 - self.share) + 1)
+        z = (toxic - n * self.share) / math.sqrt(n * self.share * (1 - self.share) + PRIOR)
         return math.copysign(math.log1p(abs(z)), z)
 
     def __post_init__(self) -> None:
@@ -194,14 +196,14 @@ def train(texts: list[str], labels: list[int]) -> Network | None:
             chosen[label].append((inputs[:, i], mask[:, i]))
     moments = {name: (np.zeros(shape, np.float32), np.zeros(shape, np.float32)) for name, shape in shapes.items()}
     for step in range(STEPS):
-        picked = [(*group[i], label) for label, (group, n) in enumerate(zip(chosen, (BATCH * 7 // 8, BATCH // 8)))
+        picked = [(*group[i], label) for label, (group, n) in enumerate(zip(chosen, (BATCH * 15 // 16, BATCH // 16)))
                   for i in rng.integers(len(group), size=n)]
         inputs, mask = (np.stack([x[k] for x in picked], axis=1) for k in (0, 1))
         for name, grad in _step(inputs, mask, np.array([x[2] for x in picked], np.float32), weights).items():
             mean, square = moments[name]
             mean += 0.1 * (grad - mean)
             square += 0.01 * (grad ** 2 - square)
-            weights[name] -= RATE * (mean / (1 - 0.9 ** (step + 1))) / (np.sqrt(square / (1 - 0.99 ** (step + 1))) + 1e-6)
+            weights[name] -= RATE * DECAY * weights[name] + RATE * (mean / (1 - 0.9 ** (step + 1))) / (np.sqrt(square / (1 - 0.99 ** (step + 1))) + 1e-6)
     return network
 
 
