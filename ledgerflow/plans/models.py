@@ -76,7 +76,9 @@ def daily_anomalies(clean: DataFrame, holdout_days: int = 60, min_days: int = 8)
 
     Days before the last ``holdout_days`` of the data train a per-entity,
     per-weekday mean and standard deviation of daily totals; later days get
-    z = (total - mean) / sd and a flag when |z| > 3.
+    z = (total - mean) / sd and a flag when |z| > 3. An entity with fewer than
+    ``min_days`` earlier days of that weekday can't be judged: its days are
+    returned with ``has_history`` false and no score, as a new payer deserves a look.
     """
     daily = clean.groupBy("s_bookorgcode", "acct_date").agg(
         F.sum("amount").cast("double").alias("daily_total"), F.count("*").alias("receipts"))
@@ -90,11 +92,12 @@ def daily_anomalies(clean: DataFrame, holdout_days: int = 60, min_days: int = 8)
     score = daily.where(F.col("acct_date") > cutoff)
     base = train.groupBy("s_bookorgcode", "weekday").agg(
         F.count("*").alias("train_days"), F.avg("daily_total").alias("mean"),
-        F.stddev_samp("daily_total").alias("sd")).where(F.col("train_days") >= min_days)
-    scored = score.join(base, ["s_bookorgcode", "weekday"])
-    z = F.when(F.col("sd") > 0, (F.col("daily_total") - F.col("mean")) / F.col("sd"))
+        F.stddev_samp("daily_total").alias("sd"))
+    scored = (score.join(base, ["s_bookorgcode", "weekday"], "left").fillna(0, ["train_days"])
+              .withColumn("has_history", F.col("train_days") >= min_days))
+    z = F.when(F.col("has_history") & (F.col("sd") > 0), (F.col("daily_total") - F.col("mean")) / F.col("sd"))
     return scored.select("s_bookorgcode", "acct_date", "weekday", "daily_total", "receipts", "train_days",
-                         "mean", "sd", z.alias("z"), (F.abs(z) > 3).alias("anomalous"))
+                         "mean", "sd", "has_history", z.alias("z"), (F.abs(z) > 3).alias("anomalous"))
 
 
 def _clean(spark: SparkSession, base: str) -> DataFrame:

@@ -141,14 +141,24 @@ def distinct_enterprises_approx(clean: DataFrame, rsd: float = 0.02) -> DataFram
 def amount_quantiles(clean: DataFrame, accuracy: int = 10000) -> DataFrame:
     """Approximate median, p90 and p99 of amounts per budget level (rank error about 1/accuracy)."""
     q = F.percentile_approx("amount", [0.5, 0.9, 0.99], accuracy)
-    agg = clean.groupBy("s_bdglevel").agg(F.count("*").alias("n"), q.alias("q"))
-    return agg.select("s_bdglevel", "n", *[F.col("q")[i].cast("decimal(22,2)").alias(name)
-                                         for i, name in enumerate(["p50", "p90", "p99"])])
+    estimates = clean.groupBy("s_bdglevel").agg(F.count("*").alias("n"), q.cast("array<double>").alias("q"))
+    # The estimate is kept as a double, which large amounts don't fit exactly: return the amount it stands for.
+    amount = F.col("amount").cast("double")
+    return clean.join(estimates, "s_bdglevel").groupBy("s_bdglevel").agg(
+        F.first("n").alias("n"), *[F.min(F.when(amount >= F.col("q")[i], F.col("amount"))).cast("decimal(22,2)").alias(name)
+                                   for i, name in enumerate(["p50", "p90", "p99"])])
 
 
 def stratified_sample(clean: DataFrame, fraction: float = 0.01, seed: int = 7) -> DataFrame:
-    """Each receipt kept independently with probability ``fraction`` (the same in every treasury)."""
-    kept = clean.where(F.rand(seed) < fraction)
+    """Each receipt kept independently with probability ``fraction`` (the same in every treasury).
+
+    A hash of the seed and the line's file, number and copy decides, so a seed
+    gives the same sample however the data is partitioned.
+    """
+    copy = F.row_number().over(Window.partitionBy("file_name", "line_no").orderBy("s_payeetrecode", "amount"))
+    place = F.pmod(F.xxhash64(F.lit(seed), "file_name", "line_no", copy), F.lit(10 ** 9))
+    narrow = clean.select("file_name", "line_no", "s_payeetrecode", "amount").withColumn("place", place)
+    kept = narrow.where(F.col("place") < fraction * 10 ** 9)
     return kept.select("file_name", "line_no", "s_payeetrecode", "amount")
 
 

@@ -36,7 +36,12 @@ def replace_table(spark: SparkSession, df: DataFrame, table: str, database: str
     its place, so a failure while computing ``df`` leaves the old table intact.
     (The drop-and-rename swap itself is not atomic.)
     """
-    target = qualified(table, database)
+    return swap_table(spark, stage_table(spark, df, table, database, partition_by), table, database)
+
+
+def stage_table(spark: SparkSession, df: DataFrame, table: str, database: str | None = None,
+                partition_by: list[str] | None = None) -> str:
+    """Write ``df`` to a new staging table beside ``table`` and return its name; a failed write leaves nothing."""
     staging = qualified(f"{table}__staging_{uuid.uuid4().hex[:10]}", database)
     writer = df.write.format("parquet").mode("errorifexists")
     if partition_by:
@@ -46,6 +51,12 @@ def replace_table(spark: SparkSession, df: DataFrame, table: str, database: str
     except Exception:
         drop_table(spark, staging)
         raise
+    return staging
+
+
+def swap_table(spark: SparkSession, staging: str, table: str, database: str | None = None) -> DataFrame:
+    """Put a staging table in the place of ``table``."""
+    target = qualified(table, database)
     drop_table(spark, target)
     spark.sql("ALTER TABLE IDENTIFIER(:s) RENAME TO IDENTIFIER(:t)", args={"s": staging, "t": target})
     return spark.table(target)
@@ -101,8 +112,8 @@ def overwrite_partitions(spark: SparkSession, df: DataFrame, table: str, partiti
     """
     target = qualified(table, database)
     cols = [c for c in df.columns if c != partition_column] + [partition_column]
-    # One shuffle by the partition value gives each partition folder few files instead of one per task.
-    ordered = df.select(*cols).repartition(partition_column)
+    # Rows of one value go to few tasks, and a value with many rows is split.
+    ordered = df.select(*cols).hint("rebalance", partition_column)
     if not spark.catalog.tableExists(target):
         ordered.write.format("parquet").partitionBy(partition_column).saveAsTable(target)
         return

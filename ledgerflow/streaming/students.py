@@ -132,62 +132,32 @@ def student_stream_load(spark: SparkSession, messages: DataFrame, url: str, tabl
     return run(start(writer, trigger, checkpoint), trigger is None)
 
 
-# Columns of the table that records which batches a replay-safe load has written.
-BATCH_LEDGER_COLUMNS = [("query_name", "VARCHAR(128)"), ("batch_id", "BIGINT")]
+def replay_safe_writer(url: str, table: str, properties: dict | None = None) -> Callable[[DataFrame, int], None]:
+    """Per batch: stage the good rows, then insert those whose message isn't stored yet, in one statement.
 
-
-def replay_safe_writer(url: str, table: str, ledger_table: str, query_name: str,
-                       properties: dict | None = None) -> Callable[[DataFrame, int], None]:
-    """Per batch: stage the good rows, then insert them and record the batch in one transaction.
-
-    A batch already recorded for ``query_name`` is skipped, so replays and
-    restarts never write a message twice. Rows move in parallel into the
-    staging table; only the final INSERT ... SELECT runs on the driver's connection.
+    A message is known by its topic, partition and offset, which are stored with
+    its row. So replays, restarts and even a new checkpoint, which numbers its
+    batches from the start, write every message once.
     """
     def write(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        if batch_recorded(spark, url, ledger_table, query_name, batch_id, properties):
-            return
         good = parse_students(batch).select(
             F.col("topic").alias("msg_topic"), F.col("partition").alias("msg_partition"),
             F.col("offset").alias("msg_offset"), "id", "name", "gender", "age")
-        staged = jdbc_sink.stage(good, url, jdbc_sink.staging_name(table), properties,
-                                 column_types="msg_topic VARCHAR(255)")
-        cols = ", ".join(f'"{c}"' for c in good.columns)
+        staged = jdbc_sink.stage(good.dropDuplicates(["msg_topic", "msg_partition", "msg_offset"]), url,
+                                 jdbc_sink.staging_name(table), properties, column_types="msg_topic VARCHAR(255)")
+        quote = jdbc_sink.identifier_quote(spark, url)
+        names = [f"{quote}{c}{quote}" for c in good.columns]
+        same = " AND ".join(f"t.{c} = s.{c}" for c in names[:3])
         try:
-            with jdbc_sink.connection(spark, url, properties) as conn:
-                if not _recorded(conn, ledger_table, query_name, batch_id):
-                    insert = conn.prepareStatement(f"INSERT INTO {table} ({cols}) SELECT {cols} FROM {staged}")
-                    insert.executeUpdate()
-                    insert.close()
-                    mark = conn.prepareStatement(f'INSERT INTO {ledger_table} ("query_name", "batch_id") VALUES (?, ?)')
-                    mark.setString(1, query_name)
-                    mark.setLong(2, batch_id)
-                    mark.executeUpdate()
-                    mark.close()
+            jdbc_sink.execute(spark, url, [
+                f"INSERT INTO {table} ({', '.join(names)}) SELECT {', '.join(f's.{c}' for c in names)} FROM {staged} s "
+                f"WHERE NOT EXISTS (SELECT 1 FROM {table} t WHERE {same})"], properties)
         finally:
             jdbc_sink.execute(spark, url, [f"DROP TABLE {staged}"], properties)
     return write
 
 
-def _recorded(conn, ledger_table: str, query_name: str, batch_id: int) -> bool:
-    check = conn.prepareStatement(f'SELECT COUNT(*) FROM {ledger_table} WHERE "query_name" = ? AND "batch_id" = ?')
-    check.setString(1, query_name)
-    check.setLong(2, batch_id)
-    rs = check.executeQuery()
-    rs.next()
-    seen = rs.getLong(1) > 0
-    check.close()
-    return seen
-
-
-def batch_recorded(spark: SparkSession, url: str, ledger_table: str, query_name: str, batch_id: int,
-                   properties: dict | None = None) -> bool:
-    """Whether the ledger already holds this query's batch."""
-    with jdbc_sink.connection(spark, url, properties) as conn:
-        return _recorded(conn, ledger_table, query_name, batch_id)
-
-
 def upsert_writer(url: str, table: str, versions_table: str,
                   properties: dict | None = None) -> Callable[[DataFrame, int], None]:
     """Per batch: the latest message per id is merged into the table in one transaction.
