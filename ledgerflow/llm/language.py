@@ -16,11 +16,12 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerflow.llm.rows import documents
+from ledgerflow.llm.rows import documents, small_batches
 
 SAMPLE_DOCUMENTS = 60  # labelled documents per language the automata may be built from
 SAMPLE_CHARS = 30_000  # and characters of their text per language
 PIECE = 1024  # texts are parsed in pieces of this many characters, all of them
+TEXTS = 1000  # texts parsed together; bounds a task's memory
 UNKNOWN = "und"
 _LETTER = re.compile(r"[^\W\d_]")
 _OTHER = 0  # code of every character that no sample has
@@ -64,7 +65,7 @@ def phrase_table(codes: list[int], n_codes: int) -> np.ndarray:
     return table.ravel()
 
 
-@lru_cache(maxsize=2)
+@lru_cache(maxsize=1)
 def _tables(samples: tuple[tuple[str, str], ...]) -> tuple[np.ndarray, list[np.ndarray]]:
     alphabet = sorted({c for _, text in samples for c in text})
     code_of = np.zeros(0x110000, np.uint16)
@@ -113,6 +114,7 @@ def language_samples(labelled: DataFrame) -> tuple[tuple[str, str], ...]:
     Rows are taken in the order of a hash of their text. The result goes to the
     tasks, and its size doesn't depend on the number of rows.
     """
+    small_batches(labelled.sparkSession)
     usable = labelled.filter("lang is not null and text is not null").select("lang", "text", F.xxhash64("text").alias("place"))
     bounds = usable.groupBy("lang").agg(F.count("*").alias("n"))
     # Three times the wanted share of each language's rows, then exactly the first ones.
@@ -140,7 +142,8 @@ def predict_language(text: Column, samples: tuple[tuple[str, str], ...]) -> Colu
         values = [_prepared(t) if isinstance(t, str) and _LETTER.search(t) else "" for t in texts]
         if not samples:
             return pd.DataFrame({"lang_pred": [UNKNOWN] * len(values), "score": [0.0] * len(values)})
-        counts = count_phrases(values, samples)
+        counts = np.concatenate([count_phrases(values[i:i + TEXTS], samples) for i in range(0, len(values), TEXTS)]
+                                or [np.zeros((0, len(samples)), np.int64)])
         names = np.array([name for name, _ in samples], dtype=object)
         ranked = np.sort(counts, axis=1)
         second = ranked[:, 1] if len(samples) > 1 else ranked[:, 0] * 2

@@ -17,7 +17,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerflow.llm.rows import documents
+from ledgerflow.llm.rows import documents, small_batches
 from ledgerflow.llm.words import plain_words
 
 ERROR_RATE = 0.05  # edits allowed per character of an item
@@ -134,6 +134,7 @@ def _search(items: tuple[tuple[int, str], ...]):
 
 def leaked_items(text: Column, benchmark: DataFrame) -> Column:
     """Array of structs (item_id, distance): the test items that a text holds."""
+    small_batches(benchmark.sparkSession)
     found = [_search(block)(text) for block in item_blocks(benchmark)]
     return F.concat(*found) if found else F.array().cast("array<struct<item_id:long,distance:int>>")
 

@@ -27,14 +27,14 @@ import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerflow.llm.rows import documents, join_facts
+from ledgerflow.llm.rows import documents, join_facts, small_batches
 from ledgerflow.operators.graph import connected_components
 from ledgerflow.session import stored
 
 WORDS, SIMILARITY = 5, 80  # shingle length; least similarity in per cent
 CHUNKS, WIDTH, ERRORS = 8, 5, 1
-BLOCK = 2048  # documents of a group compared in one piece
-BLOCK_SHINGLES = 4_000_000  # and shingles
+BLOCK = 1024  # documents of a group compared in one piece
+BLOCK_SHINGLES = 1_000_000  # and shingles
 _COLUMNS = 4096  # shingles compared at once
 
 _MULTIPLIERS = np.random.default_rng(7).integers(0, 2 ** 31, CHUNKS * WIDTH, dtype=np.uint32) * np.uint32(2) + np.uint32(1)
@@ -43,7 +43,7 @@ _MIX = np.uint64(0x9E3779B97F4A7C15)
 
 class _WordHashes(dict):
     def __missing__(self, word: bytes) -> int:
-        if len(self) > 1_000_000:
+        if len(self) > 200_000:
             self.clear()
         value = self[word] = xxhash.xxh64_intdigest(word)
         return value
@@ -218,6 +218,8 @@ def near_copies(docs: DataFrame, words: int = WORDS, similarity: int = SIMILARIT
     Rows repeated with their id get equal results; a row without an id stays and
     has no component. Reads ``doc_id`` and ``text``; an empty table gives none.
     """
+    small_batches(docs.sparkSession)
+
     @F.pandas_udf("binary")
     def shingles(texts: pd.Series) -> pd.Series:
         return pd.Series([shingle_set(value, words).tobytes() for value in texts], dtype=object)

@@ -9,6 +9,13 @@ from pyspark.sql import functions as F
 HOT_SHARE = 1000
 
 
+def small_batches(spark: SparkSession) -> None:
+    """Hand texts to Python in batches of 1,000 rows unless the session says otherwise; 10,000 long ones fill a worker."""
+    key = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    if spark.conf.get(key, None) is None:
+        spark.conf.set(key, "1000")
+
+
 def documents(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/documents.parquet")
 

@@ -19,7 +19,7 @@ import tiktoken
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerflow.llm.rows import documents
+from ledgerflow.llm.rows import documents, small_batches
 
 RANKS_FILE = "byte_bpe_multi_50k.tiktoken"
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -38,7 +38,7 @@ class Codec(dict):
         self.bytes_of = {rank: token for token, rank in ranks.items()}
 
     def __missing__(self, piece: str) -> bytes:
-        if len(self) > 500_000:
+        if len(self) > 150_000:
             self.clear()
         ids = np.array(self.encoding.encode_ordinary(piece), "<u4").tobytes()
         if len(piece) < 100:
@@ -52,7 +52,7 @@ class Codec(dict):
         return b"".join(map(self.bytes_of.__getitem__, np.frombuffer(ids, "<u4").tolist()))
 
 
-@lru_cache(maxsize=2)
+@lru_cache(maxsize=1)
 def codec(ranks_file: bytes) -> Codec:
     return Codec(ranks_file)
 
@@ -97,6 +97,7 @@ def encode_texts(docs: DataFrame, ranks_file: bytes) -> DataFrame:
     Special tokens in a text are ordinary text. Null counts as empty and has no
     ids. Repeated rows give repeated results, an empty table gives none.
     """
+    small_batches(docs.sparkSession)
     shared = docs.sparkSession.sparkContext.broadcast(ranks_file)
 
     @F.pandas_udf("binary")

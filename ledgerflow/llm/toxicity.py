@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerflow.llm.near import WIDTH, shingle_set, signature
-from ledgerflow.llm.rows import documents
+from ledgerflow.llm.rows import documents, small_batches
 from ledgerflow.llm.words import plain_words
 
 SAMPLE_DOCUMENTS = 3000  # labelled documents the network may be trained on
@@ -31,6 +31,7 @@ PRIOR = 4  # added to the variance of a count: what a few texts say weighs littl
 DECAY = 0.02  # of the weights, for each unit of the learning rate
 STEPS, BATCH, RATE = 500, 128, 0.01
 _AT_ONCE = 8192  # windows scored together
+_TEXTS = 1000  # texts cut into windows together; bounds a task's memory
 
 
 def _grams(word: str) -> list[str]:
@@ -229,7 +230,7 @@ class Scorer(dict):
 
     def scores(self, texts: list[str | None]) -> np.ndarray:
         """The worst window's probability for each text; a text without words scores 0."""
-        if len(self) > 500_000:
+        if len(self) > 200_000:
             self.clear()
             self.inputs = self.inputs[:1]
         rows, owner = [], []
@@ -255,7 +256,7 @@ class Scorer(dict):
         return np.clip(worst, 0, 1)
 
 
-@lru_cache(maxsize=2)
+@lru_cache(maxsize=1)
 def _scorer(network: Network) -> Scorer:
     return Scorer(network)
 
@@ -264,11 +265,14 @@ def toxicity_score(text: Column, network: Network | None, spark: SparkSession) -
     """Score of a text column, 0 to 1; 0 for texts without words, and everywhere if there was nothing to learn from."""
     if network is None:
         return F.lit(0.0)
+    small_batches(spark)
     shared = spark.sparkContext.broadcast(network)
 
     @F.pandas_udf("double")
     def score(texts: pd.Series) -> pd.Series:
-        return pd.Series(_scorer(shared.value).scores(list(texts)), dtype="float64")
+        scorer = _scorer(shared.value)
+        parts = [scorer.scores(list(texts[i:i + _TEXTS])) for i in range(0, len(texts), _TEXTS)]
+        return pd.Series(np.concatenate(parts) if parts else [], dtype="float64")
     return score(text)
 
 
