@@ -1,5 +1,7 @@
-"""Command line: run one job over an extract folder, or start the student feed load.
+"""Command line: load extracts into named tables, run one job over an extract folder, or load the student feed.
 
+    python -m ledgerflow load /data/extracts ledger --catalog /shared/catalog
+    python -m ledgerflow show ledger.tp_taxreceipt_collect --catalog /shared/catalog
     python -m ledgerflow job plans.receipts:receipt_daily_totals /data/extracts --out /data/reports/daily
     python -m ledgerflow stream-students --servers broker:9092 --topics student-feed,student-feed-retry \\
         --url jdbc:mysql://db/school --table student --checkpoint /shared/checkpoints/students
@@ -13,6 +15,19 @@ import importlib
 from ledgerflow.session import build_session
 
 
+def load_tables(args: argparse.Namespace) -> None:
+    """Load the four extracts into a database that later runs find by its name."""
+    from ledgerflow.plans.loads import load_all_extracts
+    spark = build_session("ledgerflow load", catalog_dir=args.catalog)
+    load_all_extracts(spark, args.base, args.database).show(truncate=False)
+
+
+def show_table(args: argparse.Namespace) -> None:
+    """Print the first rows of a stored table."""
+    from ledgerflow.sinks.catalog import show_preview, table_query
+    show_preview(table_query(build_session("ledgerflow show", catalog_dir=args.catalog), args.table))
+
+
 def run_job(args: argparse.Namespace) -> None:
     """Run one job of (spark, base) and write or show its result."""
     module_name, func_name = args.job.split(":")
@@ -41,6 +56,15 @@ def main() -> None:
     """Parse the command line and run the chosen command."""
     parser = argparse.ArgumentParser(prog="ledgerflow")
     sub = parser.add_subparsers(dest="command", required=True)
+    load = sub.add_parser("load", help="load the four extracts into a named database")
+    load.add_argument("base", help="folder holding the extract tables")
+    load.add_argument("database", help="database to create or reload")
+    load.set_defaults(func=load_tables)
+    show = sub.add_parser("show", help="print the first rows of a stored table")
+    show.add_argument("table", help="database.table")
+    show.set_defaults(func=show_table)
+    for command in (load, show):
+        command.add_argument("--catalog", help="folder of a lasting catalog; a cluster's own metastore needs none")
     job = sub.add_parser("job", help="run a job of (spark, base) and write or show its result")
     job.add_argument("job", help="module:function under ledgerflow, e.g. plans.receipts:receipt_daily_totals")
     job.add_argument("base", help="folder holding the extract tables")

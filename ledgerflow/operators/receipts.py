@@ -8,6 +8,8 @@ reconciled line by line with the quarantine table.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -25,8 +27,11 @@ def line_columns(lines: DataFrame) -> list[str]:
     return [c for c in ("file_name", "line_no", "value", "file_time") if c in lines.columns]
 
 
-def classify_receipts(lines: DataFrame) -> DataFrame:
-    """Every receipt line with its 15 fields, typed values and quarantine ``reason``."""
+def classify_receipts(lines: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
+    """Every receipt line with its 15 fields, typed values and quarantine ``reason``.
+
+    ``columns`` names those a report needs; the others are then neither read nor carried.
+    """
     tok = tokenize_lines(lines)
     fields = tok.select(*line_columns(lines), "n_tokens",
                         *layout_columns(string_layout(RECEIPT_FIELDS)))
@@ -40,26 +45,26 @@ def classify_receipts(lines: DataFrame) -> DataFrame:
               .when(F.col("amount").isNull(), "bad_amount")
               .when(F.col("acct_date").isNull(), "bad_date")
               .when(F.col("of_month").isNull(), "bad_month"))
-    return evaluate_once(typed.withColumn("reason", reason))
+    checked = typed.withColumn("reason", reason)
+    return evaluate_once(checked if columns is None else checked.select(*columns, "reason"))
 
 
 def typed_receipts(lines: DataFrame) -> DataFrame:
     """Good receipt lines (15+ tokens) with amount, acct_date and of_month typed, NULL on failure."""
-    c = classify_receipts(lines).where(F.col("n_tokens") >= len(RECEIPT_FIELDS))
+    c = classify_receipts(lines, [*TYPED_COLUMNS, "n_tokens"]).where(F.col("n_tokens") >= len(RECEIPT_FIELDS))
     return c.select(*TYPED_COLUMNS)
 
 
-def clean_receipts(lines: DataFrame) -> DataFrame:
-    """Lines without a quarantine reason: line identity, the codes and typed values."""
-    c = classify_receipts(lines).where(F.col("reason").isNull())
-    keep = [x for x in line_columns(lines) if x != "value"]
-    return c.select(*keep, *RECEIPT_FIELDS, "amount", "acct_date", "of_month")
+def clean_receipts(lines: DataFrame, columns: Sequence[str] = ()) -> DataFrame:
+    """Lines without a quarantine reason: line identity, the codes and typed values, or just ``columns``."""
+    identity = [x for x in line_columns(lines) if x != "value"]
+    wanted = columns or [*identity, *RECEIPT_FIELDS, "amount", "acct_date", "of_month"]
+    return classify_receipts(lines, wanted).where(F.col("reason").isNull()).select(*wanted)
 
 
 def receipt_quarantine(lines: DataFrame) -> DataFrame:
     """Lines that cannot be typed receipts: file, line, the raw value and the first failing rule."""
-    c = classify_receipts(lines).where(F.col("reason").isNotNull())
-    return c.select("file_name", "line_no", "value", "reason")
+    return classify_receipts(lines, ["file_name", "line_no", "value"]).where(F.col("reason").isNotNull())
 
 
 def _receipt_field_sql() -> str:

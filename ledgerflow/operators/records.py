@@ -61,18 +61,25 @@ def layout_failure(layout: Sequence[tuple[str, str]], tokens: str = "tokens",
     return F.coalesce(*checks) if len(checks) > 1 else checks[0]
 
 
-def classify_layout(lines: DataFrame, layout: Sequence[tuple[str, str]]) -> DataFrame:
-    """Every line with its typed fields (NULL when unparsable) and a ``reason`` column."""
+def classify_layout(lines: DataFrame, layout: Sequence[tuple[str, str]], keep: Sequence[str] | None = None,
+                    columns: Iterable[str] | None = None) -> DataFrame:
+    """Every line with its typed fields (NULL when unparsable) and a ``reason`` column.
+
+    Every field is checked; ``keep`` names the line columns and ``columns`` the
+    fields to carry along (all of them by default).
+    """
     tok = tokenize_lines(lines)
-    return evaluate_once(tok.select(*lines.columns, "n_tokens", layout_failure(layout).alias("reason"),
-                                    *layout_columns(layout)))
+    fields = [c for c, (name, _) in zip(layout_columns(layout), layout) if columns is None or name in columns]
+    return evaluate_once(tok.select(*(lines.columns if keep is None else keep), "n_tokens",
+                                    layout_failure(layout).alias("reason"), *fields))
 
 
 def parse_layout(lines: DataFrame, layout: Sequence[tuple[str, str]],
-                 keep: Iterable[str] = ("file_name", "line_no")) -> DataFrame:
-    """Lines that fit ``layout`` as typed rows, with the ``keep`` columns in front."""
-    classified = classify_layout(lines, layout)
-    return classified.where(F.col("reason").isNull()).select(*keep, *[n for n, _ in layout])
+                 keep: Sequence[str] = ("file_name", "line_no"), columns: Iterable[str] | None = None) -> DataFrame:
+    """Lines that fit ``layout`` as typed rows: the ``keep`` columns, then all fields or those in ``columns``."""
+    classified = classify_layout(lines, layout, keep, columns)
+    names = [n for n, _ in layout if columns is None or n in columns]
+    return classified.where(F.col("reason").isNull()).select(*keep, *names)
 
 
 def parse_receipts(lines: DataFrame) -> DataFrame:

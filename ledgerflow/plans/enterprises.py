@@ -8,14 +8,16 @@ kept as a dated history.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgerflow.functions.checks import amount_decimal
+from ledgerflow.operators.joins import join_lookup
 from ledgerflow.operators.receipts import clean_receipts
 from ledgerflow.operators.records import parse_layout
 from ledgerflow.operators.versions import latest_by_key
 from ledgerflow.schemas import ACCOUNT_FIELDS, ENTERPRISE_FIELDS, string_layout
+from ledgerflow.session import run_database
 from ledgerflow.sources.extracts import read_table
 
 TOTAL = "decimal(32,2)"
@@ -95,34 +97,39 @@ def enrich_receipts(clean: DataFrame, current: DataFrame) -> DataFrame:
     """Each clean receipt with its enterprise's current name and type (NULL when unmatched).
 
     ``current`` has one row per code, so the left join never multiplies receipts.
+    Many receipts carry no code, so those of one code are dealt over several tasks.
     """
-    ents = current.select(F.col("s_entcode").alias("_code"), F.col("s_entname").alias("ent_name"),
-                          F.col("s_enttype").alias("ent_type"))
-    joined = clean.join(ents, (clean["s_entcode"] == ents["_code"]) & (clean["s_entcode"] != ""), "left")
+    ents = current.where(F.col("s_entcode") != "").select(
+        "s_entcode", F.col("s_entname").alias("ent_name"), F.col("s_enttype").alias("ent_type"))
+    joined = join_lookup(clean, ents, "s_entcode", "left")
     return joined.select("file_name", "line_no", "s_entcode", "amount", "ent_name", "ent_type")
 
 
+def _totals_by_code(clean: DataFrame) -> DataFrame:
+    return clean.groupBy("s_entcode").agg(F.count("*").alias("receipts"), F.sum("amount").cast(TOTAL).alias("total"))
+
+
 def unknown_enterprises(clean: DataFrame, current: DataFrame) -> DataFrame:
     """Receipt enterprise codes with no enterprise listing, with their totals."""
     paying = clean.where(F.col("s_entcode") != "")
-    unknown = paying.join(current.select("s_entcode"), "s_entcode", "left_anti")
-    return unknown.groupBy("s_entcode").agg(F.count("*").alias("receipts"), F.sum("amount").cast(TOTAL).alias("total"))
+    return _totals_by_code(paying).join(current.select("s_entcode"), "s_entcode", "left_anti")
 
 
 def enterprise_type_totals(clean: DataFrame, current: DataFrame) -> DataFrame:
-    """Receipt totals per enterprise type of the matched current listing."""
-    matched = clean.drop("s_enttype").join(current.select("s_entcode", "s_enttype"), "s_entcode")
+    """Receipt totals per enterprise type of the matched current listing, totalled per code before the join."""
+    matched = _totals_by_code(clean).join(current.select("s_entcode", "s_enttype"), "s_entcode")
     return matched.groupBy("s_enttype").agg(
-        F.countDistinct("s_entcode").alias("enterprises"), F.count("*").alias("receipts"),
-        F.sum("amount").cast(TOTAL).alias("total"))
+        F.count("*").alias("enterprises"), F.sum("receipts").alias("receipts"),
+        F.sum("total").cast(TOTAL).alias("total"))
 
 
-def tax_profile(clean: DataFrame, levels: tuple[str, ...] = ("1", "2", "3", "4", "5")) -> DataFrame:
-    """Receipt totals per enterprise pivoted over budget levels (0.00 where none), plus the total."""
+def tax_profile(clean: DataFrame, levels: tuple[str, ...] = ("1", "2", "3", "4", "5"),
+                more: tuple[Column, ...] = ()) -> DataFrame:
+    """Receipt totals per enterprise pivoted over budget levels (0.00 where none), the total and ``more`` aggregates."""
     paying = clean.where(F.col("s_entcode") != "")
     pivots = [F.coalesce(F.sum(F.when(F.col("s_bdglevel") == lv, F.col("amount"))), F.lit(0))
               .cast(TOTAL).alias(f"level_{lv}") for lv in levels]
-    return paying.groupBy("s_entcode").agg(*pivots, F.sum("amount").cast(TOTAL).alias("total"))
+    return paying.groupBy("s_entcode").agg(*pivots, F.sum("amount").cast(TOTAL).alias("total"), *more)
 
 
 # Jobs over stored extracts --------------------------------------------------
@@ -135,8 +142,8 @@ def _current(spark: SparkSession, base: str) -> DataFrame:
     return current_enterprises(_enterprises(spark, base))
 
 
-def _clean(spark: SparkSession, base: str) -> DataFrame:
-    return clean_receipts(read_table(spark, base, "receipt_lines"))
+def _clean(spark: SparkSession, base: str, *columns: str) -> DataFrame:
+    return clean_receipts(read_table(spark, base, "receipt_lines"), columns)
 
 
 def enterprise_current(spark: SparkSession, base: str) -> DataFrame:
@@ -145,8 +152,9 @@ def enterprise_current(spark: SparkSession, base: str) -> DataFrame:
 
 
 def enterprise_history(spark: SparkSession, base: str) -> DataFrame:
-    """Dated versions of each enterprise's listed state."""
-    return enterprise_versions(_enterprises(spark, base))
+    """Merge the enterprise extract into a stored dated history of each enterprise's state and return it."""
+    merged = merge_history(spark, read_table(spark, base, "enterprise_lines"), run_database(spark))
+    return merged.select("s_entcode", *STATE, "valid_from", "valid_to", "current")
 
 
 def enterprise_account_summary(spark: SparkSession, base: str) -> DataFrame:
@@ -156,22 +164,22 @@ def enterprise_account_summary(spark: SparkSession, base: str) -> DataFrame:
 
 def receipt_enterprise_enrich(spark: SparkSession, base: str) -> DataFrame:
     """Clean receipts with their enterprise's current name and type."""
-    return enrich_receipts(_clean(spark, base), _current(spark, base))
+    return enrich_receipts(_clean(spark, base, "file_name", "line_no", "s_entcode", "amount"), _current(spark, base))
 
 
 def receipt_unknown_enterprise(spark: SparkSession, base: str) -> DataFrame:
     """Enterprise codes on receipts that no listing knows, with their totals."""
-    return unknown_enterprises(_clean(spark, base), _current(spark, base))
+    return unknown_enterprises(_clean(spark, base, "s_entcode", "amount"), _current(spark, base))
 
 
 def receipt_enterprise_type_totals(spark: SparkSession, base: str) -> DataFrame:
     """Receipt totals per enterprise type from the enterprise extract."""
-    return enterprise_type_totals(_clean(spark, base), _current(spark, base))
+    return enterprise_type_totals(_clean(spark, base, "s_entcode", "amount"), _current(spark, base))
 
 
 def enterprise_tax_profile(spark: SparkSession, base: str) -> DataFrame:
     """Receipt totals per enterprise pivoted over budget levels 1 to 5."""
-    return tax_profile(_clean(spark, base))
+    return tax_profile(_clean(spark, base, "s_entcode", "s_bdglevel", "amount"))
 
 
 # DuckDB statements over the extract tables stating the enterprise rules on their own.

@@ -15,22 +15,21 @@ from pyspark.sql import functions as F
 
 from ledgerflow.operators.receipts import clean_receipts
 from ledgerflow.plans.enterprises import current_enterprises, parse_enterprises, tax_profile
-from ledgerflow.session import checkpoint_root
+from ledgerflow.session import checkpoint_root, stored
 from ledgerflow.sources.extracts import read_table
 
 PROFILE_FEATURES = ["level_1", "level_2", "level_3", "level_4", "level_5", "refund_share", "receipts"]
 
 
 def payer_profiles(clean: DataFrame) -> DataFrame:
-    """Per enterprise: totals per budget level, refund share and receipt count."""
-    levels = tax_profile(clean)
-    paying = clean.where(F.col("s_entcode") != "")
-    activity = paying.groupBy("s_entcode").agg(
+    """Per enterprise: totals per budget level, refund share and receipt count, in one grouping."""
+    amount = F.col("amount")
+    profiles = tax_profile(clean, more=(
         F.count("*").alias("receipts"),
-        F.coalesce(F.sum(F.when(F.col("amount") < 0, -F.col("amount"))), F.lit(0)).cast("double").alias("_refunded"),
-        F.coalesce(F.sum(F.when(F.col("amount") > 0, F.col("amount"))), F.lit(0)).cast("double").alias("_gross"))
+        F.coalesce(F.sum(F.when(amount < 0, -amount)), F.lit(0)).cast("double").alias("_refunded"),
+        F.coalesce(F.sum(F.when(amount > 0, amount)), F.lit(0)).cast("double").alias("_gross")))
     share = F.when(F.col("_gross") > 0, F.col("_refunded") / F.col("_gross")).otherwise(F.lit(0.0))
-    return levels.join(activity.withColumn("refund_share", share), "s_entcode")
+    return profiles.withColumn("refund_share", share)
 
 
 def cluster_payers(profiles: DataFrame, k: int = 6, seed: int = 11) -> DataFrame:
@@ -48,27 +47,25 @@ def cluster_payers(profiles: DataFrame, k: int = 6, seed: int = 11) -> DataFrame
 
 
 def monthly_forecast(clean: DataFrame) -> DataFrame:
-    """Next month's total per treasury from a least-squares trend over its monthly totals.
+    """Total per treasury for the month after the data ends, from a least-squares trend over its months.
 
-    Month index x counts months from 2000-01; the slope and intercept come
-    from per-treasury sums (one aggregation, no per-group Python). With a
-    single month the forecast is that month's total.
+    A treasury's months run from its first receipt to the last month of all the
+    data; those without receipts count as zero. Months are numbered back from
+    the last one (0, -1, ...), so their sums follow from their number alone and
+    only the totals are aggregated. With a single month the forecast is its total.
     """
-    monthly = clean.groupBy("s_payeetrecode", F.trunc("acct_date", "month").alias("month_start")).agg(
-        F.sum("amount").cast("double").alias("y"))
-    monthly = monthly.withColumn("x", (F.year("month_start") - 2000) * 12 + F.month("month_start") - 1)
+    monthly = stored(clean.groupBy("s_payeetrecode", F.trunc("acct_date", "month").alias("month_start")).agg(
+        F.sum("amount").cast("double").alias("y")))
+    last = F.lit(monthly.agg(F.max("month_start")).first()[0]).cast("date")
+    x = F.months_between("month_start", last)
     s = monthly.groupBy("s_payeetrecode").agg(
-        F.count("*").alias("months"), F.sum("x").alias("sx"), F.sum("y").alias("sy"),
-        F.sum(F.col("x") * F.col("x")).alias("sxx"), F.sum(F.col("x") * F.col("y")).alias("sxy"),
-        F.max("month_start").alias("last_month"), F.max("x").alias("last_x"))
-    denom = F.col("months") * F.col("sxx") - F.col("sx") * F.col("sx")
-    slope = F.when(denom != 0, (F.col("months") * F.col("sxy") - F.col("sx") * F.col("sy")) / denom).otherwise(0.0)
-    intercept = (F.col("sy") - slope * F.col("sx")) / F.col("months")
+        (1 - F.min(x)).cast("bigint").alias("months"), F.sum("y").alias("sy"), F.sum(x * F.col("y")).alias("sxy"))
+    n = F.col("months").cast("double")
+    sx, sxx = -n * (n - 1) / 2, n * (n - 1) * (2 * n - 1) / 6
+    slope = F.when(n > 1, (n * F.col("sxy") - sx * F.col("sy")) / (n * sxx - sx * sx)).otherwise(0.0)
     return s.select(
-        "s_payeetrecode", "months", "last_month",
-        F.add_months("last_month", 1).alias("forecast_month"),
-        (intercept + slope * (F.col("last_x") + 1)).alias("forecast"),
-        slope.alias("monthly_trend"))
+        "s_payeetrecode", "months", last.alias("last_month"), F.add_months(last, 1).alias("forecast_month"),
+        ((F.col("sy") - slope * sx) / n + slope).alias("forecast"), slope.alias("monthly_trend"))
 
 
 def daily_anomalies(clean: DataFrame, holdout_days: int = 60, min_days: int = 8) -> DataFrame:
@@ -100,13 +97,13 @@ def daily_anomalies(clean: DataFrame, holdout_days: int = 60, min_days: int = 8)
                          "mean", "sd", "has_history", z.alias("z"), (F.abs(z) > 3).alias("anomalous"))
 
 
-def _clean(spark: SparkSession, base: str) -> DataFrame:
-    return clean_receipts(read_table(spark, base, "receipt_lines"))
+def _clean(spark: SparkSession, base: str, *columns: str) -> DataFrame:
+    return clean_receipts(read_table(spark, base, "receipt_lines"), columns)
 
 
 def enterprise_clusters(spark: SparkSession, base: str) -> DataFrame:
     """Clusters of enterprises by tax profile, with their current names."""
-    clusters = cluster_payers(payer_profiles(_clean(spark, base)))
+    clusters = cluster_payers(stored(payer_profiles(_clean(spark, base, "s_entcode", "s_bdglevel", "amount"))))
     names = current_enterprises(parse_enterprises(read_table(spark, base, "enterprise_lines")))
     return clusters.join(names.select("s_entcode", F.col("s_entname").alias("ent_name"),
                                       F.col("s_enttype").alias("ent_type")), "s_entcode", "left")
@@ -114,9 +111,9 @@ def enterprise_clusters(spark: SparkSession, base: str) -> DataFrame:
 
 def receipt_month_forecast(spark: SparkSession, base: str) -> DataFrame:
     """Next month's receipt total per receiving treasury."""
-    return monthly_forecast(_clean(spark, base))
+    return monthly_forecast(_clean(spark, base, "s_payeetrecode", "acct_date", "amount"))
 
 
 def receipt_amount_anomaly_model(spark: SparkSession, base: str) -> DataFrame:
     """Daily totals of recent days scored against each entity's weekday baseline."""
-    return daily_anomalies(_clean(spark, base))
+    return daily_anomalies(_clean(spark, base, "s_bookorgcode", "acct_date", "amount"))

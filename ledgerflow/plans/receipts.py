@@ -15,16 +15,20 @@ from ledgerflow.functions.tokens import drop_final_cr
 from ledgerflow.operators.receipts import (
     CLASSIFIED_RECEIPTS_SQL, classify_receipts, clean_receipts, receipt_quarantine, typed_receipts,
 )
+from ledgerflow.operators.joins import join_lookup
 from ledgerflow.operators.records import parse_receipts, split_fields
 from ledgerflow.operators.sketches import heavy_hitters
 from ledgerflow.schemas import RECEIPT_FIELDS
+from ledgerflow.session import run_database, stored
+from ledgerflow.sinks.catalog import replace_with_rejects
 from ledgerflow.sources.extracts import read_table
 
 TOTAL = "decimal(32,2)"
+BROADCAST_NAMES = 100_000  # file names: some 10 MB
 
 
-def _clean(spark: SparkSession, base: str) -> DataFrame:
-    return clean_receipts(read_table(spark, base, "receipt_lines"))
+def _clean(spark: SparkSession, base: str, *columns: str) -> DataFrame:
+    return clean_receipts(read_table(spark, base, "receipt_lines"), columns)
 
 
 def _sum_amount(alias: str = "total") -> F.Column:
@@ -144,7 +148,7 @@ def amount_quantiles(clean: DataFrame, accuracy: int = 10000) -> DataFrame:
     estimates = clean.groupBy("s_bdglevel").agg(F.count("*").alias("n"), q.cast("array<double>").alias("q"))
     # The estimate is kept as a double, which large amounts don't fit exactly: return the amount it stands for.
     amount = F.col("amount").cast("double")
-    return clean.join(estimates, "s_bdglevel").groupBy("s_bdglevel").agg(
+    return join_lookup(clean, estimates, "s_bdglevel").groupBy("s_bdglevel").agg(
         F.first("n").alias("n"), *[F.min(F.when(amount >= F.col("q")[i], F.col("amount"))).cast("decimal(22,2)").alias(name)
                                    for i, name in enumerate(["p50", "p90", "p99"])])
 
@@ -168,7 +172,7 @@ def amount_outliers(clean: DataFrame, min_receipts: int = 30, threshold: float =
     stats = (clean.groupBy("s_bookorgcode")
              .agg(F.count("*").alias("_n"), F.avg(amount).alias("_mean"), F.stddev_pop(amount).alias("_sd"))
              .where((F.col("_n") >= min_receipts) & (F.col("_sd") > 0)))
-    joined = clean.join(stats, "s_bookorgcode")
+    joined = join_lookup(clean, stats, "s_bookorgcode")
     z = (amount - F.col("_mean")) / F.col("_sd")
     return (joined.where(F.abs(amount - F.col("_mean")) > threshold * F.col("_sd"))
             .select("file_name", "line_no", "s_bookorgcode", "amount", z.alias("z")))
@@ -181,7 +185,7 @@ def receipt_dedup_counts(lines: DataFrame) -> DataFrame:
 
 def file_audit(lines: DataFrame) -> DataFrame:
     """Per delivered file: lines, clean and quarantined lines, amount, date range and delay."""
-    c = classify_receipts(lines)
+    c = classify_receipts(lines, ["file_name", "file_time", "amount", "acct_date"])
     clean = F.col("reason").isNull()
     agg = c.groupBy("file_name").agg(
         F.count("*").alias("lines"),
@@ -200,16 +204,18 @@ def resend_diff(lines: DataFrame, resend_suffix: str = "_r1.txt") -> DataFrame:
     """Lines added and removed by each re-delivered file compared with its original.
 
     Physical lines (file_name, line_no) count once; values are compared as
-    multisets after dropping a final carriage return. Only re-sent files and
-    their originals are shuffled: the (small) set of original names is found
-    first and every other line is dropped before any grouping.
+    multisets after dropping a final carriage return. The names of re-sent
+    files are found first. Up to ``BROADCAST_NAMES`` of them are sent to every
+    task, so that only their lines are shuffled; more are joined by a shuffle.
     """
     is_resend = F.col("file_name").endswith(resend_suffix)
     original_name = F.when(is_resend, F.concat(
         F.expr(f"left(file_name, length(file_name) - {len(resend_suffix)})"), F.lit(".txt"))
     ).otherwise(F.col("file_name"))
     keyed = lines.select("file_name", "line_no", "value", original_name.alias("orig"), is_resend.alias("resent"))
-    resent_names = keyed.where("resent").select("orig").distinct()
+    resent_names = stored(keyed.where("resent").select("orig").distinct())
+    if resent_names.count() <= BROADCAST_NAMES:
+        resent_names = F.broadcast(resent_names)
     relevant = keyed.join(resent_names, "orig", "left_semi")
     physical = relevant.dropDuplicates(["file_name", "line_no"]).select(
         "orig", "resent", drop_final_cr(F.col("value")).alias("value"))
@@ -240,88 +246,90 @@ def receipt_typed(spark: SparkSession, base: str) -> DataFrame:
 
 
 def receipt_quarantine_lines(spark: SparkSession, base: str) -> DataFrame:
-    """Receipt lines that cannot be typed receipts, with the reason."""
-    return receipt_quarantine(read_table(spark, base, "receipt_lines"))
+    """Load the clean receipts into a typed table, set the other lines aside in their own and return those."""
+    lines = read_table(spark, base, "receipt_lines")
+    return replace_with_rejects(spark, clean_receipts(lines), "receipts_typed", receipt_quarantine(lines),
+                                "receipt_quarantine", run_database(spark))
 
 
 def receipt_totals_by_subject(spark: SparkSession, base: str) -> DataFrame:
     """Receipt totals and counts per budget subject code."""
-    return totals_by_subject(_clean(spark, base))
+    return totals_by_subject(_clean(spark, base, "s_bdgsbtcode", "amount"))
 
 
 def receipt_totals_by_subject_prefix(spark: SparkSession, base: str) -> DataFrame:
     """Receipt totals up the subject hierarchy: class, section and item prefixes."""
-    return totals_by_subject_prefix(_clean(spark, base))
+    return totals_by_subject_prefix(_clean(spark, base, "s_bdgsbtcode", "amount"))
 
 
 def receipt_totals_by_treasury_level(spark: SparkSession, base: str) -> DataFrame:
     """Receipt totals per receiving treasury and budget level."""
-    return totals_by_treasury_level(_clean(spark, base))
+    return totals_by_treasury_level(_clean(spark, base, "s_payeetrecode", "s_bdglevel", "amount"))
 
 
 def receipt_daily_totals(spark: SparkSession, base: str) -> DataFrame:
     """Daily receipt totals with the number of distinct accounting entities."""
-    return daily_totals(_clean(spark, base))
+    return daily_totals(_clean(spark, base, "acct_date", "s_bookorgcode", "amount"))
 
 
 def receipt_cumulative_by_treasury(spark: SparkSession, base: str) -> DataFrame:
     """Monthly totals per treasury with the running total since January."""
-    return cumulative_by_treasury(_clean(spark, base))
+    return cumulative_by_treasury(_clean(spark, base, "s_payeetrecode", "acct_date", "amount"))
 
 
 def receipt_month_over_month(spark: SparkSession, base: str) -> DataFrame:
     """Per authority and month, the total against the previous calendar month."""
-    return month_over_month(_clean(spark, base))
+    return month_over_month(_clean(spark, base, "s_taxorgcode", "acct_date", "amount"))
 
 
 def receipt_rank_taxorg(spark: SparkSession, base: str) -> DataFrame:
     """Collecting authorities ranked by total within each receiving treasury."""
-    return rank_taxorg(_clean(spark, base))
+    return rank_taxorg(_clean(spark, base, "s_payeetrecode", "s_taxorgcode", "amount"))
 
 
 def receipt_top_enterprises(spark: SparkSession, base: str) -> DataFrame:
     """The ten enterprises with the largest total receipts."""
-    return top_enterprises(_clean(spark, base))
+    return top_enterprises(_clean(spark, base, "s_entcode", "amount"))
 
 
 def receipt_refunds(spark: SparkSession, base: str) -> DataFrame:
     """Refunds per accounting entity and their share of gross receipts."""
-    return refunds(_clean(spark, base))
+    return refunds(_clean(spark, base, "s_bookorgcode", "amount"))
 
 
 def receipt_adjustment_totals(spark: SparkSession, base: str) -> DataFrame:
     """Receipt totals per year, month field and adjustment-period flag."""
-    return adjustment_totals(_clean(spark, base))
+    return adjustment_totals(_clean(spark, base, "acct_date", "of_month", "s_trimflag", "amount"))
 
 
 def receipt_month_mismatch(spark: SparkSession, base: str) -> DataFrame:
     """Clean receipts whose month field is not their accounting month."""
-    return month_mismatch(_clean(spark, base))
+    return month_mismatch(_clean(spark, base, "file_name", "line_no", "s_bookorgcode", "acct_date", "of_month", "s_trimflag"))
 
 
 def receipt_rollup(spark: SparkSession, base: str) -> DataFrame:
     """Totals over entity, level and kind with subtotals and a grand total."""
-    return rollup(_clean(spark, base))
+    return rollup(_clean(spark, base, "s_bookorgcode", "s_bdglevel", "s_bdgkind", "amount"))
 
 
 def receipt_distinct_enterprises_approx(spark: SparkSession, base: str) -> DataFrame:
     """Estimated distinct paying enterprises per receiving treasury."""
-    return distinct_enterprises_approx(_clean(spark, base))
+    return distinct_enterprises_approx(_clean(spark, base, "s_payeetrecode", "s_entcode"))
 
 
 def receipt_amount_quantiles(spark: SparkSession, base: str) -> DataFrame:
     """Approximate median, p90 and p99 of amounts per budget level."""
-    return amount_quantiles(_clean(spark, base))
+    return amount_quantiles(_clean(spark, base, "s_bdglevel", "amount"))
 
 
 def receipt_stratified_sample(spark: SparkSession, base: str) -> DataFrame:
     """About 1% of clean receipts from every receiving treasury, for auditing."""
-    return stratified_sample(_clean(spark, base))
+    return stratified_sample(_clean(spark, base, "file_name", "line_no", "s_payeetrecode", "amount"))
 
 
 def receipt_amount_outliers(spark: SparkSession, base: str) -> DataFrame:
     """Receipts far from their accounting entity's usual amounts."""
-    return amount_outliers(_clean(spark, base))
+    return amount_outliers(_clean(spark, base, "file_name", "line_no", "s_bookorgcode", "amount"))
 
 
 def receipt_dedup(spark: SparkSession, base: str) -> DataFrame:
@@ -494,7 +502,7 @@ def hot_entities(clean: DataFrame, min_share: float = 0.045, capacity: int = 100
 
 def receipt_hot_entities_approx(spark: SparkSession, base: str) -> DataFrame:
     """Accounting entities holding a large share of receipts, in one bounded-memory pass."""
-    return hot_entities(_clean(spark, base))
+    return hot_entities(_clean(spark, base, "s_bookorgcode"))
 
 
 def late_files(clean: DataFrame, min_days: int = 30) -> DataFrame:
@@ -516,7 +524,7 @@ def late_files(clean: DataFrame, min_days: int = 30) -> DataFrame:
 
 def receipt_late_files(spark: SparkSession, base: str) -> DataFrame:
     """Receipts per treasury carried by files delivered more than 30 days after their last accounting date."""
-    return late_files(_clean(spark, base))
+    return late_files(_clean(spark, base, "file_name", "file_time", "s_payeetrecode", "acct_date", "amount"))
 
 
 LATE_FILES_SQL = CLASSIFIED_RECEIPTS_SQL + """

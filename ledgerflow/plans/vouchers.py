@@ -8,6 +8,8 @@ merging later extracts in any order gives the same table.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -41,6 +43,13 @@ def latest_versions(vouchers: DataFrame) -> DataFrame:
                          [*VOUCHER_NAMES, "file_time", "file_name", "line_no"])
 
 
+def latest_fields(lines: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """The key and just ``columns`` of each voucher group's latest version, straight from extract lines."""
+    rows = parse_layout(lines, VOUCHER_FIELDS, keep=("file_name", "line_no", "file_time"),
+                        columns={*VOUCHER_KEY, *VOUCHER_ORDER, *columns})
+    return latest_by_key(rows, VOUCHER_KEY, VOUCHER_ORDER, columns)
+
+
 def merge_vouchers(spark: SparkSession, lines: DataFrame, table: str = LATEST_TABLE,
                    database: str | None = None) -> DataFrame:
     """Merge voucher lines into the stored latest-version table.
@@ -105,8 +114,11 @@ def voucher_payer_pairs(latest: DataFrame) -> DataFrame:
 
 # Jobs over stored extracts --------------------------------------------------
 
-def _latest(spark: SparkSession, base: str) -> DataFrame:
-    return latest_versions(parse_voucher_rows(read_table(spark, base, "voucher_lines")))
+PLACE = ["S_BOOKORGDE", "S_PAYEETREDE", "S_TAXORGDE", "D_ACCT"]
+
+
+def _latest(spark: SparkSession, base: str, *columns: str) -> DataFrame:
+    return latest_fields(read_table(spark, base, "voucher_lines"), columns)
 
 
 PARSE_REPORT_COLUMNS = [
@@ -125,9 +137,10 @@ def voucher_parse(spark: SparkSession, base: str) -> DataFrame:
 
 
 def voucher_quarantine(spark: SparkSession, base: str) -> DataFrame:
-    """Voucher lines failing the typed layout, with the first failing field."""
-    c = classify_layout(read_table(spark, base, "voucher_lines"), VOUCHER_FIELDS)
-    return c.where(F.col("reason").isNotNull()).select("file_name", "line_no", "value", "reason")
+    """Set voucher lines failing the typed layout aside in their own table, with the first failing field."""
+    c = classify_layout(read_table(spark, base, "voucher_lines"), VOUCHER_FIELDS, ["file_name", "line_no", "value"], ())
+    bad = c.where(F.col("reason").isNotNull()).select("file_name", "line_no", "value", "reason")
+    return replace_table(spark, bad, "voucher_quarantine", run_database(spark))
 
 
 def voucher_upsert(spark: SparkSession, base: str) -> DataFrame:
@@ -140,28 +153,33 @@ def voucher_upsert(spark: SparkSession, base: str) -> DataFrame:
 
 def voucher_to_receipt_rollup(spark: SparkSession, base: str) -> DataFrame:
     """Latest voucher versions summarised in the receipt collection layout."""
-    return to_receipt_rollup(_latest(spark, base))
+    return to_receipt_rollup(_latest(
+        spark, base, "S_BOOKORGDE", "S_PAYEETREDE", "S_TAXORGDE", "S_BDGSBTDE", "C_BDGLEVEL", "C_BDGKIND", "S_BIZTYPE",
+        "D_ACCT", "I_OFMONTH", "C_TRIMFLAG", "F_AMT"))
 
 
 def receipt_voucher_reconcile(spark: SparkSession, base: str) -> DataFrame:
     """Receipt totals against voucher totals per entity, treasury, authority and date."""
-    clean = clean_receipts(read_table(spark, base, "receipt_lines"))
-    return reconcile_with_receipts(clean, _latest(spark, base))
+    clean = clean_receipts(read_table(spark, base, "receipt_lines"),
+                           ["s_bookorgcode", "s_payeetrecode", "s_taxorgcode", "d_acct", "amount"])
+    return reconcile_with_receipts(clean, _latest(spark, base, *PLACE, "F_AMT"))
 
 
 def voucher_totals_by_tax_item(spark: SparkSession, base: str) -> DataFrame:
     """Tax due, deductions and tax paid per tax item and month of the latest vouchers."""
-    return totals_by_tax_item(_latest(spark, base))
+    return totals_by_tax_item(_latest(
+        spark, base, "S_TAXITEMDE", "I_OFMONTH", "F_PAYTAXAMT", "F_DEDUCTAMT", "F_PAYEDTAXAMT",
+        ))
 
 
 def voucher_treasury_flows(spark: SparkSession, base: str) -> DataFrame:
     """Amounts flowing between different receiving and destination treasuries."""
-    return treasury_flows(_latest(spark, base))
+    return treasury_flows(_latest(spark, base, "S_PAYEETREDE", "S_AIMTREDE", "F_AMT"))
 
 
 def voucher_overdue(spark: SparkSession, base: str) -> DataFrame:
     """Vouchers paid after their deadline, per collecting authority."""
-    return overdue(_latest(spark, base))
+    return overdue(_latest(spark, base, "D_VOUCHER", "D_LIMIT", "S_TAXORGDE", "F_AMT"))
 
 
 def _voucher_sql_fields() -> tuple[str, str]:
@@ -278,15 +296,16 @@ FROM r FULL OUTER JOIN v USING (bookorg, treasury, taxorg, d_acct)
 def receipt_gaps(clean: DataFrame, latest: DataFrame) -> DataFrame:
     """Latest voucher groups whose (entity, treasury, authority, date) has no clean receipt at all."""
     keys = clean.select(F.col("s_bookorgcode").alias("S_BOOKORGDE"), F.col("s_payeetrecode").alias("S_PAYEETREDE"),
-                        F.col("s_taxorgcode").alias("S_TAXORGDE"), F.col("d_acct").alias("D_ACCT"))
-    missing = latest.join(keys, ["S_BOOKORGDE", "S_PAYEETREDE", "S_TAXORGDE", "D_ACCT"], "left_anti")
+                        F.col("s_taxorgcode").alias("S_TAXORGDE"), F.col("d_acct").alias("D_ACCT")).distinct()
+    missing = latest.join(keys, PLACE, "left_anti")
     return missing.select("I_VOUSRLNO", "I_GRPSEQNO", "S_BOOKORGDE", "S_PAYEETREDE", "S_TAXORGDE", "D_ACCT", "F_AMT")
 
 
 def voucher_receipt_gaps(spark: SparkSession, base: str) -> DataFrame:
     """Voucher groups with no receipt under the same entity, treasury, authority and date."""
-    clean = clean_receipts(read_table(spark, base, "receipt_lines"))
-    return receipt_gaps(clean, _latest(spark, base))
+    clean = clean_receipts(read_table(spark, base, "receipt_lines"),
+                           ["s_bookorgcode", "s_payeetrecode", "s_taxorgcode", "d_acct"])
+    return receipt_gaps(clean, _latest(spark, base, *PLACE, "F_AMT"))
 
 
 VOUCHER_RECEIPT_GAPS_SQL = _receipts_and_vouchers_sql("""

@@ -62,6 +62,22 @@ def swap_table(spark: SparkSession, staging: str, table: str, database: str | No
     return spark.table(target)
 
 
+def replace_with_rejects(spark: SparkSession, good: DataFrame, table: str, rejects: DataFrame, rejects_table: str,
+                         database: str | None = None) -> DataFrame:
+    """Replace ``table`` and the table of what was set aside while loading it; return the latter.
+
+    ``table`` is replaced last, so a failure at any step keeps its rows.
+    """
+    staging = stage_table(spark, good, table, database)
+    try:
+        stored_rejects = replace_table(spark, rejects, rejects_table, database)
+    except Exception:
+        drop_table(spark, staging)
+        raise
+    swap_table(spark, staging, table, database)
+    return stored_rejects
+
+
 def table_query(spark: SparkSession, table: str, sql: str = "SELECT * FROM IDENTIFIER(:table)") -> DataFrame:
     """Run ``sql`` with the table name bound as the ``:table`` identifier parameter.
 

@@ -21,6 +21,7 @@ from ledgerflow.operators.records import classify_messages, echo_lines, parse_st
 from ledgerflow.operators.versions import latest_by_key
 from ledgerflow.sinks import jdbc as jdbc_sink
 
+RECORD_END = "\x1e"  # the ASCII record separator
 PARSED_KEYS = ("topic", "partition", "offset", "timestamp")
 
 
@@ -72,17 +73,16 @@ def parquet_batch_writer(target: str) -> Callable[[DataFrame, int], None]:
 
 
 def echo_stream(spark: SparkSession, messages: DataFrame, output: str, checkpoint: str,
-                trigger: str | None = "5 seconds", fmt: str = "text") -> StreamingQuery:
-    """Write '(id,name,gender,age)' for each message with four tokens to a file sink.
+                trigger: str | None = "5 seconds", fmt: str = "text", line_end: str = "\n") -> StreamingQuery:
+    """Write '(id,name,gender,age)' for each message with four tokens to text files.
 
-    ``fmt='text'`` gives plain text files; a token holding a line break then
-    spans two text lines, so ``'parquet'`` keeps one row per echoed message.
-    ``fmt='console'`` prints each batch instead.
+    A token may hold a line break; another ``line_end`` then keeps the lines
+    apart for a reader. ``fmt='console'`` prints each batch instead.
     """
     lines = echo_lines(messages.where(F.col("value").isNotNull()))
     writer = lines.writeStream.format(fmt).outputMode("append")
     if fmt != "console":
-        writer = writer.option("path", output)
+        writer = writer.option("path", output).option("lineSep", line_end)
     return run(start(writer, trigger, checkpoint), trigger is None)
 
 
@@ -279,8 +279,8 @@ def stream_echo(spark: SparkSession, base: str) -> DataFrame:
     """Echo lines of the feed written by a text sink."""
     from ledgerflow.schemas import STUDENT_TOPICS
     out, chk = _folders(spark, "stream-echo")
-    echo_stream(spark, feed_stream(spark, base, STUDENT_TOPICS), out, chk, trigger=None, fmt="parquet")
-    return spark.read.parquet(out)
+    echo_stream(spark, feed_stream(spark, base, STUDENT_TOPICS), out, chk, trigger=None, line_end=RECORD_END)
+    return spark.read.option("lineSep", RECORD_END).text(out).withColumnRenamed("value", "line")
 
 
 def topic_source(spark: SparkSession, base: str) -> DataFrame:
@@ -326,15 +326,19 @@ def student_stream_distinct_approx(spark: SparkSession, base: str) -> DataFrame:
     return cur.select("msg_date", "messages", F.hll_sketch_estimate("ids_sketch").alias("students"))
 
 
-def student_stream_window_watermark(spark: SparkSession, base: str) -> DataFrame:
-    """Windows closed by a 10-minute watermark; messages later than that are dropped."""
-    from ledgerflow.schemas import STUDENT_TOPICS
+def closed_windows(spark: SparkSession, messages: DataFrame) -> DataFrame:
+    """Run a message stream to its end and return the windows that its watermark closed."""
     out, chk = _folders(spark, "window-watermark")
-    aggregate_stream(watermarked_window_counts(feed_stream(spark, base, STUDENT_TOPICS)), out, chk,
-                     trigger=None, mode="append")
+    aggregate_stream(watermarked_window_counts(messages), out, chk, trigger=None, mode="append")
     return spark.read.parquet(out).drop("_batch", "batch")
 
 
+def student_stream_window_watermark(spark: SparkSession, base: str) -> DataFrame:
+    """Windows of the stored feed closed by a 10-minute watermark; messages later than that are dropped."""
+    from ledgerflow.schemas import STUDENT_TOPICS
+    return closed_windows(spark, feed_stream(spark, base, STUDENT_TOPICS))
+
+
 def _duck_sql() -> str:
     from ledgerflow.plans.students import CLASSIFIED_MESSAGES_SQL
     return CLASSIFIED_MESSAGES_SQL

@@ -45,3 +45,13 @@ def test_readback_from_a_second_process(data_root):
     n = int(loaded.split("LOADED")[1].split()[0])
     assert f"READ {n} 15" in read
     assert "only showing top 20 rows" in read
+
+
+def test_command_line_loads_and_shows_by_name(data_root):
+    where = tempfile.mkdtemp(prefix="catalog-")
+
+    def run(*args: str) -> str:
+        return subprocess.run([sys.executable, "-m", "ledgerflow", *args, "--catalog", where], cwd=ROOT,
+                              capture_output=True, text=True, timeout=600, check=True).stdout
+    run("load", os.path.join(data_root, "sf0.001"), "ledger")
+    assert "s_entname" in run("show", "ledger.td_entinfo")

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from ledgerflow.plans import loads, models, receipts
 from ledgerflow.session import run_database
 from ledgerflow.sinks import jdbc as jdbc_sink
+from ledgerflow.sinks import catalog
 from ledgerflow.sources.extracts import read_table
 from ledgerflow.sources.jdbc import jdbc_query
 
@@ -26,7 +27,7 @@ def test_failing_quarantine_keeps_the_old_table(spark, sf001, monkeypatch):
 
     def fail(*args, **kwargs):
         raise OSError("no space left")
-    monkeypatch.setattr(loads, "replace_table", fail)
+    monkeypatch.setattr(catalog, "replace_table", fail)
     with pytest.raises(OSError):
         loads.load_receipts(spark, lines.limit(10), db, on_bad="quarantine")
     assert spark.table(f"{db}.{loads.RECEIPT_TABLE}").count() == before

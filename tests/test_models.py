@@ -9,6 +9,7 @@ from decimal import Decimal
 from pyspark.sql import functions as F
 
 from ledgerflow.plans import models
+from ledgerflow.sources.topics import message_files
 from ledgerflow.streaming import students as streams
 
 CLEAN = ("s_payeetrecode string, s_bookorgcode string, s_entcode string, s_bdglevel string, "
@@ -24,6 +25,29 @@ def test_forecast_extends_a_linear_trend(spark):
     assert out["months"] == 6
 
 
+def test_forecast_is_for_the_month_after_all_data(spark):
+    # Made-up history: T2's last receipt is three months before T1's, so its later months count as zero.
+    rows = [("T1", "B", "", "1", dt.date(2024, m, 10), Decimal(50)) for m in range(1, 7)]
+    rows += [("T2", "B", "", "1", dt.date(2024, m, 10), Decimal(90)) for m in (1, 2, 3)]
+    out = {r["s_payeetrecode"]: r for r in models.monthly_forecast(spark.createDataFrame(rows, CLEAN)).collect()}
+    assert {r["forecast_month"] for r in out.values()} == {dt.date(2024, 7, 1)}
+    assert abs(out["T1"]["forecast"] - 50) < 1e-6
+    assert out["T2"]["months"] == 6 and out["T2"]["forecast"] < 0
+
+
+def test_late_messages_are_dropped_once_their_window_is_closed(spark, tmp_path):
+    # Made-up feed in four deliveries; the third brings a message of a window closed by the second.
+    folder = str(tmp_path / "feed")
+    for offset, times in enumerate((["10:01", "11:30"], ["11:31"], ["10:02", "11:32"], ["12:30"])):
+        rows = [(f"{i} a F 9".encode(), "student-feed", 0, offset * 10 + i, dt.datetime.fromisoformat(f"2024-01-01 {t}"))
+                for i, t in enumerate(times)]
+        spark.createDataFrame(rows, "value binary, topic string, partition int, offset long, timestamp timestamp").coalesce(
+            1).write.mode("append").parquet(folder)
+    messages = message_files(spark, folder, "student-feed", max_files_per_trigger=1)
+    counts = {r["window_start"].strftime("%H:%M"): r["messages"] for r in streams.closed_windows(spark, messages).collect()}
+    assert counts == {"10:00": 1, "11:30": 3}
+
+
 def test_anomaly_model_flags_an_injected_day(spark):
     # Made-up daily totals around 100 for 300 days, with one day of 5000 near the end.
     rnd = random.Random(3)
