@@ -81,7 +81,7 @@ def main() -> None:
     stream.add_argument("--password")
     stream.add_argument("--checkpoint", required=True)
     stream.add_argument("--echo")
-    stream.add_argument("--quarantine")
+    stream.add_argument("--quarantine", help="folder for bad messages; without it the first one stops the stream")
     stream.add_argument("--trigger", default="5 seconds")
     stream.add_argument("--max-offsets", type=int, default=None)
     stream.set_defaults(func=stream_students)

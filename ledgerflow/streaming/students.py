@@ -11,7 +11,8 @@ replayed batches harmless.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -95,57 +96,76 @@ def raw_stream(spark: SparkSession, messages: DataFrame, output: str, checkpoint
 
 # Loading into the database ------------------------------------------------
 
+def set_bad_aside(classified: DataFrame, quarantine_path: str | None) -> None:
+    """Add a batch's bad messages to the quarantine; without one, a bad message stops the stream.
+
+    A batch that runs again adds its bad messages again, at the same topic, partition and offset.
+    """
+    bad = classified.where(F.col("reason").isNotNull()).select(
+        "topic", "partition", "offset", F.col("text").alias("value"), "reason")
+    if quarantine_path:
+        bad.write.mode("append").parquet(quarantine_path)
+    elif (first := bad.drop("value").first()) is not None:
+        raise ValueError(f"bad student message {first['topic']}/{first['partition']}/{first['offset']}: {first['reason']}")
+
+
+@contextmanager
+def classified_batch(batch: DataFrame, quarantine_path: str | None) -> Iterator[DataFrame]:
+    """The good messages of a batch, parsed once for all its writes, after its bad ones were set aside."""
+    classified = classify_messages(batch).persist()
+    try:
+        set_bad_aside(classified, quarantine_path)
+        yield classified.where(F.col("reason").isNull())
+    finally:
+        classified.unpersist()
+
+
 def database_writer(url: str, table: str, properties: dict | None = None, echo_path: str | None = None,
                     quarantine_path: str | None = None, batch_size: int = 1000,
-                    max_connections: int = 8, on_bad: str = "quarantine") -> Callable[[DataFrame, int], None]:
-    """Per batch: echo tokens, quarantine bad messages, append good rows with batched INSERTs.
+                    max_connections: int = 8) -> Callable[[DataFrame, int], None]:
+    """Per batch: quarantine bad messages, echo tokens, append good rows with batched INSERTs.
 
-    With ``on_bad='fail'`` a batch holding a bad message stops the stream,
+    Without a quarantine, a batch holding a bad message stops the stream,
     naming the message, before anything of that batch is written.
     """
     def write(batch: DataFrame, batch_id: int) -> None:
-        if echo_path:
-            echo_lines(batch.where(F.col("value").isNotNull())).write.mode("overwrite").text(
-                f"{echo_path}/batch={batch_id}")
-        classified = classify_messages(batch)
-        if on_bad == "fail":
-            bad = classified.where(F.col("reason").isNotNull()).select("topic", "partition", "offset", "reason").first()
-            if bad is not None:
-                raise ValueError(f"bad student message {bad['topic']}/{bad['partition']}/{bad['offset']}: "
-                                 f"{bad['reason']}")
-        if quarantine_path:
-            (classified.where(F.col("reason").isNotNull())
-             .select("topic", "partition", "offset", F.col("text").alias("value"), "reason")
-             .write.mode("overwrite").parquet(f"{quarantine_path}/batch={batch_id}"))
-        good = classified.where(F.col("reason").isNull()).select("id", "name", "gender", "age")
-        jdbc_sink.jdbc_append(good, url, table, properties, batch_size, max_connections)
+        with classified_batch(batch, quarantine_path) as good:
+            if echo_path:
+                echo_lines(batch.where(F.col("value").isNotNull())).write.mode("overwrite").text(
+                    f"{echo_path}/batch={batch_id}")
+            jdbc_sink.jdbc_append(good.select("id", "name", "gender", "age"), url, table, properties, batch_size,
+                                  max_connections)
     return write
 
 
 def student_stream_load(spark: SparkSession, messages: DataFrame, url: str, table: str, checkpoint: str,
                         properties: dict | None = None, echo_path: str | None = None,
-                        quarantine_path: str | None = None, trigger: str | None = "5 seconds",
-                        on_bad: str = "quarantine") -> StreamingQuery:
-    """Feed → typed rows → database table, every ``trigger`` until stopped (at-least-once)."""
+                        quarantine_path: str | None = None, trigger: str | None = "5 seconds") -> StreamingQuery:
+    """Feed → typed rows → database table, every ``trigger`` until stopped (at-least-once).
+
+    Bad messages go to ``quarantine_path``; without one, the first of them stops the stream.
+    """
     writer = messages.writeStream.foreachBatch(
-        database_writer(url, table, properties, echo_path, quarantine_path, on_bad=on_bad))
+        database_writer(url, table, properties, echo_path, quarantine_path))
     return run(start(writer, trigger, checkpoint), trigger is None)
 
 
-def replay_safe_writer(url: str, table: str, properties: dict | None = None) -> Callable[[DataFrame, int], None]:
+def replay_safe_writer(url: str, table: str, properties: dict | None = None,
+                       quarantine_path: str | None = None) -> Callable[[DataFrame, int], None]:
     """Per batch: stage the good rows, then insert those whose message isn't stored yet, in one statement.
 
     A message is known by its topic, partition and offset, which are stored with
     its row. So replays, restarts and even a new checkpoint, which numbers its
-    batches from the start, write every message once.
+    batches from the start, write every message once. Bad messages are handled as in ``database_writer``.
     """
     def write(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        good = parse_students(batch).select(
-            F.col("topic").alias("msg_topic"), F.col("partition").alias("msg_partition"),
-            F.col("offset").alias("msg_offset"), "id", "name", "gender", "age")
-        staged = jdbc_sink.stage(good.dropDuplicates(["msg_topic", "msg_partition", "msg_offset"]), url,
-                                 jdbc_sink.staging_name(table), properties, column_types="msg_topic VARCHAR(255)")
+        with classified_batch(batch, quarantine_path) as good:
+            good = good.select(
+                F.col("topic").alias("msg_topic"), F.col("partition").alias("msg_partition"),
+                F.col("offset").alias("msg_offset"), "id", "name", "gender", "age")
+            staged = jdbc_sink.stage(good.dropDuplicates(["msg_topic", "msg_partition", "msg_offset"]), url,
+                                     jdbc_sink.staging_name(table), properties, column_types="msg_topic VARCHAR(255)")
         quote = jdbc_sink.identifier_quote(spark, url)
         names = [f"{quote}{c}{quote}" for c in good.columns]
         same = " AND ".join(f"t.{c} = s.{c}" for c in names[:3])
@@ -158,25 +178,26 @@ def replay_safe_writer(url: str, table: str, properties: dict | None = None) ->
     return write
 
 
-def upsert_writer(url: str, table: str, versions_table: str,
-                  properties: dict | None = None) -> Callable[[DataFrame, int], None]:
+def upsert_writer(url: str, table: str, versions_table: str, properties: dict | None = None,
+                  quarantine_path: str | None = None) -> Callable[[DataFrame, int], None]:
     """Per batch: the latest message per id is merged into the table in one transaction.
 
     Latest means greatest (timestamp, offset, topic, partition); the stored
-    versions make the result independent of batch order.
+    versions make the result independent of batch order. Bad messages are handled as in ``database_writer``.
     """
     order = ["msg_time", "msg_offset", "msg_topic", "msg_partition"]
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        good = parse_students(batch, keep=PARSED_KEYS).select(
-            "id", "name", "gender", "age", F.col("timestamp").alias("msg_time"),
-            F.col("offset").alias("msg_offset"), F.col("topic").alias("msg_topic"),
-            F.col("partition").alias("msg_partition"))
-        winners = latest_by_key(good, ["id"], order, ["name", "gender", "age", *order])
-        jdbc_sink.upsert_latest(batch.sparkSession, winners, url, table, versions_table, "id",
-                                ["name", "gender", "age"],
-                                [("msg_time", "TIMESTAMP"), ("msg_offset", "BIGINT"),
-                                 ("msg_topic", "VARCHAR(255)"), ("msg_partition", "INT")], properties)
+        with classified_batch(batch, quarantine_path) as good:
+            good = good.select(
+                "id", "name", "gender", "age", F.col("timestamp").alias("msg_time"),
+                F.col("offset").alias("msg_offset"), F.col("topic").alias("msg_topic"),
+                F.col("partition").alias("msg_partition"))
+            winners = latest_by_key(good, ["id"], order, ["name", "gender", "age", *order])
+            jdbc_sink.upsert_latest(batch.sparkSession, winners, url, table, versions_table, "id",
+                                    ["name", "gender", "age"],
+                                    [("msg_time", "TIMESTAMP"), ("msg_offset", "BIGINT"),
+                                     ("msg_topic", "VARCHAR(255)"), ("msg_partition", "INT")], properties)
     return write
 
 
