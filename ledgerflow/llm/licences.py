@@ -55,11 +55,18 @@ NOTICE_SUBJECTS = ["", "This work is ", "This file is ", "This software is ", "T
 SPELLINGS = {"licence": "license", "licenced": "licensed", "sublicence": "sublicense", "non infringement": "noninfringement",
              "merchantibility": "merchantability", "favour": "favor", "organisation": "organization", "v 2": "version 2",
              "v 3": "version 3", "v2": "version 2", "v3": "version 3"}
+# Headings above the text of a short licence.
+TITLES = ["", "{0} License ", "The {0} License ", "The {0} License ({0}) ", "{0} License ({0}) "]
+# Lines that only say whose work it is. Where a line of running text begins with "copyright" or "(c)", one of these words follows.
+COPYRIGHT_LINE = (r"(?m)^\W*(?:copyright\b(?!\W*(?:notices?|holders?|owners?|ownership|licen[cs]es?|licensing|laws?|lines?|statements?"
+                  r"|interests?|permission|disclaimer|treaty|doctrines|patent|and|or|on|of|in|to|for|if|is|are|also|like|that|those"
+                  r"|resulting|remains|appears?|s)\b)"
+                  r"|\(c\)(?!\W*(?:you|under|representations|the licen[cs]es)\b)|©)[^\n]*$")
 
 
 def canonical(text: Column) -> Column:
     """Lower-case words between single spaces, without copyright lines and with one spelling for each word."""
-    text = F.regexp_replace(F.lower(text), r"(?m)^\W*(?:copyright\b|\(c\)|©)[^\n]*$", " ")
+    text = F.regexp_replace(F.lower(text), COPYRIGHT_LINE, " ")
     text = F.concat(F.lit(" "), F.regexp_replace(text, r"[^\p{L}\p{N}]+", " "), F.lit(" "))
     for old, new in SPELLINGS.items():
         text = F.replace(text, F.lit(f" {old} "), F.lit(f" {new} "))
@@ -70,8 +77,7 @@ def known_licences(spark: SparkSession) -> DataFrame:
     """The built-in list of texts (licence, text): short licences in full, and notices that name a licence."""
     notices = [(licence, f"{subject}{opening} {name}") for licence, names in LICENCE_NAMES.items()
                for subject, opening, name in product(NOTICE_SUBJECTS, NOTICE_OPENINGS, names)]
-    titled = [(licence, f"{title}{text}") for licence, text in LICENCE_TEXTS.items()
-              for title in ("", f"{licence} License ", f"The {licence} License ")]
+    titled = [(licence, title.format(licence) + text) for licence, text in LICENCE_TEXTS.items() for title in TITLES]
     return spark.createDataFrame(notices + titled, "licence string, text string")
 
 

@@ -256,3 +256,13 @@ def test_licences_in_other_spellings(spark):
     texts = [f"The MIT Licence\n\nCopyright (c) 2020 Someone\n\n{mit.lower()}", "text\nlicenced under the apache licence version 2.0!\nmore", "about the MIT license", None]
     got = {r.doc_id: (r.whole, r.licences) for r in licences.find_licences(table(spark, texts), licences.known_licences(spark)).collect()}
     assert got == {0: ("MIT", ["MIT"]), 1: (None, ["Apache-2.0"]), 2: (None, []), 3: (None, [])}
+
+
+def test_licences_with_any_line_breaks_and_headings(spark):
+    """Running text that wraps before "copyright" stays; lines that name a holder go, with a year or without."""
+    isc, mit = licences.LICENCE_TEXTS["ISC"], licences.LICENCE_TEXTS["MIT"]
+    for word in ("copyright notice", "COPYRIGHT HOLDERS"):
+        isc, mit = (" ".join(t.split()).replace(f" {word}", f"\n{word}") for t in (isc, mit))
+    texts = [f"ISC License\n\nCopyright (c) 2020, Someone\n\n{isc}", f"The MIT License (MIT)\n\nCopyright Someone\n\n{mit}"]
+    got = licences.find_licences(table(spark, texts), licences.known_licences(spark)).orderBy("doc_id").collect()
+    assert [r.whole for r in got] == ["ISC", "MIT"]
