@@ -8,6 +8,8 @@ theirs, since a notice is usually one line. Everything is DataFrame functions.
 
 from __future__ import annotations
 
+import re
+from importlib.resources import files
 from itertools import product
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -15,7 +17,8 @@ from pyspark.sql import functions as F
 
 from ledgerflow.llm.rows import documents
 
-# Short licences in full, as published.
+# Short licences in full, as published. The folder licence_texts holds the others, each in a file named
+# after it; " - " and a note follow the name of a further edition.
 LICENCE_TEXTS = {
     "MIT": """Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated
 documentation files (the "Software"), to deal in the Software without restriction, including without limitation the
@@ -54,14 +57,23 @@ NOTICE_SUBJECTS = ["", "This work is ", "This file is ", "This software is ", "T
 # Spellings that mean the same in licence texts; the left one is replaced, after lower-casing.
 SPELLINGS = {"licence": "license", "licenced": "licensed", "sublicence": "sublicense", "non infringement": "noninfringement",
              "merchantibility": "merchantability", "favour": "favor", "organisation": "organization", "v 2": "version 2",
-             "v 3": "version 3", "v2": "version 2", "v3": "version 3"}
+             "v 3": "version 3", "v2": "version 2", "v3": "version 3", "https": "http"}
 # Headings above the text of a short licence.
-TITLES = ["", "{0} License ", "The {0} License ", "The {0} License ({0}) ", "{0} License ({0}) "]
+TITLES = ["", "{0} ", "{0} License ", "The {0} License ", "The {0} License ({0}) ", "{0} License ({0}) "]
+TITLE_NAMES = {"BSD-2-Clause": ["BSD-2-Clause", "BSD", "Simplified BSD", "FreeBSD"],
+               "BSD-3-Clause": ["BSD-3-Clause", "BSD", "New BSD", "Modified BSD", "Revised BSD", "3-Clause BSD"]}
+# The publisher's address in the GNU licences, and the one before it.
+ADDRESS = (r"51 Franklin St(?:reet)?, Fifth Floor,\s+Boston,\s+MA\s+02110-1301,?\s+USA", "59 Temple Place, Suite 330, Boston, MA 02111-1307 USA")
+# What may follow the terms of a long licence: how to apply it.
+TERMS_END = "END OF TERMS AND CONDITIONS"
+# In canonical form, the places where a licence names its holder; what follows the groups doesn't count.
+HOLDER = (r" (?:(is provided by) .{1,200}?(?= as is\b)|(as is and) .{1,100}?(?= disclaims?\b)|(in no event shall) .{1,200}?(?= be liable\b)"
+          r"|(neither the names? of) .{1,200}? nor the names? of(?: its| any| their| other| the)?(?= contributors\b))")
 # Lines that only say whose work it is. Where a line of running text begins with "copyright" or "(c)", one of these words follows.
 COPYRIGHT_LINE = (r"(?m)^\W*(?:copyright\b(?!\W*(?:notices?|holders?|owners?|ownership|licen[cs]es?|licensing|laws?|lines?|statements?"
                   r"|interests?|permission|disclaimer|treaty|doctrines|patent|and|or|on|of|in|to|for|if|is|are|also|like|that|those"
                   r"|resulting|remains|appears?|s)\b)"
-                  r"|\(c\)(?!\W*(?:you|under|representations|the licen[cs]es)\b)|©)[^\n]*$")
+                  r"|\(c\)(?!\W*(?:you|under|representations|the licen[cs]es)\b)|©|all rights reserved[^\w\n]*$)[^\n]*$")
 
 
 def canonical(text: Column) -> Column:
@@ -70,15 +82,31 @@ def canonical(text: Column) -> Column:
     text = F.concat(F.lit(" "), F.regexp_replace(text, r"[^\p{L}\p{N}]+", " "), F.lit(" "))
     for old, new in SPELLINGS.items():
         text = F.replace(text, F.lit(f" {old} "), F.lit(f" {new} "))
-    return F.trim(text)
+    return F.trim(F.regexp_replace(text, HOLDER, " $1$2$3$4"))
+
+
+def licence_texts() -> list[tuple[str, str]]:
+    """All full texts (licence, text), with the headings, and without the list numbers and appendices, that copies of them have or lack."""
+    stored = [(file.name.removesuffix(".txt").split(" - ")[0], file.read_text("utf-8"))
+              for file in (files(__package__) / "licence_texts").iterdir() if file.name.endswith(".txt")]
+    texts = []
+    for licence, text in sorted([*stored, *LICENCE_TEXTS.items()]):
+        if licence in LICENCE_TEXTS or licence in TITLE_NAMES:
+            bodies = {text, re.sub(r"(?m)^\d\. ", "", text)}
+            texts += [(licence, title.format(name) + body) for name in TITLE_NAMES.get(licence, [licence])
+                      for title in TITLES for body in bodies]
+        else:
+            for edition in {text, re.sub(*ADDRESS, text)}:
+                terms, end, _ = edition.partition(TERMS_END)
+                texts += [(licence, body) for body in {edition, terms, terms + end}]
+    return texts
 
 
 def known_licences(spark: SparkSession) -> DataFrame:
-    """The built-in list of texts (licence, text): short licences in full, and notices that name a licence."""
+    """The built-in list of texts (licence, text): licences in full, and notices that name a licence."""
     notices = [(licence, f"{subject}{opening} {name}") for licence, names in LICENCE_NAMES.items()
                for subject, opening, name in product(NOTICE_SUBJECTS, NOTICE_OPENINGS, names)]
-    titled = [(licence, title.format(licence) + text) for licence, text in LICENCE_TEXTS.items() for title in TITLES]
-    return spark.createDataFrame(notices + titled, "licence string, text string")
+    return spark.createDataFrame(notices + licence_texts(), "licence string, text string")
 
 
 def find_licences(docs: DataFrame, known: DataFrame) -> DataFrame:
@@ -93,7 +121,8 @@ def find_licences(docs: DataFrame, known: DataFrame) -> DataFrame:
     row = F.monotonically_increasing_id()
     rows = docs.select(row.alias("row"), "doc_id", "text")
     parts = rows.select("row", F.posexplode(F.concat(F.array("text"), F.split("text", "\n"))).alias("part", "text"))
-    found = (parts.withColumn("digest", F.sha2(canonical(F.col("text")), 256)).join(digests, "digest")
+    # A digest that can't be null needs no null filter before the join, which would compute it a second time.
+    found = (parts.withColumn("digest", F.coalesce(F.sha2(canonical(F.col("text")), 256), F.lit(""))).join(digests, "digest")
              .groupBy("row").agg(F.array_sort(F.collect_set("licence")).alias("licences"),
                                  F.min(F.when(F.col("part") == 0, F.col("licence"))).alias("whole")))
     return rows.select("row", "doc_id").join(found, "row", "left").select(

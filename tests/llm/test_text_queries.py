@@ -5,6 +5,7 @@ from __future__ import annotations
 import hashlib
 import os
 import random
+from importlib.resources import files
 
 import numpy as np
 import pytest
@@ -266,3 +267,18 @@ def test_licences_with_any_line_breaks_and_headings(spark):
     texts = [f"ISC License\n\nCopyright (c) 2020, Someone\n\n{isc}", f"The MIT License (MIT)\n\nCopyright Someone\n\n{mit}"]
     got = licences.find_licences(table(spark, texts), licences.known_licences(spark)).orderBy("doc_id").collect()
     assert [r.whole for r in got] == ["ISC", "MIT"]
+
+
+def test_full_licence_texts_of_any_holder(spark):
+    """Copies of the published texts, without an appendix or with another holder in the clauses; a changed one is none."""
+    full = dict(licences.licence_texts())
+    stored = {name: (files(licences.__package__) / "licence_texts" / f"{name}.txt").read_text("utf-8")
+              for name in ("Apache-2.0", "GPL-3.0", "LGPL-3.0", "MPL-2.0", "BSD-2-Clause", "BSD-3-Clause")}
+    assert set(stored) < set(full)
+    bsd = (stored["BSD-3-Clause"].replace("the copyright holder nor the names of its", "Some Company nor the names of its")
+           .replace("THE COPYRIGHT HOLDERS AND CONTRIBUTORS", "SOME COMPANY").replace("THE COPYRIGHT HOLDER OR CONTRIBUTORS", "SOME COMPANY"))
+    assert bsd.lower().count("some company") == 3
+    texts = [*stored.values(), f"Copyright (c) 2020, Some Company\nAll rights reserved.\n\n{bsd}",
+             stored["Apache-2.0"].split("APPENDIX")[0], stored["MPL-2.0"].replace("non-exclusive", "exclusive")]
+    got = licences.find_licences(table(spark, texts), licences.known_licences(spark)).orderBy("doc_id").collect()
+    assert [r.whole for r in got] == [*stored, "BSD-3-Clause", "Apache-2.0", None]
