@@ -116,8 +116,8 @@ def language_samples(labelled: DataFrame) -> tuple[tuple[str, str], ...]:
     """
     small_batches(labelled.sparkSession)
     usable = labelled.filter("lang is not null and text is not null").select("lang", "text", F.xxhash64("text").alias("place"))
-    bounds = usable.groupBy("lang").agg(F.count("*").alias("n"))
-    # Three times the wanted share of each language's rows, then exactly the first ones.
+    bounds = usable.groupBy("lang").agg(F.count_distinct("place").alias("n"))
+    # Three times the wanted share of each language's distinct texts, then exactly the first ones.
     near = usable.join(F.broadcast(bounds), "lang").filter(
         F.pmod("place", F.lit(1_000_000)) <= F.lit(3_000_000 * SAMPLE_DOCUMENTS) / F.col("n"))
     rows = (near.groupBy("lang").agg(F.slice(F.array_sort(F.collect_set(F.struct("place", "text"))), 1, SAMPLE_DOCUMENTS)

@@ -164,6 +164,13 @@ def test_languages_of_held_out_documents(spark, data_root):
     assert sum(r.lang_pred == r.lang for r in rows) >= 0.97 * len(rows)
 
 
+def test_samples_of_a_language_made_up_mostly_of_copies(spark):
+    copies = spark.range(30_000).select(F.lit("a text repeated over and over").alias("text"), F.lit("en").alias("lang"))
+    others = spark.createDataFrame([(" ".join(words(i, 5)), "en") for i in range(20)], "text string, lang string")
+    [(_, sample)] = language.language_samples(copies.union(others))
+    assert all(" ".join(words(i, 5)) in sample for i in range(20)) and sample.count("a text repeated") == 1
+
+
 def test_automaton_accepts_exactly_the_substrings():
     text = [1, 2, 1, 1, 2, 2, 1, 3]
     step, accepted = language.suffix_automaton(text), set()
