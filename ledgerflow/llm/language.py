@@ -111,11 +111,12 @@ def count_phrases(texts: list[str], samples: tuple[tuple[str, str], ...]) -> np.
 def language_samples(labelled: DataFrame) -> tuple[tuple[str, str], ...]:
     """Up to ``SAMPLE_CHARS`` characters of text per language, from up to ``SAMPLE_DOCUMENTS`` rows (text, lang) each.
 
+    The label ``und`` names no language, so its texts are left out.
     Rows are taken in the order of a hash of their text. The result goes to the
     tasks, and its size doesn't depend on the number of rows.
     """
     small_batches(labelled.sparkSession)
-    usable = labelled.filter("lang is not null and text is not null").select("lang", "text", F.xxhash64("text").alias("place"))
+    usable = labelled.filter((F.col("lang") != UNKNOWN) & F.col("text").isNotNull()).select("lang", "text", F.xxhash64("text").alias("place"))
     bounds = usable.groupBy("lang").agg(F.count_distinct("place").alias("n"))
     # Three times the wanted share of each language's distinct texts, then exactly the first ones.
     near = usable.join(F.broadcast(bounds), "lang").filter(
@@ -153,6 +154,14 @@ def predict_language(text: Column, samples: tuple[tuple[str, str], ...]) -> Colu
     return predict(text)
 
 
+def has_letter(text: Column) -> Column:
+    """Whether a text has a letter of any script; false for null."""
+    @F.pandas_udf("boolean")
+    def check(texts: pd.Series) -> pd.Series:
+        return pd.Series([isinstance(t, str) and bool(_LETTER.search(t)) for t in texts], dtype=bool)
+    return check(text)
+
+
 def held_out(doc_id: Column) -> Column:
     """Documents never learned from: those whose id, as text, has CRC-32 remainder 1 by 3."""
     return F.coalesce(F.crc32(doc_id.cast("string").cast("binary")) % 3 == 1, F.lit(False))
@@ -169,8 +178,13 @@ def document_languages(docs: DataFrame) -> DataFrame:
 
 
 def keep_known_languages(docs: DataFrame) -> DataFrame:
-    """``docs`` without the documents that have no text in any language: null, or no letter at all."""
+    """``docs`` without the documents that have no text in any language: null, or no letter at all.
+
+    Where no labelled text tells languages apart, all texts with a letter stay.
+    """
     samples = language_samples(docs.filter(~held_out(F.col("doc_id"))))
+    if not samples:
+        return docs.filter(has_letter(F.col("text")))
     found = "_language"
     return (docs.withColumn(found, predict_language(F.col("text"), samples))
             .filter(F.col(f"{found}.lang_pred") != UNKNOWN).select(docs.columns))

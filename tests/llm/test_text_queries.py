@@ -171,6 +171,12 @@ def test_samples_of_a_language_made_up_mostly_of_copies(spark):
     assert all(" ".join(words(i, 5)) in sample for i in range(20)) and sample.count("a text repeated") == 1
 
 
+@pytest.mark.parametrize("label", [None, "und"])
+def test_texts_without_any_known_language_stay(spark, label):
+    docs = table(spark, ["plain words", "слова", "", "12 34!", None]).withColumn("lang", F.lit(label).cast("string"))
+    assert {r.doc_id for r in language.keep_known_languages(docs).collect()} == {0, 1}
+
+
 def test_automaton_accepts_exactly_the_substrings():
     text = [1, 2, 1, 1, 2, 2, 1, 3]
     step, accepted = language.suffix_automaton(text), set()
