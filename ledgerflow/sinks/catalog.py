@@ -7,6 +7,8 @@ identifiers (``IDENTIFIER(:name)``), never pasted into SQL text.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -31,10 +33,9 @@ def replace_table(spark: SparkSession, df: DataFrame, table: str, database: str
                   partition_by: list[str] | None = None) -> DataFrame:
     """Replace a table's rows and schema with ``df``; keep the old table if ``df`` fails.
 
-    The new rows are first written to a staging table. Only when that write
-    has succeeded is the old table dropped and the staging table renamed into
-    its place, so a failure while computing ``df`` leaves the old table intact.
-    (The drop-and-rename swap itself is not atomic.)
+    The new rows are first written to a staging table. Only when that write has succeeded
+    does it take the old table's place, which is dropped last, so a failure at any step
+    leaves the old table intact. (For a moment between two renames there is no table.)
     """
     return swap_table(spark, stage_table(spark, df, table, database, partition_by), table, database)
 
@@ -54,11 +55,39 @@ def stage_table(spark: SparkSession, df: DataFrame, table: str, database: str |
     return staging
 
 
+def rename_table(spark: SparkSession, name: str, new_name: str) -> None:
+    """Rename a table; both names carry the database, if any."""
+    spark.sql("ALTER TABLE IDENTIFIER(:s) RENAME TO IDENTIFIER(:t)", args={"s": name, "t": new_name})
+
+
+@contextmanager
+def table_swapped(spark: SparkSession, staging: str, target: str) -> Iterator[None]:
+    """Put a staging table in the place of ``target``; if that or the block fails, the old table returns.
+
+    The old table is renamed aside and dropped only after the block.
+    """
+    aside = f"{target}__old_{uuid.uuid4().hex[:10]}" if spark.catalog.tableExists(target) else None
+    if aside:
+        rename_table(spark, target, aside)
+    placed = False
+    try:
+        rename_table(spark, staging, target)
+        placed = True
+        yield
+    except Exception:
+        drop_table(spark, target if placed else staging)
+        if aside:
+            rename_table(spark, aside, target)
+        raise
+    if aside:
+        drop_table(spark, aside)
+
+
 def swap_table(spark: SparkSession, staging: str, table: str, database: str | None = None) -> DataFrame:
-    """Put a staging table in the place of ``table``."""
+    """Put a staging table in the place of ``table``, which stays if that fails."""
     target = qualified(table, database)
-    drop_table(spark, target)
-    spark.sql("ALTER TABLE IDENTIFIER(:s) RENAME TO IDENTIFIER(:t)", args={"s": staging, "t": target})
+    with table_swapped(spark, staging, target):
+        pass
     return spark.table(target)
 
 

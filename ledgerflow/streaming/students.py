@@ -160,21 +160,20 @@ def replay_safe_writer(url: str, table: str, properties: dict | None = None,
     """
     def write(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        with classified_batch(batch, quarantine_path) as good:
-            good = good.select(
-                F.col("topic").alias("msg_topic"), F.col("partition").alias("msg_partition"),
-                F.col("offset").alias("msg_offset"), "id", "name", "gender", "age")
-            staged = jdbc_sink.stage(good.dropDuplicates(["msg_topic", "msg_partition", "msg_offset"]), url,
-                                     jdbc_sink.staging_name(table), properties, column_types="msg_topic VARCHAR(255)")
-        quote = jdbc_sink.identifier_quote(spark, url)
-        names = [f"{quote}{c}{quote}" for c in good.columns]
+        columns = ["msg_topic", "msg_partition", "msg_offset", "id", "name", "gender", "age"]
+        quote, staged = jdbc_sink.identifier_quote(spark, url), jdbc_sink.staging_name(table)
+        names = [f"{quote}{c}{quote}" for c in columns]
         same = " AND ".join(f"t.{c} = s.{c}" for c in names[:3])
         try:
+            with classified_batch(batch, quarantine_path) as good:
+                good = good.select("topic", "partition", "offset", "id", "name", "gender", "age").toDF(*columns)
+                jdbc_sink.stage(good.dropDuplicates(columns[:3]), url, staged, properties,
+                                column_types="msg_topic VARCHAR(255)")
             jdbc_sink.execute(spark, url, [
                 f"INSERT INTO {table} ({', '.join(names)}) SELECT {', '.join(f's.{c}' for c in names)} FROM {staged} s "
                 f"WHERE NOT EXISTS (SELECT 1 FROM {table} t WHERE {same})"], properties)
         finally:
-            jdbc_sink.execute(spark, url, [f"DROP TABLE {staged}"], properties)
+            jdbc_sink.drop_staged(spark, url, staged, properties)
     return write
 
 
