@@ -8,14 +8,14 @@ reconciled line by line with the quarantine table.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerflow.functions.checks import amount_decimal, month_number, yyyymmdd_date
 from ledgerflow.functions.plan import evaluate_once
-from ledgerflow.operators.records import layout_columns, tokenize_lines
+from ledgerflow.operators.records import layout_columns, line_tokens, quoted_tokens, tokenize_lines
 from ledgerflow.schemas import RECEIPT_FIELDS, string_layout
 
 CODE_FIELDS = [f for f in RECEIPT_FIELDS if f not in ("f_amt", "d_acct", "i_ofmonth", "s_trimflag")]
@@ -27,13 +27,15 @@ def line_columns(lines: DataFrame) -> list[str]:
     return [c for c in ("file_name", "line_no", "value", "file_time") if c in lines.columns]
 
 
-def classify_receipts(lines: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
+def classify_receipts(lines: DataFrame, columns: Sequence[str] | None = None,
+                      tokens: Callable[[Column], Column] = line_tokens, keep: Sequence[str] = ()) -> DataFrame:
     """Every receipt line with its 15 fields, typed values and quarantine ``reason``.
 
     ``columns`` names those a report needs; the others are then neither read nor carried.
+    ``tokens`` is the way to split a line, ``keep`` names other columns of ``lines`` to carry along.
     """
-    tok = tokenize_lines(lines)
-    fields = tok.select(*line_columns(lines), "n_tokens",
+    tok = tokenize_lines(lines, tokens)
+    fields = tok.select(*line_columns(lines), *keep, "n_tokens",
                         *layout_columns(string_layout(RECEIPT_FIELDS)))
     typed = fields.select(
         "*",
@@ -67,6 +69,16 @@ def receipt_quarantine(lines: DataFrame) -> DataFrame:
     return classify_receipts(lines, ["file_name", "line_no", "value"]).where(F.col("reason").isNotNull())
 
 
+def reread_quarantined(quarantined: DataFrame) -> DataFrame:
+    """Quarantined lines (file_name, line_no, value, reason) read again as properly quoted text.
+
+    Gives every line with its fields and typed values, the first reading's reason as
+    ``first_reason`` and the second one's as ``reason`` (null for a line that is now good).
+    """
+    lines = quarantined.withColumnRenamed("reason", "first_reason")
+    return classify_receipts(lines, tokens=quoted_tokens, keep=["first_reason"])
+
+
 def _receipt_field_sql() -> str:
     return ",\n           ".join(f"replace(tok[{i + 1}], '\"', '') AS {name}" for i, name in enumerate(RECEIPT_FIELDS))
 

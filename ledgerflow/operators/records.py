@@ -7,7 +7,7 @@ projection and every field reads from that array.
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -30,9 +30,20 @@ def split_fields(lines: DataFrame) -> DataFrame:
     return lines.select("file_name", "line_no", line_tokens(F.col("value")).alias("tokens"))
 
 
-def tokenize_lines(lines: DataFrame) -> DataFrame:
-    """All line columns plus ``tokens`` and ``n_tokens``."""
-    with_tokens = lines.withColumn("tokens", line_tokens(F.col("value")))
+def quoted_tokens(value: Column) -> Column:
+    """Tokens of a line read as quoted text: a comma splits only after an even number of double quotes.
+
+    Empty tokens at the end count. Quotes are removed. In the pieces between them, every
+    second one lies inside quotes; a quote stands in for its commas while the line is split.
+    """
+    pieces = F.transform(F.split(drop_final_cr(value), '"', -1),
+                         lambda piece, i: F.when(i % 2 == 1, F.translate(piece, ",", '"')).otherwise(piece))
+    return F.transform(F.split(F.array_join(pieces, ""), ",", -1), lambda token: F.translate(token, '"', ","))
+
+
+def tokenize_lines(lines: DataFrame, tokens: Callable[[Column], Column] = line_tokens) -> DataFrame:
+    """All line columns plus ``tokens`` and ``n_tokens``; ``tokens`` is the way to split a line."""
+    with_tokens = lines.withColumn("tokens", tokens(F.col("value")))
     return with_tokens.withColumn("n_tokens", F.size("tokens"))
 
 
