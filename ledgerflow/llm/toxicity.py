@@ -3,8 +3,8 @@
 The network sees each word as a few numbers: how strongly the word itself, and the
 groups of five characters in it, speak for either label in the labelled sample.
 The character groups let it judge misspelt words that the sample doesn't have. A
-document is as toxic as its worst window. Training and scoring are numpy; in
-scoring, thousands of windows advance together, one word at a time.
+document is as toxic as its worst window, and a window starts at every word. Training
+and scoring are numpy; in scoring, thousands of stretches advance together, one word at a time.
 """
 
 from __future__ import annotations
@@ -24,13 +24,13 @@ from ledgerflow.llm.rows import documents, small_batches
 from ledgerflow.llm.words import plain_words
 
 SAMPLE_DOCUMENTS = 3000  # labelled documents the network may be trained on
-WINDOW, STRIDE = 24, 16  # words
+WINDOW, STRIDE = 24, 16  # words in a window; from one window to the next in training
 HIDDEN, FEATURES = 6, 5
 THRESHOLD = 0.3
 PRIOR = 4  # added to the variance of a count: what a few texts say weighs little
 DECAY = 0.02  # of the weights, for each unit of the learning rate
 STEPS, BATCH, RATE = 500, 128, 0.01
-_AT_ONCE = 8192  # windows scored together
+_AT_ONCE = 4096  # stretches of two windows' length scored together
 _TEXTS = 1000  # texts cut into windows together; bounds a task's memory
 
 
@@ -108,11 +108,23 @@ def _pool(states: np.ndarray, mask: np.ndarray, weights: dict[str, np.ndarray])
     return _sigmoid(pooled @ weights["out"] + weights["bias"]), attention, pooled
 
 
-def _score(ahead: np.ndarray, behind: np.ndarray, mask: np.ndarray, weights: dict[str, np.ndarray]) -> np.ndarray:
-    """Probability of each window from the gate inputs of both directions; ``behind`` runs backwards."""
+def _worst(ahead: np.ndarray, behind: np.ndarray, mask: np.ndarray, weights: dict[str, np.ndarray]) -> np.ndarray:
+    """Highest probability of all windows in each stretch, from the gate inputs of both directions.
+
+    ``behind`` runs backwards. The network reads a stretch once. Attention over a window is a
+    weighted mean, so running sums of the weights and the weighted states give every window's.
+    """
     states = np.concatenate([_read(ahead, mask, weights["back0"], None),
                              _read(behind, mask[::-1], weights["back1"], None)[::-1]], axis=2)
-    return _pool(states, mask, weights)[0]
+    focus = states @ weights["focus"]
+    share = np.exp((focus - focus.max(axis=0)).astype(np.float64)) * mask
+    sums = np.concatenate([states * share[:, :, None], share[:, :, None]], axis=2).cumsum(axis=0)
+    inside = sums[WINDOW - 1:].copy()
+    inside[1:] -= sums[:-WINDOW]
+    score = _sigmoid(inside[:, :, :-1] @ weights["out"] / np.maximum(inside[:, :, -1], 1e-12) + weights["bias"])
+    whole = mask[WINDOW - 1:] > 0  # windows that end within the text, and the first one of a short text
+    whole[0] = True
+    return np.where(whole, score, 0).max(axis=0)
 
 
 def _step(inputs: np.ndarray, mask: np.ndarray, labels: np.ndarray, weights: dict[str, np.ndarray]) -> dict[str, np.ndarray]:
@@ -237,8 +249,8 @@ class Scorer(dict):
         for i, text in enumerate(texts):
             ids = np.fromiter(map(self.__getitem__, plain_words(text)), np.int32)
             if len(ids):
-                starts = np.array(windows(len(ids)))
-                at = starts[:, None] + np.arange(WINDOW)
+                starts = np.arange(0, max(1, len(ids) - WINDOW + 1), WINDOW)
+                at = starts[:, None] + np.arange(2 * WINDOW)
                 rows.append(np.where(at < len(ids), ids[np.minimum(at, len(ids) - 1)], 0))
                 owner.append(np.full(len(starts), i))
         if self.new:
@@ -252,7 +264,7 @@ class Scorer(dict):
                 part = grid[:, start:start + _AT_ONCE]
                 mask = (part > 0).astype(np.float32)
                 np.maximum.at(worst, owner[start:start + _AT_ONCE],
-                              _score(ahead[part], behind[part[::-1]], mask, weights))
+                              _worst(ahead[part], behind[part[::-1]], mask, weights))
         return np.clip(worst, 0, 1)
 
 
