@@ -23,6 +23,7 @@ CELLS_PER_ROW = 16
 # are grouped, and the result stays the same.
 MAX_CELLS = 2 ** 30
 PROBES = 2
+MAY_REPEAT = "_copy_may_repeat"
 _BITMAP_BITS = 32768  # bits in one value of bitmap_construct_agg
 
 # The duplicate report stated for a database with the tables as views.
@@ -59,7 +60,7 @@ def repeated_cells(digests: DataFrame, digest: str, n_rows: int) -> tuple[DataFr
 
 
 def mark_possible_copies(rows: DataFrame, digest: str, bitmaps: DataFrame, cells: int) -> DataFrame:
-    """Second pass: adds ``may_repeat``, false only for rows whose digest is certainly unique."""
+    """Second pass: adds ``MAY_REPEAT``, false only for rows whose digest is certainly unique."""
     found = []
     for p in range(PROBES):
         cell = _cell(F.col(digest), p, cells) + p * cells
@@ -69,7 +70,7 @@ def mark_possible_copies(rows: DataFrame, digest: str, bitmaps: DataFrame, cells
         byte = F.conv(F.hex(F.expr(f"substring(_bits{p}, cast((_cell{p} % {_BITMAP_BITS}) div 8 as int) + 1, 1)")), 16, 10)
         bit = F.expr(f"cast(shiftleft(1, cast(_cell{p} % 8 as int)) as int)")
         found.append(F.coalesce(byte.cast("int").bitwiseAND(bit) != 0, F.lit(False)))
-    rows = rows.withColumn("may_repeat", reduce(lambda a, b: a & b, found))
+    rows = rows.withColumn(MAY_REPEAT, reduce(lambda a, b: a & b, found))
     return rows.drop(*[f"_{c}{p}" for c in ("cell", "bucket", "bits") for p in range(PROBES)])
 
 
@@ -91,11 +92,11 @@ def exact_copies(docs: DataFrame) -> DataFrame:
                               text_digest(F.col("text")).alias("text_sha256")))
     n_rows = rows.count()
     marked = mark_possible_copies(rows, "text_sha256", *repeated_cells(rows, "text_sha256", n_rows))
-    unique = marked.filter("not may_repeat").select(
+    unique = marked.filter(~F.col(MAY_REPEAT)).select(
         "doc_id", F.col("doc_id").alias("keep_id"), F.lit(1).cast("long").alias("group_size"), F.lit(True).alias("kept"),
         "text_sha256")
-    copies = marked.filter("may_repeat").select("doc_id", "text_sha256")
-    groups = stored(marked.filter("may_repeat").groupBy("text_sha256").agg(
+    copies = marked.filter(MAY_REPEAT).select("doc_id", "text_sha256")
+    groups = stored(marked.filter(MAY_REPEAT).groupBy("text_sha256").agg(
         F.count("*").alias("group_size"), F.min(_first_of_group("chars", "doc_id"))["id"].alias("keep_id")))
     grouped = join_facts(copies, groups, "text_sha256", n_rows).select(
         "doc_id", "keep_id", "group_size", F.col("doc_id").eqNullSafe(F.col("keep_id")).alias("kept"), "text_sha256")
@@ -113,13 +114,13 @@ def drop_exact_copies(docs: DataFrame) -> DataFrame:
                               chars: F.char_length(F.coalesce("text", F.lit("")))})
     rows = stored(keyed.select(F.col("doc_id").alias(kept), chars, digest))
     bitmaps, cells = repeated_cells(rows, digest, rows.count())
-    first = (mark_possible_copies(rows, digest, bitmaps, cells).filter("may_repeat")
+    first = (mark_possible_copies(rows, digest, bitmaps, cells).filter(MAY_REPEAT)
              .groupBy(F.col(digest).alias("_d")).agg(F.min(_first_of_group(chars, kept)).alias("_first")))
     marked = mark_possible_copies(keyed, digest, bitmaps, cells)
     same = ((F.col(digest) == F.col("_d")) & (F.col(chars) == -F.col("_first.shorter"))
             & F.col("doc_id").eqNullSafe(F.col("_first.id")))
-    copies = marked.filter("may_repeat").join(first, same, "left_semi").dropDuplicates([digest])
-    return marked.filter("not may_repeat").unionByName(copies).select(docs.columns)
+    copies = marked.filter(MAY_REPEAT).join(first, same, "left_semi").dropDuplicates([digest])
+    return marked.filter(~F.col(MAY_REPEAT)).unionByName(copies).select(docs.columns)
 
 
 def exact_copies_report(spark: SparkSession, folder: str) -> DataFrame:

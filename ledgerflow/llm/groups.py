@@ -75,16 +75,19 @@ def _search(rows: DataFrame, keys: list[str], compare: Callable[[pd.DataFrame],
 
 
 def group_links(rows: DataFrame, sizes: DataFrame, compare: Callable[[pd.DataFrame], np.ndarray],
-                block: int = BLOCK) -> DataFrame:
+                block: int = BLOCK, facts: DataFrame | None = None) -> DataFrame:
     """Links (src, dst) that join all nodes which ``compare`` finds near in some group.
 
-    ``rows`` has ``group``, ``node`` and what ``compare`` reads; it turns some rows of one
-    group into a symmetric matrix of truth values that is false on its diagonal.
-    ``sizes`` is a stored table of (group, group_size) for the groups to search.
+    ``rows`` has ``group`` and ``node``; ``facts`` has one row per node with what else
+    ``compare`` reads. It turns some rows of one group into a symmetric matrix of truth
+    values that is false on its diagonal. ``sizes`` is a stored table of (group, group_size)
+    for the groups to search. It may have the number of ``blocks`` to cut each into, where
+    not only the number of members counts.
     """
-    sizes = sizes.withColumn("blocks", F.expr(f"(group_size - 1) div {block} + 1"))
-    cut = rows.join(sizes, "group").withColumn("block", F.pmod(F.xxhash64("node"), "blocks"))
-    links = stored(_search(cut.drop("group_size", "blocks"), ["group", "block"], compare))
+    if "blocks" not in sizes.columns:
+        sizes = sizes.withColumn("blocks", F.expr(f"(group_size - 1) div {block} + 1"))
+    cut = rows.join(sizes, "group").select("group", "node", F.pmod(F.xxhash64("node"), "blocks").alias("block"))
+    links = stored(_search(cut if facts is None else cut.join(facts, "node"), ["group", "block"], compare))
     large = sizes.filter("blocks > 1")
     if large.isEmpty():
         return links
@@ -94,15 +97,17 @@ def group_links(rows: DataFrame, sizes: DataFrame, compare: Callable[[pd.DataFra
     parts = members.groupBy("group", "label").count()
     largest = parts.groupBy("group").agg(F.max_by("label", F.struct("count", "label")).alias("largest"))
     apart = stored(members.join(largest, "group").filter("label != largest").select("group", "node", "label"))
-    counts = stored(apart.groupBy("group").agg(F.expr(f"(count(*) - 1) div {block} + 1").alias("apart_blocks")))
+    counts = stored(apart.groupBy("group").agg(F.count("*").alias("apart")))
     if counts.isEmpty():
         return links
-    pieces = large.join(counts, "group").select("group", "blocks", "apart_blocks")
+    pieces = large.join(counts, "group").select(
+        "group", "blocks", F.expr("(apart * blocks - 1) div group_size + 1").alias("apart_blocks"))  # as large as the others
     everyone = members.join(pieces, "group").select(
         "group", "node", "label", F.pmod(F.xxhash64("node"), "blocks").alias("block"),
         F.explode(F.expr("sequence(0L, apart_blocks - 1)")).alias("apart_block"))
     outside = apart.join(pieces, "group").select(
         "group", "node", "label", F.explode(F.expr("sequence(0L, blocks - 1)")).alias("block"),
         F.pmod(F.xxhash64("node"), "apart_blocks").alias("apart_block"))
-    pairs = everyone.unionByName(outside).distinct().join(rows, ["group", "node"])
-    return links.unionByName(stored(_search(pairs, ["group", "block", "apart_block"], compare)))
+    pairs = everyone.unionByName(outside).distinct()
+    return links.unionByName(stored(_search(pairs if facts is None else pairs.join(facts, "node"),
+                                            ["group", "block", "apart_block"], compare)))

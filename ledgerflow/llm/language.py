@@ -180,14 +180,16 @@ def document_languages(docs: DataFrame) -> DataFrame:
 def keep_known_languages(docs: DataFrame) -> DataFrame:
     """``docs`` without the documents that have no text in any language: null, or no letter at all.
 
-    Where no labelled text tells languages apart, all texts with a letter stay.
+    Where ``lang`` is null, the predicted language is filled in. Rows that have a label
+    keep it and are not searched. Where no labelled text tells languages apart, nothing
+    is filled in.
     """
     samples = language_samples(docs.filter(~held_out(F.col("doc_id"))))
+    lettered = docs.filter(has_letter(F.col("text")))
     if not samples:
-        return docs.filter(has_letter(F.col("text")))
-    found = "_language"
-    return (docs.withColumn(found, predict_language(F.col("text"), samples))
-            .filter(F.col(f"{found}.lang_pred") != UNKNOWN).select(docs.columns))
+        return lettered
+    found = F.nullif(predict_language(F.col("text"), samples)["lang_pred"], F.lit(UNKNOWN))
+    return lettered.filter("lang is not null").unionByName(docs.filter("lang is null").withColumn("lang", found).filter("lang is not null"))
 
 
 def document_languages_report(spark: SparkSession, folder: str) -> DataFrame:

@@ -1,25 +1,24 @@
 """Near copies: documents linked by word-shingle similarity, through a multi-index Hamming join.
 
-Each document gets a signature of ``CHUNKS * WIDTH`` min-hashes, cut to eight bits
+Each document gets a signature of ``CHUNKS * WIDTH`` min-hashes, cut to 16 bits
 each. By the pigeonhole principle two signatures that differ in fewer than
 ``CHUNKS * (ERRORS + 1)`` places agree in some chunk up to ``ERRORS`` places; with one
 error allowed, leaving out each place of a chunk in turn enumerates the keys under
-which they must meet. Pairs that meet and have close signatures are confirmed on
-their full shingle sets.
+which they must meet. All pairs within the accepted distance meet that way. Pairs that
+meet and have close signatures are confirmed on their full shingle sets.
 
 Large groups of near copies are never expanded into all pairs. Equal sets are
 merged first. Documents that meet and have close signatures form loose groups; then
 each document's full shingle set goes once to its loose group, where the exact
 similarities decide. Tasks return only enough links to join what belongs together.
-Groups with many documents are cut into blocks, and pairs of blocks are compared in
-separate tasks.
+Groups with many documents are searched in blocks.
 """
 
 from __future__ import annotations
 
 import hashlib
 import math
-from collections.abc import Callable, Iterator
+from functools import partial
 
 import numpy as np
 import pandas as pd
@@ -27,12 +26,13 @@ import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerflow.llm.groups import group_links
 from ledgerflow.llm.rows import documents, join_facts, small_batches
 from ledgerflow.operators.graph import connected_components
 from ledgerflow.session import stored
 
 WORDS, SIMILARITY = 5, 80  # shingle length; least similarity in per cent
-CHUNKS, WIDTH, ERRORS = 8, 5, 1
+CHUNKS, WIDTH, ERRORS = 11, 4, 1
 BLOCK = 1024  # documents of a group compared in one piece
 BLOCK_SHINGLES = 1_000_000  # and shingles
 _COLUMNS = 4096  # shingles compared at once
@@ -70,10 +70,10 @@ def shingle_set(text: str | None, words: int) -> np.ndarray:
 
 
 def signature(shingles: np.ndarray) -> bytes:
-    """Eight bits of the smallest value of each hash function over the set."""
+    """Sixteen bits of the smallest value of each hash function over the set."""
     short = (shingles >> np.uint64(32)).astype(np.uint32)
     least = np.array([(short * m).min() for m in _MULTIPLIERS])
-    return ((least * np.uint32(2654435761)) >> np.uint32(24)).astype(np.uint8).tobytes()
+    return ((least * np.uint32(2654435761)) >> np.uint32(16)).astype("<u2").tobytes()
 
 
 def shingle_facts(text: Column, words: int) -> Column:
@@ -94,78 +94,33 @@ def _chunk_keys() -> Column:
     keys = []
     for chunk in range(CHUNKS):
         for place in range(WIDTH):
-            start = chunk * WIDTH + 1
-            keys.append(F.xxhash64(F.lit(chunk * WIDTH + place), F.substring("signature", start, place),
-                                   F.substring("signature", start + place + 1, WIDTH - place - 1)))
+            start = chunk * WIDTH * 2 + 1  # two bytes a place
+            keys.append(F.xxhash64(F.lit(chunk * WIDTH + place), F.substring("signature", start, place * 2),
+                                   F.substring("signature", start + place * 2 + 2, (WIDTH - place - 1) * 2)))
     return F.array(*keys)
 
 
 def max_distance(similarity: int) -> int:
     """Signature distance that only one in 100,000 linked pairs exceeds: 4.5 standard deviations above the mean.
 
-    Signatures up to ``CHUNKS * (ERRORS + 1) - 1`` apart always meet, and nearly all others up to this distance do.
+    Signatures up to ``CHUNKS * (ERRORS + 1) - 1`` apart always meet. A lower similarity than 80 would
+    accept more than that, so it is refused.
     """
     places, differ = CHUNKS * WIDTH, 1 - similarity / 100
-    return math.ceil(places * differ + 4.5 * math.sqrt(places * differ * (1 - differ)))
-
-
-def in_blocks(rows: DataFrame, group: str, blocks: Column) -> DataFrame:
-    """``rows`` with group columns (``group``, side_a, side_b) so that every pair of blocks of a group is one group."""
-    rows = rows.withColumn("blocks", blocks).withColumn("block", F.pmod(F.xxhash64("node"), F.col("blocks")))
-    rows = rows.withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
-    return (rows.withColumns({"side_a": F.least("block", "other"), "side_b": F.greatest("block", "other")})
-            .repartition(group, "side_a", "side_b").sortWithinPartitions(group, "side_a", "side_b", "node"))
-
-
-def _groups(batches: Iterator[pd.DataFrame], keys: list[str]) -> Iterator[pd.DataFrame]:
-    """The groups of two or more rows in batches that are sorted by ``keys``."""
-    rest: list[pd.DataFrame] = []
-    for batch in batches:
-        if not len(batch):
-            continue
-        values = batch[keys].to_numpy()
-        bounds = [0, *(np.flatnonzero((values[1:] != values[:-1]).any(axis=1)) + 1), len(batch)]
-        if rest and (rest[-1][keys].iloc[-1].to_numpy() != values[0]).any():
-            yield pd.concat(rest)
-            rest = []
-        for start, end in zip(bounds[:-2], bounds[1:-1]):
-            part = batch.iloc[start:end]
-            if rest:
-                part, rest = pd.concat([*rest, part]), []
-            if len(part) > 1:
-                yield part
-        rest.append(batch.iloc[bounds[-2]:])
-    if rest:
-        yield pd.concat(rest)
-
-
-def _joined(nodes: np.ndarray, near: np.ndarray) -> Iterator[tuple[int, int]]:
-    """Links (first, other) that join the nodes which ``near``, a symmetric matrix of truth values, connects."""
-    left = near.any(axis=1)
-    for seed in range(len(nodes)):
-        if left[seed]:
-            left[seed], edge = False, np.array([seed])
-            while len(edge):
-                edge = np.flatnonzero(near[edge].any(axis=0) & left)
-                left[edge] = False
-                yield from ((int(nodes[seed]), int(nodes[i])) for i in edge)
-
-
-def _sides(group: pd.DataFrame) -> np.ndarray:
-    """Which pairs of rows belong to this group: all within one block, or those between its two blocks."""
-    if group["side_a"].iat[0] == group["side_b"].iat[0]:
-        return ~np.eye(len(group), dtype=bool)
-    block = group["block"].to_numpy()
-    return block[:, None] != block[None, :]
+    distance = math.ceil(places * differ + 4.5 * math.sqrt(places * differ * (1 - differ)))
+    if distance >= CHUNKS * (ERRORS + 1):
+        raise ValueError(f"near copies are found from a similarity of 80 per cent, not {similarity}")
+    return distance
 
 
 def _close_signatures(group: pd.DataFrame, most: int) -> np.ndarray:
-    codes = np.frombuffer(b"".join(group["signature"]), np.uint8).reshape(len(group), -1)
+    codes = np.frombuffer(b"".join(group["signature"]), "<u2").reshape(len(group), -1)
     near = np.zeros((len(group),) * 2, bool)
     step = max(1, 4_000_000 // codes.size)
     for start in range(0, len(group), step):
         near[start:start + step] = (codes[start:start + step, None] != codes[None]).sum(axis=2, dtype=np.uint8) <= most
-    return near & _sides(group)
+    np.fill_diagonal(near, False)
+    return near
 
 
 def _similar_sets(group: pd.DataFrame, similarity: int) -> np.ndarray:
@@ -183,37 +138,24 @@ def _similar_sets(group: pd.DataFrame, similarity: int) -> np.ndarray:
         has = np.zeros((len(sets), min(_COLUMNS, int(place[-1]) + 1 - start)), np.float32)
         has[row[part], column[part] - start] = 1
         common += has @ has.T
-    return (common * 100 >= (sizes[:, None] + sizes[None] - common) * similarity) & _sides(group)
-
-
-def _links(rows: DataFrame, group: str, compare: Callable[[pd.DataFrame, int], np.ndarray], bound: int) -> DataFrame:
-    """Links (src, dst) that join the nodes of each group which ``compare`` finds near."""
-    def search(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        found: list[tuple[int, int]] = []
-        for part in _groups(batches, [group, "side_a", "side_b"]):
-            if len(part) > 1:
-                found += _joined(part["node"].to_numpy(), compare(part, bound))
-            if len(found) > 50_000:
-                yield pd.DataFrame(found, columns=["src", "dst"]).drop_duplicates()
-                found = []
-        yield pd.DataFrame(found, columns=["src", "dst"]).drop_duplicates()
-    return rows.mapInPandas(search, "src long, dst long")
+    near = common * 100 >= (sizes[:, None] + sizes[None] - common) * similarity
+    np.fill_diagonal(near, False)
+    return near
 
 
 def loose_groups(signatures: DataFrame, similarity: int) -> DataFrame:
     """(node, component) of the nodes that meet others with a close signature."""
-    keyed = signatures.select("node", "signature", F.explode(_chunk_keys()).alias("key"))
-    sizes = stored(keyed.groupBy("key").agg(F.count("*").alias("group_size")).filter("group_size > 1"))
-    met = join_facts(keyed, sizes, "key", signatures.count() * CHUNKS * WIDTH)
-    rows = in_blocks(met, "key", F.expr(f"(group_size - 1) div {BLOCK} + 1"))
-    return connected_components(stored(_links(rows, "key", _close_signatures, max_distance(similarity)).distinct()))
+    keyed = signatures.select("node", F.explode(_chunk_keys()).alias("group"))
+    sizes = stored(keyed.groupBy("group").agg(F.count("*").alias("group_size")).filter("group_size > 1"))
+    close = partial(_close_signatures, most=max_distance(similarity))
+    return connected_components(group_links(keyed, sizes, close, BLOCK, signatures).distinct())
 
 
 def near_copies(docs: DataFrame, words: int = WORDS, similarity: int = SIMILARITY) -> DataFrame:
     """One row per document: its shingle count, its component of near copies and whether it stays.
 
     Documents are linked when their shingle sets share at least ``similarity`` per
-    cent of their union. ``component_id`` is the smallest ``doc_id`` reachable over
+    cent of their union, 80 at least. ``component_id`` is the smallest ``doc_id`` reachable over
     links, and that document stays. Texts without words are linked with nothing.
     Rows repeated with their id get equal results; a row without an id stays and
     has no component. Reads ``doc_id`` and ``text``; an empty table gives none.
@@ -229,12 +171,13 @@ def near_copies(docs: DataFrame, words: int = WORDS, similarity: int = SIMILARIT
         F.min("doc_id").alias("node"), F.count("*").alias("group_size"), F.first("signature").alias("signature"),
         F.first("n_shingles").alias("n_shingles")))
     loose = loose_groups(classes.select("node", "signature"), similarity)
-    sizes = classes.join(loose, "node").groupBy("component").agg(
-        F.expr(f"greatest((count(*) - 1) div {BLOCK}, sum(n_shingles) div {BLOCK_SHINGLES}) + 1").alias("blocks"))
-    members = stored(loose.join(sizes, "component"))
-    sets = (docs.select(F.col("doc_id").alias("node"), "text").join(members, "node").dropDuplicates(["node"])
-            .select("component", "node", "blocks", shingles("text").alias("shingles")))
-    links = stored(_links(in_blocks(sets, "component", F.col("blocks")), "component", _similar_sets, similarity))
+    members = loose.withColumnRenamed("component", "group")
+    sizes = stored(classes.join(members, "node").groupBy("group").agg(
+        F.count("*").alias("group_size"),
+        F.expr(f"greatest((count(*) - 1) div {BLOCK}, sum(n_shingles) div {BLOCK_SHINGLES}) + 1").alias("blocks")))
+    sets = (docs.select(F.col("doc_id").alias("node"), "text").join(loose.select("node"), "node", "left_semi")
+            .dropDuplicates(["node"]).select("node", shingles("text").alias("shingles")))
+    links = group_links(members, sizes, partial(_similar_sets, similarity=similarity), BLOCK, sets)
     labels = connected_components(links)
     merged = stored(classes.join(labels, "node", "left").select(
         "same_set", "group_size", F.coalesce("component", "node").alias("component_id")))

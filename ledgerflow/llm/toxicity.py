@@ -169,7 +169,8 @@ def _distinct(texts: list[str]) -> list[int]:
         shingles = shingle_set(text, 3)
         if len(shingles):
             code = signature(shingles)
-            keys = {(start, code[start:start + WIDTH]) for start in range(0, len(code), WIDTH)}
+            chunk = 2 * WIDTH  # two bytes a place
+            keys = {(start, code[start:start + chunk]) for start in range(0, len(code), chunk)}
             if not keys & seen:
                 kept.append(i)
             seen |= keys

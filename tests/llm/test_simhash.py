@@ -52,7 +52,7 @@ def test_fingerprint_counts_repeated_shingles():
 
 @pytest.mark.parametrize("block", [2048, 3])
 def test_components_match_brute_force(spark, monkeypatch, block):
-    monkeypatch.setattr(groups.group_links, "__defaults__", (block,))
+    monkeypatch.setattr(groups.group_links, "__defaults__", (block, None))
     texts = edited_texts()
     docs = spark.createDataFrame(list(enumerate(texts)), DOCS).withColumns({"node": F.lit(1), "group": F.lit("x")})
     got = {r.doc_id: r for r in simhash.simhash_copies(docs, words=3).collect()}
