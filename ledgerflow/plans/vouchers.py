@@ -19,7 +19,8 @@ from ledgerflow.operators.records import classify_layout, parse_layout
 from ledgerflow.operators.versions import latest_by_key
 from ledgerflow.schemas import VOUCHER_FIELDS
 from ledgerflow.session import run_database
-from ledgerflow.sinks.catalog import qualified, replace_table
+from ledgerflow.sinks.buckets import merge_rows
+from ledgerflow.sinks.catalog import replace_table
 from ledgerflow.sources.extracts import read_table
 
 VOUCHER_KEY = ["I_VOUSRLNO", "I_GRPSEQNO"]
@@ -54,14 +55,11 @@ def merge_vouchers(spark: SparkSession, lines: DataFrame, table: str = LATEST_TA
                    database: str | None = None) -> DataFrame:
     """Merge voucher lines into the stored latest-version table.
 
-    New keys are inserted and older versions replaced; the table is rewritten
-    through a staging table, so a failed merge keeps the previous one.
+    New keys are inserted and older versions replaced. Only the parts of the table that hold
+    the lines' keys are rewritten, and a failed merge keeps the previous rows.
     """
     incoming = parse_voucher_rows(lines).select(*VOUCHER_NAMES, "file_time", "file_name", "line_no")
-    target = qualified(table, database)
-    if spark.catalog.tableExists(target):
-        incoming = spark.table(target).unionByName(incoming)
-    return replace_table(spark, latest_versions(incoming), table, database)
+    return merge_rows(spark, incoming, table, VOUCHER_KEY, latest_versions, database)
 
 
 def to_receipt_rollup(latest: DataFrame) -> DataFrame:

@@ -15,7 +15,7 @@ from pyspark.sql.streaming import StreamingQuery
 from ledgerflow.operators.receipts import classify_receipts, clean_receipts
 from ledgerflow.schemas import RECEIPT_FIELDS
 from ledgerflow.sources.extracts import text_stream
-from ledgerflow.streaming.students import aggregate_stream, current_values, run, start
+from ledgerflow.streaming.students import aggregate_stream, current_writer, run, start
 
 
 def receipt_file_writer(table_path: str, quarantine_path: str):
@@ -39,20 +39,15 @@ def receipt_file_stream(spark: SparkSession, folder: str, table_path: str, quara
     return run(start(writer, trigger, checkpoint), trigger is None)
 
 
-def daily_totals_stream(spark: SparkSession, folder: str, output: str, checkpoint: str,
+def daily_totals_stream(spark: SparkSession, folder: str, table: str, checkpoint: str, database: str | None = None,
                         trigger: str | None = "5 seconds", max_files_per_trigger: int | None = None) -> StreamingQuery:
-    """Maintain receipts and total per accounting date as files arrive; late files update their days."""
+    """Maintain receipts and total per accounting date in ``table`` as files arrive; late files update their days."""
     clean = clean_receipts(text_stream(spark, folder, max_files_per_trigger))
     daily = clean.groupBy("acct_date").agg(F.count("*").alias("receipts"),
                                            F.sum("amount").cast("decimal(32,2)").alias("total"))
-    return aggregate_stream(daily, output, checkpoint, trigger)
+    return aggregate_stream(daily, current_writer(table, ["acct_date"], database), checkpoint, trigger)
 
 
 def read_receipt_table(spark: SparkSession, table_path: str) -> DataFrame:
     """Rows appended by the receipt file stream."""
     return spark.read.parquet(table_path).select("file_name", *RECEIPT_FIELDS)
-
-
-def read_daily_totals(spark: SparkSession, output: str) -> DataFrame:
-    """Current daily totals kept by the daily-totals stream."""
-    return current_values(spark, output, ["acct_date"])

@@ -19,7 +19,7 @@ from ledgerflow.operators.slowlog import ENTRY_COLUMNS, POSITION, classify_entri
 from ledgerflow.session import run_folder
 from ledgerflow.sources.extracts import exact_glob, table_path
 from ledgerflow.sources.topics import message_files
-from ledgerflow.streaming.students import run, start
+from ledgerflow.streaming.students import final_values, run, start
 
 ENTRY_SCHEMA = ("message_id bigint, logged_at bigint, db string, query_time double, lock_time double, rows_sent bigint, "
                 "rows_examined bigint, statement string, query_seconds decimal(38,12), day bigint, batch string")
@@ -69,3 +69,24 @@ def slow_log_load(spark: SparkSession, base: str) -> DataFrame:
     messages = message_files(spark, exact_glob(table_path(base, "slow_log_messages")))
     load_slow_log(spark, messages, f"{root}/entries", f"{root}/quarantine", f"{root}/checkpoint", trigger=None)
     return read_entries(spark, f"{root}/entries").select(*ENTRY_COLUMNS)
+
+
+def host_hours(messages: DataFrame) -> DataFrame:
+    """Entries, times and the slowest statement per web host and hour, for a stream in update mode.
+
+    An entry sent again, which carries the same text, counts once, however much later it comes (state: the ids seen and one row
+    per host and hour). Late entries still count in their own hour.
+    """
+    entries = classify_entries(messages, with_host=True).where("reason is null").dropDuplicates(["message_id"])
+    slowest = F.max(F.struct("query_time", (-F.col("message_id")).alias("minus_id"), "statement"))
+    hours = entries.groupBy("host", F.expr("logged_at div 3600 * 3600").alias("hour_start")).agg(
+        F.count("*").alias("entries"), F.sum("query_seconds").cast("double").alias("total_time"),
+        F.sum(F.col("rows_examined").cast("decimal(19,0)")).cast("decimal(38,0)").alias("rows_examined"), slowest.alias("slowest"))
+    return hours.select("host", "hour_start", "entries", "total_time", "rows_examined", F.col("slowest.query_time").alias("slowest_time"),
+                        (-F.col("slowest.minus_id")).alias("slowest_id"), F.col("slowest.statement").alias("slowest_statement"))
+
+
+def slow_log_host_hours(spark: SparkSession, base: str) -> DataFrame:
+    """The board of hourly figures per web host, kept while the slow query log streams in."""
+    messages = message_files(spark, exact_glob(table_path(base, "slow_log_messages")))
+    return final_values(spark, host_hours(messages), "host_hours", ["host", "hour_start"])

@@ -20,7 +20,9 @@ from pyspark.sql.streaming import StreamingQuery
 
 from ledgerflow.operators.records import classify_messages, echo_lines, parse_students
 from ledgerflow.operators.versions import latest_by_key
+from ledgerflow.session import run_database, run_folder
 from ledgerflow.sinks import jdbc as jdbc_sink
+from ledgerflow.sinks.buckets import merge_rows, merged_table
 
 RECORD_END = "\x1e"  # the ASCII record separator
 PARSED_KEYS = ("topic", "partition", "offset", "timestamp")
@@ -203,28 +205,47 @@ def upsert_writer(url: str, table: str, versions_table: str, properties: dict |
 # Stateful aggregates --------------------------------------------------------
 
 def update_writer(target: str) -> Callable[[DataFrame, int], None]:
-    """Store each batch's updated aggregate rows in their own folder, tagged with the batch id."""
+    """Store each batch's rows in their own folder, tagged with the batch id."""
     def write(df: DataFrame, batch_id: int) -> None:
         df.withColumn("_batch", F.lit(batch_id).cast("bigint")).write.mode("overwrite").parquet(
             f"{target}/batch={batch_id}")
     return write
 
 
-def current_values(spark: SparkSession, target: str, keys: list[str]) -> DataFrame:
-    """The latest update of every key written by ``update_writer``."""
-    updates = spark.read.parquet(target)
-    value_cols = [c for c in updates.columns if c not in (*keys, "_batch", "batch")]
-    latest = updates.groupBy(*keys).agg(F.max_by(F.struct(*value_cols), F.col("_batch")).alias("_v"))
-    return latest.select(*keys, *[F.col(f"_v.{c}").alias(c) for c in value_cols])
+def current_writer(table: str, keys: list[str], database: str | None = None) -> Callable[[DataFrame, int], None]:
+    """Put each batch's updated aggregate rows in the place of their keys' earlier ones.
+
+    The table has one row per key, and a batch rewrites only the parts that hold its keys, so
+    neither a batch nor a read gets slower with the number of batches. A batch that runs again changes nothing.
+    """
+    def write(df: DataFrame, batch_id: int) -> None:
+        values = [c for c in df.columns if c not in keys]
+
+        def latest(rows: DataFrame) -> DataFrame:
+            return latest_by_key(rows, keys, ["_batch"], [*values, "_batch"])
+        merge_rows(df.sparkSession, df.withColumn("_batch", F.lit(batch_id).cast("bigint")), table, keys, latest, database)
+    return write
 
 
-def aggregate_stream(aggregated: DataFrame, target: str, checkpoint: str,
+def current_values(spark: SparkSession, table: str, database: str | None = None) -> DataFrame:
+    """The current row of every key of a table kept by ``current_writer``."""
+    return merged_table(spark, table, database).drop("_batch")
+
+
+def aggregate_stream(aggregated: DataFrame, writer_fn: Callable[[DataFrame, int], None], checkpoint: str,
                      trigger: str | None = "5 seconds", mode: str = "update") -> StreamingQuery:
-    """Write a streaming aggregate's updated rows per batch through ``update_writer``."""
-    writer = aggregated.writeStream.outputMode(mode).foreachBatch(update_writer(target))
+    """Hand a streaming aggregate's updated rows to ``writer_fn``, batch by batch."""
+    writer = aggregated.writeStream.outputMode(mode).foreachBatch(writer_fn)
     return run(start(writer, trigger, checkpoint), trigger is None)
 
 
+def final_values(spark: SparkSession, aggregated: DataFrame, name: str, keys: list[str]) -> DataFrame:
+    """Run a streaming aggregate to the end of its input, kept in a table of a new database, and return the table."""
+    database = run_database(spark)
+    aggregate_stream(aggregated, current_writer(name, keys, database), run_folder(spark, f"{name}-checkpoint"), trigger=None)
+    return current_values(spark, name, database)
+
+
 def gender_counts(messages: DataFrame) -> DataFrame:
     """Running count of good messages per gender token (state: one counter per gender)."""
     return good_students(messages).groupBy("gender").agg(F.count("*").alias("messages"))
@@ -274,7 +295,6 @@ def feed_stream(spark: SparkSession, base: str, topics: str | None = None) -> Da
 
 
 def _folders(spark: SparkSession, name: str) -> tuple[str, str]:
-    from ledgerflow.session import run_folder
     root = run_folder(spark, name)
     return f"{root}/output", f"{root}/checkpoint"
 
@@ -314,42 +334,35 @@ def topic_source(spark: SparkSession, base: str) -> DataFrame:
 def student_stream_gender_counts(spark: SparkSession, base: str) -> DataFrame:
     """Running count of good messages per gender, kept as streaming state."""
     from ledgerflow.schemas import STUDENT_TOPICS
-    out, chk = _folders(spark, "gender-counts")
-    aggregate_stream(gender_counts(feed_stream(spark, base, STUDENT_TOPICS)), out, chk, trigger=None)
-    return current_values(spark, out, ["gender"])
+    return final_values(spark, gender_counts(feed_stream(spark, base, STUDENT_TOPICS)), "gender_counts", ["gender"])
 
 
 def student_stream_dedup(spark: SparkSession, base: str) -> DataFrame:
     """Each student id once, at its earliest message, with seen ids kept as state."""
     from ledgerflow.schemas import STUDENT_TOPICS
-    out, chk = _folders(spark, "stream-dedup")
-    aggregate_stream(first_message_per_id(feed_stream(spark, base, STUDENT_TOPICS)), out, chk, trigger=None)
-    cur = current_values(spark, out, ["id"])
-    return cur.select("id", "_first.name", "_first.gender", "_first.age",
-                      F.col("_first.timestamp").alias("first_seen"))
+    current = final_values(spark, first_message_per_id(feed_stream(spark, base, STUDENT_TOPICS)), "stream_dedup", ["id"])
+    return current.select("id", "_first.name", "_first.gender", "_first.age",
+                          F.col("_first.timestamp").alias("first_seen"))
 
 
 def student_stream_window_counts(spark: SparkSession, base: str) -> DataFrame:
     """Messages and distinct ids per 10-minute window, late messages included."""
     from ledgerflow.schemas import STUDENT_TOPICS
-    out, chk = _folders(spark, "window-counts")
-    aggregate_stream(window_id_counts(feed_stream(spark, base, STUDENT_TOPICS)), out, chk, trigger=None)
-    return windows_from_id_counts(current_values(spark, out, ["w", "id"]))
+    current = final_values(spark, window_id_counts(feed_stream(spark, base, STUDENT_TOPICS)), "window_counts", ["w", "id"])
+    return windows_from_id_counts(current)
 
 
 def student_stream_distinct_approx(spark: SparkSession, base: str) -> DataFrame:
     """Messages and estimated distinct ids per day, with sketches as state."""
     from ledgerflow.schemas import STUDENT_TOPICS
-    out, chk = _folders(spark, "distinct-approx")
-    aggregate_stream(daily_distinct(feed_stream(spark, base, STUDENT_TOPICS)), out, chk, trigger=None)
-    cur = current_values(spark, out, ["msg_date"])
-    return cur.select("msg_date", "messages", F.hll_sketch_estimate("ids_sketch").alias("students"))
+    current = final_values(spark, daily_distinct(feed_stream(spark, base, STUDENT_TOPICS)), "distinct_approx", ["msg_date"])
+    return current.select("msg_date", "messages", F.hll_sketch_estimate("ids_sketch").alias("students"))
 
 
 def closed_windows(spark: SparkSession, messages: DataFrame) -> DataFrame:
     """Run a message stream to its end and return the windows that its watermark closed."""
     out, chk = _folders(spark, "window-watermark")
-    aggregate_stream(watermarked_window_counts(messages), out, chk, trigger=None, mode="append")
+    aggregate_stream(watermarked_window_counts(messages), update_writer(out), chk, trigger=None, mode="append")
     return spark.read.parquet(out).drop("_batch", "batch")
 
 

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from ledgerflow.operators.records import parse_students, select_topics
 from ledgerflow.plans import students as student_reports
 from ledgerflow.schemas import STUDENT_TOPICS
+from ledgerflow.session import run_database
 from ledgerflow.sources.extracts import read_table
 from ledgerflow.sources.topics import message_files
 from ledgerflow.streaming import receipts as receipt_streams
@@ -52,20 +53,20 @@ def test_parse_stream_equals_batch_over_batches_and_restart(spark, sf001, feed_f
 
 
 def test_stateful_counts_survive_restart(spark, sf001, feed_folder):
-    work = tempfile.mkdtemp(prefix="counts-")
+    work, db = tempfile.mkdtemp(prefix="counts-"), run_database(spark)
     for _ in range(2):
         src = message_files(spark, feed_folder, STUDENT_TOPICS, max_files_per_trigger=3)
-        streams.aggregate_stream(streams.gender_counts(src), work + "/out", work + "/chk", trigger=None)
-    got = {r["gender"]: r["messages"] for r in streams.current_values(spark, work + "/out", ["gender"]).collect()}
+        streams.aggregate_stream(streams.gender_counts(src), streams.current_writer("counts", ["gender"], db), work + "/chk", trigger=None)
+    got = {r["gender"]: r["messages"] for r in streams.current_values(spark, "counts", db).collect()}
     good = parse_students(select_topics(read_table(spark, sf001, "student_messages"), STUDENT_TOPICS))
     assert got == {r["gender"]: r["count"] for r in good.groupBy("gender").count().collect()}
 
 
 def test_window_counts_and_dedup_equal_batch(spark, sf001, feed_folder):
-    work = tempfile.mkdtemp(prefix="windows-")
+    work, db = tempfile.mkdtemp(prefix="windows-"), run_database(spark)
     src = message_files(spark, feed_folder, STUDENT_TOPICS, max_files_per_trigger=2)
-    streams.aggregate_stream(streams.window_id_counts(src), work + "/w", work + "/wchk", trigger=None)
-    got = streams.windows_from_id_counts(streams.current_values(spark, work + "/w", ["w", "id"]))
+    streams.aggregate_stream(streams.window_id_counts(src), streams.current_writer("windows", ["w", "id"], db), work + "/wchk", trigger=None)
+    got = streams.windows_from_id_counts(streams.current_values(spark, "windows", db))
     good = parse_students(select_topics(read_table(spark, sf001, "student_messages"), STUDENT_TOPICS),
                           keep=("topic", "partition", "offset", "timestamp"))
     exp = good.groupBy(F.window("timestamp", "10 minutes").alias("w")).agg(
@@ -75,8 +76,8 @@ def test_window_counts_and_dedup_equal_batch(spark, sf001, feed_folder):
     assert _rows(got, cols) == _rows(exp, cols)
 
     src = message_files(spark, feed_folder, STUDENT_TOPICS, max_files_per_trigger=2)
-    streams.aggregate_stream(streams.first_message_per_id(src), work + "/d", work + "/dchk", trigger=None)
-    first = streams.current_values(spark, work + "/d", ["id"]).select("id", F.col("_first.timestamp").alias("t"))
+    streams.aggregate_stream(streams.first_message_per_id(src), streams.current_writer("first", ["id"], db), work + "/dchk", trigger=None)
+    first = streams.current_values(spark, "first", db).select("id", F.col("_first.timestamp").alias("t"))
     exp_first = good.groupBy("id").agg(F.min("timestamp").alias("t"))
     assert _rows(first, ["id", "t"]) == _rows(exp_first, ["id", "t"])
 
@@ -120,11 +121,10 @@ def test_receipt_file_stream_restart_adds_no_file_twice(spark):
     assert Counter(r["file_name"] for r in table.collect()) == {"a.txt": 1, "b.txt": 1, "c.txt": 2}
     assert spark.read.parquet(work + "/quarantine").count() == 1
 
-    daily_work = tempfile.mkdtemp(prefix="rdaily-")
-    receipt_streams.daily_totals_stream(spark, incoming, daily_work + "/out", daily_work + "/chk", trigger=None,
-                                        max_files_per_trigger=1)
+    db = run_database(spark)
+    receipt_streams.daily_totals_stream(spark, incoming, "daily", work + "/daily-chk", db, trigger=None, max_files_per_trigger=1)
     got = {str(r["acct_date"]): (r["receipts"], str(r["total"]))
-           for r in receipt_streams.read_daily_totals(spark, daily_work + "/out").collect()}
+           for r in streams.current_values(spark, "daily", db).collect()}
     assert got == {"2023-01-05": (2, "-1.50"), "2023-01-06": (2, "6.00")}
 
 
