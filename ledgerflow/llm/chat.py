@@ -83,32 +83,71 @@ def _mappings() -> dict[str, Mapping]:
     return {fingerprint(iter(paths)): mapping for paths, mapping in LAYOUTS.items()}
 
 
+@lru_cache(maxsize=4096)
+def select_mapping(paths: tuple[str, ...]) -> Mapping | None:
+    """The mapping for records with these field paths: that of their fingerprint, or else of the largest layout they contain.
+
+    So further fields, such as a speaker's name or a source, don't matter.
+    """
+    known = _mappings().get(fingerprint(iter(paths)))
+    contained = [layout for layout in LAYOUTS if set(layout) <= set(paths)]
+    return known or (_mappings()[fingerprint(iter(max(contained, key=len)))] if contained else None)
+
+
+def _text(value: object) -> str:
+    if value is not None and not isinstance(value, str):
+        raise ValueError(f"a {type(value).__name__} where a text should be")
+    return value or ""
+
+
 def canonical_turns(record: str | None) -> list[tuple[int, str, str]]:
     """(position, role, text) of each turn of a JSON record. Null texts and roles are empty.
 
-    A record that is null, no JSON object or of an unknown layout is refused with its field paths.
+    A record that is null, no JSON object or of an unknown layout is refused by a ``ValueError`` that names its field paths.
     """
     fields = json.loads(record or "null")
-    paths = sorted(set(field_paths(fields)))
-    mapping = _mappings().get(fingerprint(iter(paths)))
+    paths = tuple(sorted(set(field_paths(fields))))
+    if isinstance(fields, dict) and any(m.turns and fields.get(m.turns) == [] for m in LAYOUTS.values()):
+        return []  # an empty list of turns
+    mapping = select_mapping(paths) if isinstance(fields, dict) else None
     if mapping is None:
-        if isinstance(fields, dict) and len(fields) == 1 and next(iter(fields.values())) == []:
-            return []  # an empty list of turns
-        raise ValueError(f"unknown record layout: {paths}")
+        raise ValueError(f"unknown record layout: {list(paths)}")
     if mapping.turns:
-        return [(i, ROLES.get(turn.get(mapping.role), turn.get(mapping.role)) or "", turn.get(mapping.text) or "")
-                for i, turn in enumerate(fields[mapping.turns])]
+        if not all(isinstance(turn, dict) for turn in fields[mapping.turns]):
+            raise ValueError(f"a turn without fields: {list(paths)}")
+        roles = [_text(turn.get(mapping.role)) for turn in fields[mapping.turns]]
+        return [(i, ROLES.get(role, role), _text(turn.get(mapping.text)))
+                for i, (role, turn) in enumerate(zip(roles, fields[mapping.turns]))]
     if mapping.order:
-        return [(fields[mapping.order] or 0, fields[mapping.role] or "", fields[mapping.text] or "")]
+        order = fields[mapping.order] or 0
+        if not isinstance(order, int):
+            raise ValueError(f"a {type(order).__name__} where a turn's number should be")
+        return [(order, _text(fields[mapping.role]), _text(fields[mapping.text]))]
     turns: list[tuple[int, str, str]] = []
     for role, path in mapping.parts:
-        text = fields[path] or ""
+        text = _text(fields[path])
         if turns and turns[-1][1] == role:
             text = f"{turns.pop()[2]}\n\n{text}" if text else turns.pop()[2]
         turns.append((len(turns), role, text))
     return turns
 
 
+def refused_records(records: DataFrame) -> DataFrame:
+    """The records (conv_id, record, reason) that ``format_records`` leaves out, as no turns can be read from them."""
+    @F.pandas_udf("string")
+    def reason(values: pd.Series) -> pd.Series:
+        return pd.Series([_refusal(record) for record in values], dtype=object)
+    return records.select("conv_id", "record", reason("record").alias("reason")).where("reason is not null")
+
+
+def _refusal(record: str | None) -> str | None:
+    try:
+        canonical_turns(record)
+    except ValueError as error:
+        return str(error)
+    return None
+
+
 def escape(text: str) -> str:
     """``text`` with a backslash before every backslash, and before the second character of every control string."""
     return _ESCAPED.sub(lambda m: "\\\\" if m[0] == "\\" else f"{m[0][0]}\\{m[0][1:]}", text)
@@ -131,12 +170,19 @@ def format_records(records: DataFrame) -> DataFrame:
     ``records`` has ``conv_id`` and ``record``. A conversation's text is its turns in the
     order of ``position``, then of the text; its loss mask covers the code points from
     ``loss_start`` to ``loss_end`` of each. Turns are kept apart, so a
-    conversation of any length needs no more memory than its longest turn.
+    conversation of any length needs no more memory than its longest turn. Records without readable
+    turns are left out; ``refused_records`` lists them.
     """
+    def turns(record: str | None) -> list[tuple[int, str, str]]:
+        try:
+            return canonical_turns(record)
+        except ValueError:
+            return []
+
     def convert(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             rows = [(conv_id, position, *format_turn(role, text)) for conv_id, record in zip(batch["conv_id"], batch["record"])
-                    for position, role, text in canonical_turns(record)]
+                    for position, role, text in turns(record)]
             yield pd.DataFrame(rows, columns=["conv_id", "position", "formatted", "loss_start", "loss_end"])
 
     return records.select("conv_id", "record").mapInPandas(
