@@ -10,15 +10,16 @@ from __future__ import annotations
 
 from collections import defaultdict
 from collections.abc import Iterator
-from functools import lru_cache
+from functools import lru_cache, reduce
 
 import ahocorasick
 import pandas as pd
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerflow.llm.rows import documents, small_batches
 from ledgerflow.llm.words import plain_words
+from ledgerflow.session import stored
 
 ERROR_RATE = 0.05  # edits allowed per character of an item
 BLOCK_CHARS = 4_000_000  # characters of test items searched for in one pass over a batch
@@ -132,27 +133,27 @@ def _search(items: tuple[tuple[int, str], ...]):
     return search
 
 
-def leaked_items(text: Column, benchmark: DataFrame) -> Column:
-    """Array of structs (item_id, distance): the test items that a text holds."""
-    small_batches(benchmark.sparkSession)
-    found = [_search(block)(text) for block in item_blocks(benchmark)]
-    return F.concat(*found) if found else F.array().cast("array<struct<item_id:long,distance:int>>")
-
-
 def benchmark_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """One row (doc_id, item_id, distance) per document and test item it holds, up to 5% edits.
 
     Case, punctuation and spacing don't count. An item under 20 characters must
     occur as it is, as whole words. Null and empty texts hold nothing, repeated rows give
-    repeated results, and an empty table of either kind gives none.
+    repeated results, and an empty table of either kind gives none. Each block of items is searched for in a job of
+    its own, which stores what it finds, so the benchmark may be of any size.
     """
-    return docs.select("doc_id", F.explode(leaked_items(F.col("text"), benchmark)).alias("leak")).select("doc_id", "leak.*")
+    small_batches(docs.sparkSession)
+    found = [stored(docs.select("doc_id", F.explode(_search(block)(F.col("text"))).alias("leak")).select("doc_id", "leak.*"))
+             for block in item_blocks(benchmark)]
+    nothing = docs.select("doc_id", F.lit(0).cast("long").alias("item_id"), F.lit(0).alias("distance")).limit(0)
+    return reduce(DataFrame.unionByName, found) if found else nothing
 
 
 def drop_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """``docs`` without the documents that hold a test item."""
-    found = "_leaks"
-    return docs.withColumn(found, leaked_items(F.col("text"), benchmark)).filter(F.size(found) == 0).select(docs.columns)
+    """``docs`` without the documents that hold a test item; what one block of items leaves is searched for the next."""
+    small_batches(docs.sparkSession)
+    for number, block in enumerate(item_blocks(benchmark)):
+        docs = (stored(docs) if number else docs).filter(F.size(_search(block)(F.col("text"))) == 0)
+    return docs
 
 
 def benchmark_leaks_report(spark: SparkSession, folder: str) -> DataFrame:
