@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerflow.llm.rows import documents
+from ledgerflow.session import stored
 
 # Short licences in full, as published. The folder licence_texts holds the others, each in a file named
 # after it; " - " and a note follow the name of a further edition.
@@ -75,6 +76,9 @@ COPYRIGHT_LINE = (r"(?m)^\W*(?:copyright\b(?!\W*(?:notices?|holders?|owners?|own
                   r"|resulting|remains|appears?|s)\b)"
                   r"|\(c\)(?!\W*(?:you|under|representations|the licen[cs]es)\b)|©|all rights reserved[^\w\n]*$)[^\n]*$")
 
+# Up to this many known texts, some 20 MB of digests, are sent to every executor; longer lists are joined by a shuffle.
+BROADCAST_TEXTS = 200_000
+
 
 def canonical(text: Column) -> Column:
     """Lower-case words between single spaces, without copyright lines and with one spelling for each word."""
@@ -116,8 +120,10 @@ def find_licences(docs: DataFrame, known: DataFrame) -> DataFrame:
     first by name. Rows repeated with their id get equal results. Reads ``doc_id``
     and ``text``; an empty table gives none.
     """
-    digests = (known.select("licence", F.sha2(canonical(F.col("text")), 256).alias("digest"))
-               .groupBy("digest").agg(F.min("licence").alias("licence")))
+    digests = stored(known.select("licence", F.sha2(canonical(F.col("text")), 256).alias("digest"))
+                     .groupBy("digest").agg(F.min("licence").alias("licence")))
+    if digests.count() <= BROADCAST_TEXTS:  # then the digests of all lines stay where they are
+        digests = F.broadcast(digests)
     row = F.monotonically_increasing_id()
     rows = docs.select(row.alias("row"), "doc_id", "text")
     parts = rows.select("row", F.posexplode(F.concat(F.array("text"), F.split("text", "\n"))).alias("part", "text"))
