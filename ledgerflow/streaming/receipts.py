@@ -40,9 +40,10 @@ def receipt_file_stream(spark: SparkSession, folder: str, table_path: str, quara
 
 
 def daily_totals_stream(spark: SparkSession, folder: str, table: str, checkpoint: str, database: str | None = None,
-                        trigger: str | None = "5 seconds", max_files_per_trigger: int | None = None) -> StreamingQuery:
+                        trigger: str | None = "5 seconds", max_files_per_trigger: int | None = None,
+                        max_bytes_per_trigger: int | None = None) -> StreamingQuery:
     """Maintain receipts and total per accounting date in ``table`` as files arrive; late files update their days."""
-    clean = clean_receipts(text_stream(spark, folder, max_files_per_trigger))
+    clean = clean_receipts(text_stream(spark, folder, max_files_per_trigger, max_bytes_per_trigger))
     daily = clean.groupBy("acct_date").agg(F.count("*").alias("receipts"),
                                            F.sum("amount").cast("decimal(32,2)").alias("total"))
     return aggregate_stream(daily, current_writer(table, ["acct_date"], database), checkpoint, trigger)

@@ -128,6 +128,17 @@ def test_receipt_file_stream_restart_adds_no_file_twice(spark):
     assert got == {"2023-01-05": (2, "-1.50"), "2023-01-06": (2, "6.00")}
 
 
+def test_small_daily_files_share_a_batch(spark):
+    # Receipt lines and file names are made up for the test.
+    work = tempfile.mkdtemp(prefix="rsmall-")
+    _write_files(work + "/in", [(f"{i}.txt", [RECEIPT.format(amt="+1.00", day="20230105", month=1)]) for i in range(45)])
+    db = run_database(spark)
+    query = receipt_streams.daily_totals_stream(spark, work + "/in", "small_daily", work + "/chk", db, trigger=None,
+                                                max_bytes_per_trigger=1 << 20)
+    assert [p["numInputRows"] for p in query.recentProgress if p["numInputRows"]] == [45]
+    assert [r["receipts"] for r in streams.current_values(spark, "small_daily", db).collect()] == [45]
+
+
 def test_echo_lines_keep_tokens_uncast(spark, sf001):
     lines = [r["line"] for r in streams.stream_echo(spark, sf001).collect()]
     assert any(line.startswith("(9223372036854775808,") for line in lines)
