@@ -32,9 +32,10 @@ def receipt_file_writer(table_path: str, quarantine_path: str):
 
 def receipt_file_stream(spark: SparkSession, folder: str, table_path: str, quarantine_path: str,
                         checkpoint: str, trigger: str | None = "5 seconds",
-                        max_files_per_trigger: int | None = None) -> StreamingQuery:
+                        max_files_per_trigger: int | None = None,
+                        max_bytes_per_trigger: int | None = None) -> StreamingQuery:
     """Append the parsed lines of every new receipt file in ``folder`` to the receipt table."""
-    lines = text_stream(spark, folder, max_files_per_trigger)
+    lines = text_stream(spark, folder, max_files_per_trigger, max_bytes_per_trigger)
     writer = lines.writeStream.foreachBatch(receipt_file_writer(table_path, quarantine_path))
     return run(start(writer, trigger, checkpoint), trigger is None)
 

@@ -139,6 +139,16 @@ def test_small_daily_files_share_a_batch(spark):
     assert [r["receipts"] for r in streams.current_values(spark, "small_daily", db).collect()] == [45]
 
 
+def test_small_receipt_files_share_a_batch(spark):
+    # Receipt lines and file names are made up for the test.
+    work = tempfile.mkdtemp(prefix="rsmall-")
+    _write_files(work + "/in", [(f"{i}.txt", [RECEIPT.format(amt="+1.00", day="20230105", month=1)]) for i in range(45)])
+    receipt_streams.receipt_file_stream(spark, work + "/in", work + "/table", work + "/quarantine", work + "/chk",
+                                        trigger=None, max_bytes_per_trigger=1 << 20)
+    assert [name for name in os.listdir(work + "/table") if name.startswith("batch=")] == ["batch=0"]
+    assert receipt_streams.read_receipt_table(spark, work + "/table").count() == 45
+
+
 def test_echo_lines_keep_tokens_uncast(spark, sf001):
     lines = [r["line"] for r in streams.stream_echo(spark, sf001).collect()]
     assert any(line.startswith("(9223372036854775808,") for line in lines)
