@@ -14,7 +14,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerflow.operators.graph import connected_components
@@ -71,7 +71,18 @@ def _search(rows: DataFrame, keys: list[str], compare: Callable[[pd.DataFrame],
                 yield pd.DataFrame(found, columns=["src", "dst"]).drop_duplicates()
                 found = []
         yield pd.DataFrame(found, columns=["src", "dst"]).drop_duplicates()
-    return rows.repartition(*keys).sortWithinPartitions(*keys).mapInPandas(search, "src long, dst long")
+    # Sorted by node too, so that the smallest node of a part is the first in all its links.
+    return _fewer_links(rows.repartition(*keys).sortWithinPartitions(*keys, "node").mapInPandas(search, "src long, dst long"))
+
+
+def _fewer_links(links: DataFrame) -> DataFrame:
+    """Links that join the same nodes: one from each ``dst`` to its smallest ``src``, and from there to its others.
+
+    Nodes that meet in many groups are linked in each. Their other links mostly become equal, so about one a node is left.
+    """
+    least = F.min("src").over(Window.partitionBy("dst"))
+    return links.distinct().select("src", "dst", least.alias("least")).select(
+        F.col("least").alias("src"), F.expr("if(src = least, dst, src)").alias("dst")).distinct()
 
 
 def group_links(rows: DataFrame, sizes: DataFrame, compare: Callable[[pd.DataFrame], np.ndarray],
@@ -91,8 +102,9 @@ def group_links(rows: DataFrame, sizes: DataFrame, compare: Callable[[pd.DataFra
     large = sizes.filter("blocks > 1")
     if large.isEmpty():
         return links
-    members = rows.select("group", "node").join(large.select("group"), "group").join(
-        connected_components(links), "node", "left")
+    joined = connected_components(links)
+    links = joined.filter("node != component").select(F.col("component").alias("src"), F.col("node").alias("dst"))
+    members = rows.select("group", "node").join(large.select("group"), "group").join(joined, "node", "left")
     members = stored(members.select("group", "node", F.coalesce("component", "node").alias("label")))
     parts = members.groupBy("group", "label").count()
     largest = parts.groupBy("group").agg(F.max_by("label", F.struct("count", "label")).alias("largest"))

@@ -4,9 +4,10 @@ Local contraction (Łącki, Mirrokni and Włodarczyk, "Connected Components at S
 via Local Contractions"): in every round each node merges into the neighbour, or
 itself, that comes first in a fresh random order. The number of nodes that still
 have links at least halves on average, so a chain of any length ends after a
-logarithmic number of rounds and a star after one. The rounds go on until no link
-is left. Each is written to the shared folder, which keeps lineage short and
-lets adaptive execution split the joins on a hot node.
+logarithmic number of rounds. Only the first round takes nodes by value: it ends
+stars around their smallest node, the usual shape of links between copies. The
+rounds go on until no link is left. Each is written to the shared folder, which
+keeps lineage short and lets adaptive execution split the joins on a hot node.
 """
 
 from __future__ import annotations
@@ -31,7 +32,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
     rounds = []
     while not links.isEmpty():
         def first(node: str):
-            return F.struct(F.xxhash64(F.col(node), F.lit(len(rounds))).alias("place"), F.col(node).alias("node"))
+            place = F.xxhash64(F.col(node), F.lit(len(rounds))) if rounds else F.lit(0)
+            return F.struct(place.alias("place"), F.col(node).alias("node"))
         merged = stored(links.groupBy("src").agg(F.min(first("dst")).alias("near")).select(
             F.col("src").alias("node"), F.least("near", first("src"))["node"].alias("into")))
         rounds.append((merged, least))

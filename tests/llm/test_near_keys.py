@@ -4,10 +4,12 @@ from __future__ import annotations
 
 import random
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from ledgerflow.llm import exact, language, near
+from ledgerflow.llm import exact, groups, language, near
+from ledgerflow.operators.graph import connected_components
 
 
 @pytest.mark.parametrize("similarity", [80, 85, 95])
@@ -44,3 +46,13 @@ def test_missing_languages_are_filled_in(spark):
              (23, "123", "en"), (24, None, None)]
     kept = language.keep_known_languages(spark.createDataFrame(rows, "doc_id long, text string, lang string"))
     assert {r.doc_id: r.lang for r in kept.collect()} == {i: lang for i, _, lang in rows[:12]} | {20: "en", 21: "fr"}
+
+
+def test_copies_that_meet_in_many_groups_get_few_links(spark):
+    rng = random.Random(3)
+    rows = spark.createDataFrame([(group, node) for group in range(40) for node in range(300) if rng.random() < 0.8],
+                                 "group long, node long")
+    links = groups.group_links(rows, rows.groupBy("group").agg(F.count("*").alias("group_size")),
+                               lambda part: ~np.eye(len(part), dtype=bool))
+    assert links.count() < 400  # not one a node and group
+    assert {tuple(r) for r in connected_components(links).collect()} == {(node, 0) for node in range(300)}
