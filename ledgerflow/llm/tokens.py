@@ -91,8 +91,8 @@ def stitch(chunks: pd.DataFrame, codes: Codec) -> bytes:
     return b"".join(joined)
 
 
-def encode_texts(docs: DataFrame, ranks_file: bytes) -> DataFrame:
-    """(doc_id, token_ids) of every row: the ids as little-endian unsigned 32-bit integers.
+def encode_texts(docs: DataFrame, ranks_file: bytes, keep: tuple[str, ...] = ()) -> DataFrame:
+    """(doc_id, columns to ``keep``, token_ids) of every row: the ids as little-endian unsigned 32-bit integers.
 
     Special tokens in a text are ordinary text. Null counts as empty and has no
     ids. Repeated rows give repeated results, an empty table gives none.
@@ -111,19 +111,20 @@ def encode_texts(docs: DataFrame, ranks_file: bytes) -> DataFrame:
 
     def join_chunks(chunks: pd.DataFrame) -> pd.DataFrame:
         chunks = chunks.sort_values("chunk")
-        return pd.DataFrame({"doc_id": chunks["doc_id"].iloc[:1],
-                             "token_ids": [stitch(chunks, codec(shared.value))]})
+        return chunks[carried].iloc[:1].assign(token_ids=[stitch(chunks, codec(shared.value))])
 
-    texts = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).withColumn("chars", F.char_length("text"))
-    whole = texts.filter(F.col("chars") <= CHUNK).select("doc_id", encode("text").alias("token_ids"))
+    carried = ["doc_id", *keep]
+    texts = docs.select(*carried, F.coalesce("text", F.lit("")).alias("text")).withColumn("chars", F.char_length("text"))
+    whole = texts.filter(F.col("chars") <= CHUNK).select(*carried, encode("text").alias("token_ids"))
     last = F.expr(f"(chars - 1) div {CHUNK}")
     chunks = (texts.filter(F.col("chars") > CHUNK).withColumn("row", F.monotonically_increasing_id())
-              .select("row", "doc_id", "text", last.alias("last"), F.explode(F.sequence(F.lit(0), last)).alias("chunk"))
-              .select("row", "doc_id", "chunk", (F.col("chunk") == F.col("last")).alias("end"),
+              .select("row", *carried, "text", last.alias("last"), F.explode(F.sequence(F.lit(0), last)).alias("chunk"))
+              .select("row", *carried, "chunk", (F.col("chunk") == F.col("last")).alias("end"),
                       F.substring("text", (F.col("chunk") * CHUNK + 1).cast("int"), F.lit(CHUNK + OVERLAP)).alias("text"))
               .repartition("row", "chunk"))
-    pieces = chunks.withColumn("t", encode_chunk("text", "end")).select("row", "doc_id", "chunk", "text", "t.*")
-    stitched = pieces.groupBy("row").applyInPandas(join_chunks, f"doc_id {dict(docs.dtypes)['doc_id']}, token_ids binary")
+    pieces = chunks.withColumn("t", encode_chunk("text", "end")).select("row", *carried, "chunk", "text", "t.*")
+    types = ", ".join(f"{c} {docs.schema[c].dataType.simpleString()}" for c in carried)
+    stitched = pieces.groupBy("row").applyInPandas(join_chunks, f"{types}, token_ids binary")
     return whole.unionByName(stitched)
 
 

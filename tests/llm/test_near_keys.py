@@ -8,6 +8,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from ledgerflow.llm import exact, groups, language, near
 from ledgerflow.operators.graph import connected_components
 
@@ -56,3 +57,12 @@ def test_copies_that_meet_in_many_groups_get_few_links(spark):
                                lambda part: ~np.eye(len(part), dtype=bool))
     assert links.count() < 400  # not one a node and group
     assert {tuple(r) for r in connected_components(links).collect()} == {(node, 0) for node in range(300)}
+
+
+def test_the_predicted_language_reaches_the_token_ids(spark):
+    english, french = "the cat and the dog sat on the mat with that hat ", "le chat et le chien sont dans la maison avec une dame "
+    rows = [(i, (english, french)[i % 2] * 20, ("en", "fr")[i % 2]) for i in range(12)]  # made-up texts
+    rows += [(20, "the dog and that cat on the mat", None), (21, french * 4000, None), (22, "123", None)]
+    docs = corpus_pipeline.known_languages(spark, spark.createDataFrame(rows, "doc_id long, text string, lang string"), "")
+    found = {r.doc_id: r.lang for r in corpus_pipeline.token_ids(spark, docs, "").collect()}
+    assert found == {i: lang for i, _, lang in rows[:12]} | {20: "en", 21: "fr"}
