@@ -108,6 +108,21 @@ def _pool(states: np.ndarray, mask: np.ndarray, weights: dict[str, np.ndarray])
     return _sigmoid(pooled @ weights["out"] + weights["bias"]), attention, pooled
 
 
+def _score(ahead: np.ndarray, behind: np.ndarray, mask: np.ndarray, weights: dict[str, np.ndarray],
+           keep: list | None = None) -> np.ndarray:
+    """Probability of each window from the gate inputs of both directions; ``behind`` runs backwards.
+
+    ``keep`` takes what the gradients need: the steps of either direction, states, attention and pooled state.
+    """
+    ways = (None, None) if keep is None else ([], [])
+    states = np.concatenate([_read(ahead, mask, weights["back0"], ways[0]),
+                             _read(behind, mask[::-1], weights["back1"], ways[1])[::-1]], axis=2)
+    score, attention, pooled = _pool(states, mask, weights)
+    if keep is not None:
+        keep += [ways, states, attention, pooled]
+    return score
+
+
 def _worst(ahead: np.ndarray, behind: np.ndarray, mask: np.ndarray, weights: dict[str, np.ndarray]) -> np.ndarray:
     """Highest probability of all windows in each stretch, from the gate inputs of both directions.
 
@@ -129,11 +144,9 @@ def _worst(ahead: np.ndarray, behind: np.ndarray, mask: np.ndarray, weights: dic
 
 def _step(inputs: np.ndarray, mask: np.ndarray, labels: np.ndarray, weights: dict[str, np.ndarray]) -> dict[str, np.ndarray]:
     """Gradients of the mean cross-entropy over a batch of windows (word, window, FEATURES), by backpropagation."""
-    kept: list[list] = [[], []]
-    states = np.concatenate([
-        _read(inputs @ weights["in0"], mask, weights["back0"], kept[0]),
-        _read(inputs[::-1] @ weights["in1"], mask[::-1], weights["back1"], kept[1])[::-1]], axis=2)
-    score, attention, pooled = _pool(states, mask, weights)
+    kept: list = []
+    score = _score(inputs @ weights["in0"], inputs[::-1] @ weights["in1"], mask, weights, kept)
+    ways, states, attention, pooled = kept
     error = (score - labels) / len(labels)
     to_pooled = error[:, None] * weights["out"]
     to_attention = (to_pooled * states).sum(axis=2)
@@ -148,7 +161,7 @@ def _step(inputs: np.ndarray, mask: np.ndarray, labels: np.ndarray, weights: dic
         slope[f"in{way}"], slope[f"back{way}"] = np.zeros_like(weights[f"in{way}"]), np.zeros_like(recurrent)
         carry = np.zeros_like(grad_states[0])
         for t in range(len(x) - 1, -1, -1):
-            state, part, update, reset, candidate = kept[way][t]
+            state, part, update, reset, candidate = ways[way][t]
             carry = carry + grad_states[t]
             moved = carry * m[t][:, None]
             to_candidate = moved * (1 - update) * (1 - candidate ** 2)
