@@ -46,14 +46,14 @@ def _cell(digest: Column, probe: int, cells: int) -> Column:
     return F.pmod(F.xxhash64(digest, F.lit(probe)), F.lit(cells))
 
 
-def repeated_cells(digests: DataFrame, digest: str, n_rows: int) -> tuple[DataFrame, int]:
-    """First pass: the bitmap of cells hit more than once, as rows (bucket, bits), and its size in bits."""
+def repeated_cells(digests: DataFrame, digest: str, n_rows: int, least: int = 2) -> tuple[DataFrame, int]:
+    """First pass: the bitmap of cells hit ``least`` times or more, as rows (bucket, bits), and its size in bits."""
     cells = 2 ** 15
     while cells < min(n_rows * CELLS_PER_ROW, MAX_CELLS):
         cells *= 2
     hits = (digests.select(F.explode(F.array(*[_cell(F.col(digest), p, cells) + p * cells for p in range(PROBES)]))
                            .alias("cell"))
-            .groupBy("cell").count().filter("count > 1"))
+            .groupBy("cell").count().filter(F.col("count") >= least))
     bitmaps = (hits.groupBy(F.expr(f"cell div {_BITMAP_BITS}").alias("bucket"))
                .agg(F.expr(f"bitmap_construct_agg(cell % {_BITMAP_BITS})").alias("bits")))
     return stored(bitmaps), cells

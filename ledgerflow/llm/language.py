@@ -9,14 +9,13 @@ integers, so a batch of documents is parsed in lockstep with numpy.
 from __future__ import annotations
 
 import re
-from functools import lru_cache
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerflow.llm.rows import documents, small_batches
+from ledgerflow.llm.rows import documents, held, small_batches
 
 SAMPLE_DOCUMENTS = 60  # labelled documents per language the automata may be built from
 SAMPLE_CHARS = 30_000  # and characters of their text per language
@@ -65,7 +64,6 @@ def phrase_table(codes: list[int], n_codes: int) -> np.ndarray:
     return table.ravel()
 
 
-@lru_cache(maxsize=1)
 def _tables(samples: tuple[tuple[str, str], ...]) -> tuple[np.ndarray, list[np.ndarray]]:
     alphabet = sorted({c for _, text in samples for c in text})
     code_of = np.zeros(0x110000, np.uint16)
@@ -80,7 +78,7 @@ def _prepared(text: str) -> str:
 
 def count_phrases(texts: list[str], samples: tuple[tuple[str, str], ...]) -> np.ndarray:
     """Phrases each text needs in each language's sample, as an array (text, language)."""
-    code_of, tables = _tables(samples)
+    code_of, tables = held(_tables, samples)
     pieces, owner = [], []
     for i, text in enumerate(texts):
         points = np.frombuffer(text.encode("utf-32-le", "surrogatepass"), np.uint32)

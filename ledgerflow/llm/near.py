@@ -26,8 +26,9 @@ import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerflow.llm.exact import MAY_REPEAT, mark_possible_copies, repeated_cells
 from ledgerflow.llm.groups import group_links
-from ledgerflow.llm.rows import documents, join_facts, small_batches
+from ledgerflow.llm.rows import documents, held, join_facts, small_batches
 from ledgerflow.operators.graph import connected_components
 from ledgerflow.session import stored
 
@@ -43,15 +44,12 @@ _MIX = np.uint64(0x9E3779B97F4A7C15)
 
 class _WordHashes(dict):
     def __missing__(self, word: bytes) -> int:
-        if len(self) > 200_000:
+        if len(self) > 50_000:
             self.clear()
         value = self[word] = xxhash.xxh64_intdigest(word)
         return value
 
 
-_WORD_HASHES = _WordHashes()
-
-
 def shingle_set(text: str | None, words: int) -> np.ndarray:
     """Sorted 64-bit hashes of the distinct shingles: ``words`` words between white space, A-Z lower-cased.
 
@@ -60,7 +58,7 @@ def shingle_set(text: str | None, words: int) -> np.ndarray:
     parts = (text or "").encode("utf-8", "surrogatepass").lower().split()
     if not parts:
         return np.empty(0, np.uint64)
-    hashes = np.fromiter(map(_WORD_HASHES.__getitem__, parts), np.uint64, len(parts))
+    hashes = np.fromiter(map(held(_WordHashes).__getitem__, parts), np.uint64, len(parts))
     width = min(words, len(parts))
     total = np.full(len(parts) - width + 1, width, np.uint64)
     for k in range(width):
@@ -175,7 +173,10 @@ def near_copies(docs: DataFrame, words: int = WORDS, similarity: int = SIMILARIT
     sizes = stored(classes.join(members, "node").groupBy("group").agg(
         F.count("*").alias("group_size"),
         F.expr(f"greatest((count(*) - 1) div {BLOCK}, sum(n_shingles) div {BLOCK_SHINGLES}) + 1").alias("blocks")))
-    sets = (docs.select(F.col("doc_id").alias("node"), "text").join(loose.select("node"), "node", "left_semi")
+    # A bitmap of the wanted ids keeps most other texts out of the shuffle; the join leaves out the rest.
+    texts = mark_possible_copies(docs.select(F.col("doc_id").alias("node"), "text"), "node",
+                                 *repeated_cells(loose, "node", loose.count(), least=1)).filter(MAY_REPEAT)
+    sets = (texts.join(loose.select("node"), "node", "left_semi")
             .dropDuplicates(["node"]).select("node", shingles("text").alias("shingles")))
     links = group_links(members, sizes, partial(_similar_sets, similarity=similarity), BLOCK, sets)
     labels = connected_components(links)

@@ -2,12 +2,28 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable, Hashable
+from typing import Any
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 # A key is hot when it holds at least one row in HOT_SHARE, so there are never more hot keys than this.
 HOT_SHARE = 1000
 
+_held: list[tuple[tuple, Any]] = []
+
+
+def held(make: Callable[..., Any], *given: Hashable) -> Any:
+    """What ``make`` builds of ``given``, kept for later batches until something else is asked for.
+
+    A Python worker serves many jobs in turn. It keeps only the large table that it used last.
+    """
+    if not _held or _held[0][0] != (make, given):
+        _held.clear()  # before the next one is built
+        _held.append(((make, given), make(*given)))
+    return _held[0][1]
+
 
 def small_batches(spark: SparkSession) -> None:
     """Hand texts to Python in batches of 1,000 rows unless the session says otherwise; 10,000 long ones fill a worker."""

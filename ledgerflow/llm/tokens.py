@@ -10,7 +10,6 @@ from __future__ import annotations
 
 import base64
 import os
-from functools import lru_cache
 
 import numpy as np
 import pandas as pd
@@ -19,7 +18,7 @@ import tiktoken
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerflow.llm.rows import documents, small_batches
+from ledgerflow.llm.rows import documents, held, small_batches
 
 RANKS_FILE = "byte_bpe_multi_50k.tiktoken"
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -52,9 +51,8 @@ class Codec(dict):
         return b"".join(map(self.bytes_of.__getitem__, np.frombuffer(ids, "<u4").tolist()))
 
 
-@lru_cache(maxsize=1)
 def codec(ranks_file: bytes) -> Codec:
-    return Codec(ranks_file)
+    return held(Codec, ranks_file)
 
 
 def chunk_tokens(text: str, codes: Codec, last: bool) -> tuple[bytes, list[int], list[int]]:

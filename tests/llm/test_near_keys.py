@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+import hashlib
 import random
+import re
+import weakref
 
 import numpy as np
 import pytest
@@ -10,6 +13,7 @@ from pyspark.sql import functions as F
 
 import corpus_pipeline
 from ledgerflow.llm import exact, groups, language, near
+from ledgerflow.llm.rows import held
 from ledgerflow.operators.graph import connected_components
 
 
@@ -66,3 +70,28 @@ def test_the_predicted_language_reaches_the_token_ids(spark):
     docs = corpus_pipeline.known_languages(spark, spark.createDataFrame(rows, "doc_id long, text string, lang string"), "")
     found = {r.doc_id: r.lang for r in corpus_pipeline.token_ids(spark, docs, "").collect()}
     assert found == {i: lang for i, _, lang in rows[:12]} | {20: "en", 21: "fr"}
+
+
+def test_no_task_of_the_token_ids_needs_two_python_workers(spark):
+    rows = [(1, "a short text", "en"), (2, "a long text " * 4000, "en")]
+    found = corpus_pipeline.token_ids(spark, spark.createDataFrame(rows, "doc_id long, text string, lang string"), "")
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    assert len(re.findall("ArrowEvalPython|FlatMapGroupsInPandas", plan)) == 1
+    digests = {r.doc_id: r.text_sha256 for r in found.collect()}
+    assert digests == {i: hashlib.sha256(text.encode()).hexdigest() for i, text, _ in rows}
+
+
+def test_a_worker_keeps_only_the_table_it_used_last():
+    near.shingle_set("some words", 5)
+    words = weakref.ref(held(near._WordHashes))
+    assert words()
+    language.count_phrases(["some words"], (("en", "some words"),))
+    assert words() is None
+
+
+def test_a_bitmap_of_ids_loses_none_and_keeps_most_others_out(spark):
+    wanted = spark.range(0, 20_000, 100).toDF("node")
+    found = exact.mark_possible_copies(spark.range(20_000).toDF("node"), "node",
+                                       *exact.repeated_cells(wanted, "node", 200, least=1)).filter(exact.MAY_REPEAT)
+    assert found.join(wanted, "node").count() == 200
+    assert found.count() < 300
