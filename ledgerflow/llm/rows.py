@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+import ctypes
+import sys
 from collections.abc import Callable, Hashable
 from typing import Any
 
+import pyarrow
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,6 +17,13 @@ HOT_SHARE = 1000
 _held: list[tuple[tuple, Any]] = []
 
 
+def _return_free_memory() -> None:
+    """Hand what this process has freed back to the system; allocators keep much of it for later."""
+    pyarrow.default_memory_pool().release_unused()
+    if sys.platform == "linux" and (trim := getattr(ctypes.CDLL(None), "malloc_trim", None)):
+        trim(0)
+
+
 def held(make: Callable[..., Any], *given: Hashable) -> Any:
     """What ``make`` builds of ``given``, kept for later batches until something else is asked for.
 
@@ -21,6 +31,7 @@ def held(make: Callable[..., Any], *given: Hashable) -> Any:
     """
     if not _held or _held[0][0] != (make, given):
         _held.clear()  # before the next one is built
+        _return_free_memory()
         _held.append(((make, given), make(*given)))
     return _held[0][1]
 
