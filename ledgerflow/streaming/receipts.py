receipt_file_stream_load: read and parse each batch once

Symptom: Every batch of receipt files was read and parsed twice, once for the receipt table and once for the quarantine.
Evidence: On 1,165,553 lines in 1,055 files the query read 5,819,531 rows, 2,331,106 of them in the stream's two passes.
Fix: The parsed batch is kept on the executors' disks until both folders are written, then released. Only short lines keep their text.
Effect: at 1 GB of input CPU 791 -> 910 s, shuffle 0.66 -> 0.66 GB, spill 0.00 -> 0.00 GB, read 3.63 -> 2.49 GB, longest task 10 -> 11 s, peak JVM execution memory of a task 302 -> 302 MB; at 6 GB of input CPU 3827 -> 3429 s, shuffle 4.06 -> 4.06 GB, spill 0.00 -> 0.00 GB, read 21.83 -> 15.01 GB, longest task 11 -> 11 s, peak JVM execution memory of a task 302 -> 302 MB; with hot keys, at 1 GB of input CPU 837 -> 923 s, shuffle 0.66 -> 0.66 GB, spill 0.00 -> 0.00 GB, read 3.63 -> 2.49 GB, longest task 10 -> 10 s, peak JVM execution memory of a task 302 -> 302 MB.

@@ -8,6 +8,7 @@ folder, so a replayed batch never doubles rows.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -19,14 +20,22 @@ from ledgerflow.streaming.students import aggregate_stream, current_writer, run,
 
 
 def receipt_file_writer(table_path: str, quarantine_path: str):
-    """Good lines (15+ tokens) to the receipt table folder, short lines to the quarantine folder."""
+    """Good lines (15+ tokens) to the receipt table folder, short lines to the quarantine folder.
+
+    A batch is read and parsed once. Its rows wait on the executors' disks until both folders are written.
+    """
     def write(batch: DataFrame, batch_id: int) -> None:
-        classified = classify_receipts(batch)
-        good = classified.where(F.col("n_tokens") >= len(RECEIPT_FIELDS)).select("file_name", *RECEIPT_FIELDS)
-        good.write.mode("overwrite").parquet(f"{table_path}/batch={batch_id}")
-        bad = classified.where(F.col("n_tokens") < len(RECEIPT_FIELDS)).select(
-            "file_name", "value", F.lit("too_few_fields").alias("reason"))
-        bad.write.mode("overwrite").parquet(f"{quarantine_path}/batch={batch_id}")
+        is_short = F.col("n_tokens") < len(RECEIPT_FIELDS)
+        classified = classify_receipts(batch, ["file_name", "value", "n_tokens", *RECEIPT_FIELDS])
+        parsed = classified.select("file_name", "n_tokens", *RECEIPT_FIELDS,
+                                   F.when(is_short, F.col("value")).alias("value")).persist(StorageLevel.DISK_ONLY)
+        try:
+            good = parsed.where(~is_short).select("file_name", *RECEIPT_FIELDS)
+            good.write.mode("overwrite").parquet(f"{table_path}/batch={batch_id}")
+            bad = parsed.where(is_short).select("file_name", "value", F.lit("too_few_fields").alias("reason"))
+            bad.write.mode("overwrite").parquet(f"{quarantine_path}/batch={batch_id}")
+        finally:
+            parsed.unpersist()
     return write
 
 

@@ -149,6 +149,28 @@ def test_small_receipt_files_share_a_batch(spark):
     assert receipt_streams.read_receipt_table(spark, work + "/table").count() == 45
 
 
+def test_receipt_batch_is_read_once_for_table_and_quarantine(spark):
+    # Receipt lines and file names are made up for the test.
+    work = tempfile.mkdtemp(prefix="ronce-")
+    good = RECEIPT.format(amt="+1.00", day="20230105", month=1)
+    lines = [("a.txt", good), ("a.txt", good), ("a.txt", "short,line"), ("b.txt", ""), ("b.txt", ",,,"), ("b.txt", None)]
+    read, held = spark.sparkContext.accumulator(0), spark.sparkContext._jsc.getPersistentRDDs().size()
+
+    @F.udf("string")
+    def counted(value):
+        read.add(1)
+        return value
+
+    batch = spark.createDataFrame(lines, "file_name string, value string").withColumn("value", counted("value"))
+    receipt_streams.receipt_file_writer(work + "/table", work + "/quarantine")(batch, 0)
+    assert read.value == len(lines)
+    assert spark.sparkContext._jsc.getPersistentRDDs().size() == held
+    table = receipt_streams.read_receipt_table(spark, work + "/table").collect()
+    assert [(r["file_name"], r["f_amt"]) for r in table] == [("a.txt", "+1.00")] * 2
+    rejected = {(r["file_name"], r["value"], r["reason"]) for r in spark.read.parquet(work + "/quarantine").collect()}
+    assert rejected == {(name, value, "too_few_fields") for name, value in lines[2:5]}
+
+
 def test_echo_lines_keep_tokens_uncast(spark, sf001):
     lines = [r["line"] for r in streams.stream_echo(spark, sf001).collect()]
     assert any(line.startswith("(9223372036854775808,") for line in lines)
