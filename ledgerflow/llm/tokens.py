@@ -28,27 +28,29 @@ _SPLIT = regex.compile(SPLIT_PATTERN)
 
 
 class Codec(dict):
-    """Token ids (little-endian unsigned 32-bit) of each pre-token met so far, and the bytes of each id."""
+    """Token ids (little-endian unsigned 32-bit) of texts, and their bytes again.
+
+    As a dictionary it keeps the ids of the pre-tokens of long texts, which are encoded one by one.
+    """
 
     def __init__(self, ranks_file: bytes):
         super().__init__()
         ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, ranks_file.splitlines())}
         self.encoding = tiktoken.Encoding("byte-bpe", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
-        self.bytes_of = {rank: token for token, rank in ranks.items()}
 
     def __missing__(self, piece: str) -> bytes:
         if len(self) > 150_000:
             self.clear()
-        ids = np.array(self.encoding.encode_ordinary(piece), "<u4").tobytes()
+        ids = self.encode(piece)
         if len(piece) < 100:
             self[piece] = ids
         return ids
 
     def encode(self, text: str) -> bytes:
-        return b"".join(map(self.__getitem__, _SPLIT.findall(text)))
+        return np.array(self.encoding.encode_ordinary(text), "<u4").tobytes()
 
     def decode(self, ids: bytes) -> bytes:
-        return b"".join(map(self.bytes_of.__getitem__, np.frombuffer(ids, "<u4").tolist()))
+        return self.encoding.decode_bytes(np.frombuffer(ids, "<u4").tolist())
 
 
 def codec(ranks_file: bytes) -> Codec:

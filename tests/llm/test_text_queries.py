@@ -157,6 +157,15 @@ def test_tokens_equal_the_library_and_decode_exactly(spark):
         assert (got[i].n_tokens, got[i].ids_sha256) == (len(ids), hashlib.sha256(ids.tobytes()).hexdigest())
 
 
+def test_whole_texts_are_encoded_without_keeping_their_words():
+    codes = tokens.Codec(tokens.read_ranks())
+    texts = ["", " ", "it's 12  \n\n x ", "a\u3000 \x85b\x1c", "<|endoftext|>", "é😀 न्‍ ٣²", " ".join(words(3, 2_000))]
+    whole = [codes.encode(text) for text in texts]
+    assert not codes
+    assert whole == [tokens.chunk_tokens(text, codes, True)[0] for text in texts]
+    assert [codes.decode(ids) for ids in whole] == [text.encode() for text in texts]
+
+
 def test_languages_of_held_out_documents(spark, data_root):
     folder = os.path.join(data_root, "sf0.01")
     docs = spark.read.parquet(f"{folder}/documents.parquet")
